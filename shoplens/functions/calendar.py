@@ -59,15 +59,16 @@ def utc_datetime_string(ts_ms: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an epoch in ms in UTC; milliseconds are cut.
 
     The date comes from :func:`utc_date` and the time of day from the
-    millisecond remainder of that day, so no time zone enters.
+    millisecond remainder of that day, so no time zone enters. Null stays null.
     """
     ms = _ms(ts_ms)
     ms_of_day = F.pmod(ms, F.lit(MS_PER_DAY))
     seconds_of_day = F.floor(ms_of_day / F.lit(MS_PER_SECOND)).cast("int")
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d",
         F.date_format(utc_date(ms), "yyyy-MM-dd"),
         F.floor(seconds_of_day / F.lit(3600)).cast("int"),
         F.floor(F.pmod(seconds_of_day, F.lit(3600)) / F.lit(60)).cast("int"),
         F.pmod(seconds_of_day, F.lit(60)),
     )
+    return F.when(ms.isNotNull(), text)

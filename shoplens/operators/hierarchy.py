@@ -17,12 +17,13 @@ parents), ``missing`` (a parent with no row) or ``cycle``.
 from __future__ import annotations
 
 import logging
+import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root
+from shoplens.session import new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,10 @@ CYCLE = "cycle"
 # Pointer tables up to this many categories are broadcast to the join; the
 # count is taken before the first round, so the broadcast size is bounded.
 BROADCAST_MAX_CATEGORIES = 1_000_000
+# Pointer jumps chained in one job before the table is written out: each jump
+# doubles the distance covered, two per job halve the number of jobs while the
+# plan of a job stays small (it scans the previous table four times).
+JUMPS_PER_ROUND = 2
 
 
 def root_categories(tree: DataFrame) -> DataFrame:
@@ -98,52 +103,45 @@ class CategoryResolution:
     rounds: int
 
 
-def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEGORIES
-                       ) -> CategoryResolution:
+def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEGORIES,
+                       jumps_per_round: int = JUMPS_PER_ROUND) -> CategoryResolution:
     """Resolve every category to its root by pointer jumping; always terminates.
 
     Each row carries ``ptr`` (the category it currently points at), ``dist``
     (parent steps covered so far), and once finished ``outcome`` with ``root``.
-    A round replaces the pointer of every unfinished row by the pointer of its
-    target and adds the target's distance; a row whose target is finished takes
-    over the target's outcome. The unfinished count falls every round while any
-    chain can still finish, so the loop stops once it no longer falls: the rows
-    left are on or below a cycle.
+    A round joins every row with the row its pointer names: an unfinished row
+    takes over its target's pointer and adds its target's distance, or takes
+    over the target's outcome when the target has finished. The unfinished
+    count falls every round while any chain can still finish, so the loop stops
+    once it no longer falls: the rows left are on or below a cycle.
+
+    A round chains ``jumps_per_round`` such joins and is written as a Parquet
+    table under the shared checkpoint folder, then read back: one job per
+    round, with the lineage cut after it.
     """
     spark = tree.sparkSession
-    checkpoint_root(spark)
+    work = new_work_dir(spark, "category_resolution")
     nodes = category_nodes(tree)
     is_step = F.col("state") == F.lit("step")
-    state = nodes.select(
+    start = nodes.select(
         "categoryid",
         F.when(is_step, F.col("parentid")).alias("ptr"),
         F.when(is_step, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.when(~is_step, F.col("state")).alias("outcome"),
         F.when(F.col("state") == F.lit(ROOT), F.col("categoryid")).alias("root"),
-    ).checkpoint()
-    total = state.count()
-    active = state.where(F.col("outcome").isNull()).count()
+    )
+    state, counts = _materialize(start, posixpath.join(work, "round=0"))
+    total, active = counts["rows"], counts["walking"]
     rounds = 0
     while active > 0:
-        lookup = state.select(F.col("categoryid").alias("t_id"), F.col("ptr").alias("t_ptr"),
-                              F.col("dist").alias("t_dist"), F.col("outcome").alias("t_outcome"),
-                              F.col("root").alias("t_root"))
-        if total <= broadcast_max:
-            lookup = F.broadcast(lookup)
-        walking = state.where(F.col("outcome").isNull())
-        stepped = walking.join(lookup, walking["ptr"] == lookup["t_id"], "inner").select(
-            "categoryid",
-            F.when(F.col("t_outcome").isNull(), F.col("t_ptr")).alias("ptr"),
-            (F.col("dist") + F.col("t_dist")).alias("dist"),
-            F.col("t_outcome").alias("outcome"),
-            F.col("t_root").alias("root"),
-        )
-        state = state.where(F.col("outcome").isNotNull()).unionByName(stepped).checkpoint()
+        stepped = state
+        for _ in range(jumps_per_round):
+            stepped = _jump(stepped, broadcast=total <= broadcast_max)
         rounds += 1
-        still = state.where(F.col("outcome").isNull()).count()
-        if still == active:
+        state, counts = _materialize(stepped, posixpath.join(work, f"round={rounds}"))
+        if counts["walking"] == active:
             break
-        active = still
+        active = counts["walking"]
     resolved = state.where(F.col("outcome") == F.lit(ROOT)).select(
         "categoryid", F.col("root").alias("ancestorid"), F.col("dist").cast("int").alias("depth"))
     unresolved = state.where(F.col("outcome").isNull() | (F.col("outcome") != F.lit(ROOT))).select(
@@ -151,6 +149,33 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
     return CategoryResolution(resolved=resolved, unresolved=unresolved, rounds=rounds)
 
 
+def _jump(state: DataFrame, broadcast: bool) -> DataFrame:
+    """One pointer jump of every unfinished row; finished rows pass unchanged."""
+    target = state.select(F.col("categoryid").alias("t_id"), F.col("ptr").alias("t_ptr"),
+                          F.col("dist").alias("t_dist"), F.col("outcome").alias("t_outcome"),
+                          F.col("root").alias("t_root"))
+    if broadcast:
+        target = F.broadcast(target)
+    walking = F.col("outcome").isNull()
+    return state.join(target, state["ptr"] == target["t_id"], "left").select(
+        "categoryid",
+        F.when(walking & F.col("t_outcome").isNull(), F.col("t_ptr")).alias("ptr"),
+        F.when(walking, F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
+        F.when(walking, F.col("t_outcome")).otherwise(F.col("outcome")).alias("outcome"),
+        F.when(walking, F.col("t_root")).otherwise(F.col("root")).alias("root"),
+    )
+
+
+def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, dict]:
+    """Write one round and read it back; its row and unfinished counts are
+    observed while writing, so no extra job counts them."""
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
+                          F.count_if(F.col("outcome").isNull()).alias("walking"))
+    observed.write.parquet(path)
+    return df.sparkSession.read.parquet(path), observation.get
+
+
 def category_ancestors(tree: DataFrame, strict: bool = False) -> DataFrame:
     """categoryid -> ancestorid (its root; a root maps to itself).
 

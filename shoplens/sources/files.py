@@ -90,7 +90,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     """Write ``df`` as headered CSV under ``path``.
 
     ``mode`` is Spark's save mode: ``errorifexists`` refuses an existing path,
-    ``overwrite`` replaces it. With ``single_file`` the rows are gathered into one
+    ``overwrite`` replaces it. Values are written as they are, spaces included;
+    nulls are empty unquoted fields. With ``single_file`` the rows are gathered into one
     part file by a final one-partition exchange; everything before it still runs
     in parallel. ``header`` renames the columns in the file.
     """
@@ -98,5 +99,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     if single_file:
         out = out.repartition(1)
     (out.write.mode(mode).option("header", True).option("escape", '"')
-     .option("nullValue", "").csv(path))
+     .option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
