@@ -11,9 +11,10 @@ Output is exactly-once in every job:
   ignores a re-run of an already committed batch;
 * the ingest job writes each micro-batch into its own ``batch_id=N`` folder,
   replacing that folder when a batch is re-run;
-* merged tables are versioned: version N is computed from the latest version
-  before N and the records of batch N, and written to ``version=N``; re-running
-  batch N rebuilds the same version, and readers use the newest version.
+* merged tables are versioned: version N is computed from version N-1 and the
+  records of micro-batch N (batch ids are consecutive, and every batch writes
+  its version), and written to ``version=N``; re-running batch N rebuilds the
+  same version, and readers use the newest version.
 """
 
 from __future__ import annotations
@@ -111,13 +112,17 @@ def latest_version(spark: SparkSession, table_path: str, before: int | None = No
     return found[-1] if found else None
 
 
+def version_path(table_path: str, version: int) -> str:
+    return posixpath.join(table_path, f"version={version}")
+
+
 def read_merged_table(spark: SparkSession, table_path: str, before: int | None = None
                       ) -> DataFrame | None:
     """The newest version of a merged table, or None before its first batch."""
     version = latest_version(spark, table_path, before)
     if version is None:
         return None
-    return spark.read.parquet(posixpath.join(table_path, f"version={version}"))
+    return spark.read.parquet(version_path(table_path, version))
 
 
 def merge_stream(stream: DataFrame, table_path: str, checkpoint: str,
@@ -136,15 +141,15 @@ def merge_stream(stream: DataFrame, table_path: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = delta(batch)
-        previous = read_merged_table(spark, table_path, before=batch_id)
-        if previous is not None:
+        if batch_id > 0:
+            previous = spark.read.parquet(version_path(table_path, batch_id - 1))
             rows = previous.select(*rows.columns).unionByName(rows)
         aggs = ([F.sum(c).cast("long").alias(c) for c in sums]
                 + [F.max(c).alias(c) for c in maxima])
         merged = rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
         if finish is not None:
             merged = finish(merged)
-        merged.write.mode("overwrite").parquet(posixpath.join(table_path, f"version={batch_id}"))
+        merged.write.mode("overwrite").parquet(version_path(table_path, batch_id))
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
