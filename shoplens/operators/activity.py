@@ -30,6 +30,17 @@ def event_profile(events: DataFrame) -> DataFrame:
                       F.count_distinct("itemid").alias("items"))
 
 
+def _summary_columns(above: tuple[int, ...]) -> list:
+    n = F.col("counted_events")
+    return [
+        F.avg(n).alias("avg_events"),
+        F.max(n).alias("max_events"),
+        F.stddev_samp(n).alias("sd_events"),
+        F.median(n).cast("double").alias("median_events"),
+        *[F.count_if(n > F.lit(t)).alias(f"above_{t}") for t in above],
+    ]
+
+
 def activity_summary(per_visitor: DataFrame, above: tuple[int, ...] = (1, 10)) -> DataFrame:
     """One row over per-visitor counts: avg, max, sample sd, exact median, and
     for each threshold N the groups with more than N events (``above_N``).
@@ -37,14 +48,15 @@ def activity_summary(per_visitor: DataFrame, above: tuple[int, ...] = (1, 10)) -
     The exact median keeps one counter per distinct count value, and there are
     at most about sqrt(2 x events) of those, so it stays small at any scale.
     """
-    n = F.col("counted_events")
-    return per_visitor.agg(
-        F.avg(n).alias("avg_events"),
-        F.max(n).alias("max_events"),
-        F.stddev_samp(n).alias("sd_events"),
-        F.median(n).cast("double").alias("median_events"),
-        *[F.count_if(n > F.lit(t)).alias(f"above_{t}") for t in above],
-    )
+    return per_visitor.agg(*_summary_columns(above))
+
+
+def activity_thresholds(per_visitor: DataFrame, above: tuple[int, ...] = (1, 10)) -> DataFrame:
+    """One row per threshold N: the number of groups with more than N events."""
+    counts = per_visitor.agg(*[F.count_if(F.col("counted_events") > F.lit(t)).alias(str(t))
+                               for t in above])
+    return counts.unpivot([], [str(t) for t in above], "threshold", "visitors").select(
+        F.col("threshold").cast("int").alias("threshold"), "visitors")
 
 
 def visitor_activity(events: DataFrame) -> DataFrame:
@@ -59,12 +71,7 @@ def visitor_activity(events: DataFrame) -> DataFrame:
     return per_visitor.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("events"),
         F.count("visitorid").alias("visitors"),
-        F.avg(n).alias("avg_events"),
-        F.max(n).alias("max_events"),
-        F.stddev_samp(n).alias("sd_events"),
-        F.median(n).cast("double").alias("median_events"),
-        F.count_if(n > F.lit(1)).alias("above_1"),
-        F.count_if(n > F.lit(10)).alias("above_10"),
+        *_summary_columns((1, 10)),
     ).select("events", "visitors", items.alias("items"), "avg_events", "max_events",
              "sd_events", "median_events", "above_1", "above_10")
 
@@ -77,9 +84,10 @@ def activity_zscores(events: DataFrame) -> DataFrame:
     per_visitor = events_per_visitor(events)
     stats = per_visitor.agg(F.struct(F.avg("counted_events").alias("mean"),
                                      F.stddev_samp("counted_events").alias("sd"))).scalar()
-    sd = stats.getField("sd")
-    z = F.when(sd != F.lit(0.0), (F.col("counted_events") - stats.getField("mean")) / sd)
-    return per_visitor.select("visitorid", "counted_events", z.alias("standard_units"))
+    with_stats = per_visitor.select("visitorid", "counted_events", stats.alias("stats"))
+    sd = F.col("stats.sd")
+    z = F.when(sd != F.lit(0.0), (F.col("counted_events") - F.col("stats.mean")) / sd)
+    return with_stats.select("visitorid", "counted_events", z.alias("standard_units"))
 
 
 def activity_histogram(zscores: DataFrame, width: float = 0.5) -> DataFrame:

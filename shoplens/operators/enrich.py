@@ -107,7 +107,8 @@ def property_recency_weights(events: DataFrame, props: DataFrame,
 
     keys = ["itemid", "property", "bucket"]
     rec_buckets = recs.groupBy(*keys).agg(F.max("ts_ms").alias("bucket_max"))
-    ev_buckets = ev_rows.select(*keys).distinct().withColumn("has_events", F.lit(True))
+    ev_buckets = (ev.select("itemid", bucket.alias("bucket")).distinct().join(names, "itemid")
+                  .withColumn("has_events", F.lit(True)))
     earlier = Window.partitionBy("itemid", "property").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = (rec_buckets.join(ev_buckets, keys, "full")

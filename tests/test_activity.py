@@ -83,3 +83,12 @@ def test_sketches_within_their_bounds(spark, data_root):
     triples = props.select("itemid", "property", "value").distinct().count()
     assert p.records == props.count()
     assert abs(p.distinct_values - triples) <= 0.05 * triples
+
+
+def test_summary_and_thresholds(events):
+    per_visitor = activity.events_per_visitor(events)
+    (r,) = activity.activity_summary(per_visitor, above=(1, 3)).collect()
+    assert (r.max_events, r.median_events, r.above_1, r.above_3) == (4, 3.0, 2, 1)
+    assert rows(activity.activity_thresholds(per_visitor, above=(1, 10))) == [(1, 2), (10, 0)]
+    (p,) = activity.event_profile(events).collect()
+    assert tuple(p) == (8, 3, 3)
