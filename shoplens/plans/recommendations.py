@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import ratings, recommend
 from shoplens.plans.delivery import log, report_row
-from shoplens.session import checkpoint_root, new_work_dir
+from shoplens.session import checkpoint_root, materialize, new_work_dir
 from shoplens.sources.tables import load_clickstream
 
 
@@ -53,11 +53,12 @@ def fit_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ALSModel]:
     """The rating triples, checkpointed, and the ALS model fitted to them.
 
     The triples are used for training and again for scoring, so they are
-    materialised once in the shared checkpoint folder rather than recomputed.
+    written once to the shared checkpoint folder rather than recomputed; ALS
+    also checkpoints its factors there during training.
     """
     checkpoint_root(spark)
     triples = ratings.rating_triples(ratings.mean_ratings(load_clickstream(spark, data_dir)))
-    triples = triples.checkpoint()
+    triples = materialize(triples, "rating_triples")
     return triples, recommend.train_als(triples)
 
 
@@ -115,9 +116,10 @@ def train_rating_model(spark: SparkSession, data_dir: str, model_path: str | Non
         F.col("prediction_after"))).count()
     if differing:
         raise RuntimeError(f"reloaded model differs on {differing} predictions")
-    scored = recommend.ratings_with_predictions(model, triples).checkpoint()
-    summary = scored.agg(F.count(F.lit(1)).alias("pairs"), F.avg("rating").alias("mean_rating"),
-                         F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse"))
+    scored = recommend.ratings_with_predictions(model, triples)
+    summary = materialize(scored.agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("rating").alias("mean_rating"),
+        F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse")), "training_error")
     report_row("training error", summary)
     log.info("model saved to %s", model_path)
     return summary

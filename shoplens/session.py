@@ -56,3 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder
+    and return it read back: one job, and the lineage is cut after it."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
