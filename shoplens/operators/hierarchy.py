@@ -77,12 +77,19 @@ def category_profile(tree: DataFrame) -> DataFrame:
 
 
 def category_nodes(tree: DataFrame) -> DataFrame:
-    """One row per category: its state (root, conflict, missing or step) and parent."""
+    """One row per category: its state (root, conflict, missing or step) and parent.
+
+    Only categories with a parent are joined to check that the parent has a
+    row; null keys never enter the shuffle.
+    """
     edges = tree.where(F.col("categoryid").isNotNull()).select("categoryid", "parentid").distinct()
     nodes = edges.groupBy("categoryid").agg(
         F.count(F.lit(1)).alias("parents"), F.max("parentid").alias("parentid"))
     known = nodes.select(F.col("categoryid").alias("known_parent"))
-    with_parent = nodes.join(known, nodes["parentid"] == known["known_parent"], "left")
+    has_parent = nodes.where(F.col("parentid").isNotNull())
+    with_parent = (has_parent.join(known, has_parent["parentid"] == known["known_parent"], "left")
+                   .unionByName(nodes.where(F.col("parentid").isNull())
+                                .withColumn("known_parent", F.lit(None).cast("long"))))
     state = (F.when(F.col("parents") >= 2, F.lit(CONFLICT))
              .when(F.col("parentid").isNull(), F.lit(ROOT))
              .when(F.col("known_parent").isNull(), F.lit(MISSING))
@@ -109,7 +116,7 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
 
     Each row carries ``ptr`` (the category it currently points at), ``dist``
     (parent steps covered so far), and once finished ``outcome`` with ``root``.
-    A round joins every row with the row its pointer names: an unfinished row
+    A round joins every unfinished row with the row its pointer names: it
     takes over its target's pointer and adds its target's distance, or takes
     over the target's outcome when the target has finished. The unfinished
     count falls every round while any chain can still finish, so the loop stops
@@ -150,20 +157,28 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
 
 
 def _jump(state: DataFrame, broadcast: bool) -> DataFrame:
-    """One pointer jump of every unfinished row; finished rows pass unchanged."""
+    """One pointer jump of every unfinished row; finished rows pass unchanged.
+
+    Only unfinished rows enter the join (their pointers are never null), so
+    the finished rows, which soon are nearly all rows, are not shuffled to the
+    single partition that null join keys would hash to. Many rows can point
+    at the same target; the target side has one row per key, and adaptive
+    execution splits a hot pointer's partition.
+    """
     target = state.select(F.col("categoryid").alias("t_id"), F.col("ptr").alias("t_ptr"),
                           F.col("dist").alias("t_dist"), F.col("outcome").alias("t_outcome"),
                           F.col("root").alias("t_root"))
     if broadcast:
         target = F.broadcast(target)
-    walking = F.col("outcome").isNull()
-    return state.join(target, state["ptr"] == target["t_id"], "left").select(
+    walking = state.where(F.col("outcome").isNull())
+    stepped = walking.join(target, walking["ptr"] == target["t_id"], "inner").select(
         "categoryid",
-        F.when(walking & F.col("t_outcome").isNull(), F.col("t_ptr")).alias("ptr"),
-        F.when(walking, F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
-        F.when(walking, F.col("t_outcome")).otherwise(F.col("outcome")).alias("outcome"),
-        F.when(walking, F.col("t_root")).otherwise(F.col("root")).alias("root"),
+        F.when(F.col("t_outcome").isNull(), F.col("t_ptr")).alias("ptr"),
+        (F.col("dist") + F.col("t_dist")).alias("dist"),
+        F.col("t_outcome").alias("outcome"),
+        F.col("t_root").alias("root"),
     )
+    return state.where(F.col("outcome").isNotNull()).unionByName(stepped)
 
 
 def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, dict]:
