@@ -115,3 +115,46 @@ def test_publish_then_read_back(spark, tmp_path):
     got = rows(read_topic(spark, transport).select("topic", "key", "value"))
     assert multiset(got) == multiset([("events", None, v) for v in ("a,b", "", "a,b",
                                                                      "timestamp,x")])
+
+
+def test_late_records_update_their_own_day_across_restarts(spark, tmp_path):
+    # Made-up topic lines: the second run brings a record for an earlier day.
+    topic = str(tmp_path / "topic")
+    day1, day2 = 1430438400000, 1430524800000
+    first = [f"{day1 + 5},1,view,7,", f"{day2 + 5},1,view,7,", "timestamp,visitorid,event,itemid,transactionid"]
+    late = [f"{day1 + 9},2,addtocart,7,", f"{day1 + 9},2,addtocart,7,"]
+    _append(records(spark, first), topic)
+    work = str(tmp_path / "work")
+
+    def run():
+        stream = feed.decode_events(subscribe(spark, Transport(FILES, topic)))
+        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.daily_count_delta,
+                          ("day", "event"), ("events",))
+
+    run()
+    _append(records(spark, late, partition=1), topic)
+    run()
+    run()
+    got = sorted((str(r.day), r.event, r.events) for r in jobs.read_merged_table(
+        spark, f"{work}/t").collect())
+    assert got == [("2015-05-01", "addtocart", 2), ("2015-05-01", "view", 1),
+                   ("2015-05-02", "view", 1)]
+
+
+def test_action_counts_survive_restart_without_double_counting(spark, small_dir, tmp_path):
+    stored = load_event_feed(spark, small_dir)
+    topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
+
+    def run():
+        stream = feed.decode_events(subscribe(spark, Transport(FILES, topic)))
+        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.action_count_delta, (),
+                          ("total_actions", "views", "add_to_cart", "transactions"))
+
+    _append(stored.where(F.col("partition") <= 2), topic)
+    run()
+    _append(stored.where(F.col("partition") > 2), topic)
+    run()
+    run()
+    got = rows(jobs.read_merged_table(spark, f"{work}/t"))
+    want = rows(streams.action_count_delta(feed.decode_events(stored)))
+    assert got == want

@@ -6,7 +6,7 @@ import pytest
 
 from shoplens.functions.calendar import utc_datetime_string
 from shoplens.operators import timeline
-from tests.helpers import FIXTURE_EVENTS, SUNDAY, events_df, rows
+from tests.helpers import FIXTURE_EVENTS, SUNDAY, events_df
 
 
 @pytest.fixture(scope="module")
