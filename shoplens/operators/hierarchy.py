@@ -102,12 +102,13 @@ class CategoryResolution:
     """Result of resolving the forest.
 
     ``resolved``: categoryid, ancestorid (the root), depth (parent steps to it).
-    ``unresolved``: categoryid, reason.
+    ``unresolved``: categoryid, reason; ``unresolved_count`` its row count.
     """
 
     resolved: DataFrame
     unresolved: DataFrame
     rounds: int
+    unresolved_count: int
 
 
 def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEGORIES,
@@ -153,7 +154,8 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
         "categoryid", F.col("root").alias("ancestorid"), F.col("dist").cast("int").alias("depth"))
     unresolved = state.where(F.col("outcome").isNull() | (F.col("outcome") != F.lit(ROOT))).select(
         "categoryid", F.coalesce(F.col("outcome"), F.lit(CYCLE)).alias("reason"))
-    return CategoryResolution(resolved=resolved, unresolved=unresolved, rounds=rounds)
+    return CategoryResolution(resolved=resolved, unresolved=unresolved, rounds=rounds,
+                              unresolved_count=counts["walking"] + counts["failed"])
 
 
 def _jump(state: DataFrame, broadcast: bool) -> DataFrame:
@@ -186,7 +188,8 @@ def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, dict]:
     observed while writing, so no extra job counts them."""
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
-                          F.count_if(F.col("outcome").isNull()).alias("walking"))
+                          F.count_if(F.col("outcome").isNull()).alias("walking"),
+                          F.count_if(F.col("outcome").isin(CONFLICT, MISSING)).alias("failed"))
     observed.write.parquet(path)
     return df.sparkSession.read.parquet(path), observation.get
 
@@ -198,7 +201,7 @@ def category_ancestors(tree: DataFrame, strict: bool = False) -> DataFrame:
     unresolved category raises instead.
     """
     res = resolve_categories(tree)
-    unresolved = res.unresolved.count()
+    unresolved = res.unresolved_count
     if unresolved:
         if strict:
             sample = [tuple(r) for r in res.unresolved.orderBy("categoryid").take(10)]

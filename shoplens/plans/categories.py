@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import hierarchy
-from shoplens.plans.delivery import deliver_tables, log, report_row
+from shoplens.plans.delivery import deliver_counted, log, report_row
 from shoplens.session import new_work_dir
 from shoplens.sources.files import read_category_ancestors as read_ancestors_csv
 from shoplens.sources.files import write_csv
@@ -29,9 +29,8 @@ def export_roots(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame
     res = hierarchy.resolve_categories(load_category_tree(spark, data_dir))
     ancestors = res.resolved.select("categoryid", "ancestorid")
     write_csv(ancestors.orderBy("categoryid"), out_path, mode="errorifexists", single_file=True)
-    deliver_tables({posixpath.basename(out_path) + "_unresolved": res.unresolved},
-                   posixpath.dirname(out_path))
-    unresolved = res.unresolved.count()
+    _, unresolved = deliver_counted(res.unresolved, posixpath.dirname(out_path),
+                                    posixpath.basename(out_path) + "_unresolved")
     if unresolved:
         log.warning("%d categories cannot be resolved to a root; see %s_unresolved",
                     unresolved, out_path)

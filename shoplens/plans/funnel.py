@@ -23,8 +23,8 @@ def funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     events = load_clickstream(spark, data_dir)
     tree = load_category_tree(spark, data_dir)
     out_dir = out_dir or new_work_dir(spark, "funnel_report")
-    report_row("action counts", funnel.action_counts(events))
-    report_row("visitors", funnel.visitor_count(events))
+    report_row("action counts and visitors", funnel.action_counts(events).select(
+        "*", funnel.visitor_count(events).scalar().alias("visitors")))
     edges = hierarchy.categories_by_parent(tree)
     edges.write.mode("overwrite").parquet(posixpath.join(out_dir, "categories_by_parent"))
     roots_csv = write_csv(hierarchy.root_categories(tree).orderBy("categoryid"),

@@ -99,3 +99,9 @@ def test_profile_and_roots(spark):
     assert (6, 2) in by_parent and len(by_parent) == 7
     assert sorted(rows(hierarchy.parent_categories(tree)), key=str) == sorted(
         [(None,), (1,), (2,), (4,), (8,), (9,), (99,)], key=str)
+
+
+def test_unresolved_count_matches_rows(spark):
+    res = hierarchy.resolve_categories(tree_df(spark, FIXTURE_TREE + [(12, 13), (13, None),
+                                                                      (13, 1)]))
+    assert res.unresolved_count == res.unresolved.count() == 5
