@@ -43,7 +43,7 @@ def feed_transport(data_dir: str) -> Transport:
 
 
 def _decoded_stream(spark: SparkSession, transport: Transport) -> DataFrame:
-    return decode_events(subscribe(spark, transport))
+    return subscribe(spark, transport, decode=True)
 
 
 def consume_topic_log(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.schemas import TOPIC_RECORDS
+from shoplens.streaming.feed import decode_events
 
 KAFKA = "kafka"
 FILES = "files"
@@ -73,12 +74,20 @@ def _kafka_records(df: DataFrame) -> DataFrame:
 
 
 def subscribe(spark: SparkSession, transport: Transport, topic: str = DEFAULT_TOPIC,
-              max_per_trigger: int | None = None) -> DataFrame:
+              max_per_trigger: int | None = None, decode: bool = False) -> DataFrame:
     """A stream of the topic's records from the earliest offset, key and value as text.
 
     ``max_per_trigger`` bounds one micro-batch (offsets for Kafka, files for
     the file transport) so that a large backlog drains in several batches.
+    With ``decode`` the stream holds the valid event lines, typed, with their
+    topic position (see :mod:`shoplens.streaming.feed`).
     """
+    records = _subscribe(spark, transport, topic, max_per_trigger)
+    return decode_events(records) if decode else records
+
+
+def _subscribe(spark: SparkSession, transport: Transport, topic: str,
+               max_per_trigger: int | None) -> DataFrame:
     if transport.kind == KAFKA:
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", transport.location)
