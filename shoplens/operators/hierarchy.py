@@ -116,7 +116,8 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
     """Resolve every category to its root by pointer jumping; always terminates.
 
     Each row carries ``ptr`` (the category it currently points at), ``dist``
-    (parent steps covered so far), and once finished ``outcome`` with ``root``.
+    (parent steps covered so far; BIGINT, as it keeps doubling on a cycle),
+    and once finished ``outcome`` with ``root``.
     A round joins every unfinished row with the row its pointer names: it
     takes over its target's pointer and adds its target's distance, or takes
     over the target's outcome when the target has finished. The unfinished
@@ -134,7 +135,7 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
     start = nodes.select(
         "categoryid",
         F.when(is_step, F.col("parentid")).alias("ptr"),
-        F.when(is_step, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
+        F.when(is_step, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
         F.when(~is_step, F.col("state")).alias("outcome"),
         F.when(F.col("state") == F.lit(ROOT), F.col("categoryid")).alias("root"),
     )
