@@ -28,7 +28,7 @@ def export_roots(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame
     """
     res = hierarchy.resolve_categories(load_category_tree(spark, data_dir))
     ancestors = res.resolved.select("categoryid", "ancestorid")
-    write_csv(ancestors.orderBy("categoryid"), out_path, mode="errorifexists", single_file=True)
+    write_csv(ancestors, out_path, mode="errorifexists", single_file=True)
     _, unresolved = deliver_counted(res.unresolved, posixpath.dirname(out_path),
                                     posixpath.basename(out_path) + "_unresolved")
     if unresolved:
@@ -57,7 +57,7 @@ def root_categories(spark: SparkSession, data_dir: str, out_path: str | None = N
     (replacing an existing one)."""
     roots = hierarchy.root_categories(load_category_tree(spark, data_dir))
     out_path = out_path or posixpath.join(new_work_dir(spark, "root_categories"), "roots")
-    write_csv(roots.orderBy("categoryid"), out_path, mode="overwrite", single_file=True)
+    write_csv(roots, out_path, mode="overwrite", single_file=True)
     log.info("root categories written to %s", out_path)
     return roots
 

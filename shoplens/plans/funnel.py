@@ -27,7 +27,7 @@ def funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "*", funnel.visitor_count(events).scalar().alias("visitors")))
     edges = hierarchy.categories_by_parent(tree)
     edges.write.mode("overwrite").parquet(posixpath.join(out_dir, "categories_by_parent"))
-    roots_csv = write_csv(hierarchy.root_categories(tree).orderBy("categoryid"),
+    roots_csv = write_csv(hierarchy.root_categories(tree),
                           posixpath.join(out_dir, "root_categories"), mode="overwrite",
                           single_file=True)
     log.info("root categories written to %s", roots_csv)
