@@ -78,8 +78,26 @@ def category_funnel(events: DataFrame, props: DataFrame, ancestors: DataFrame) -
         *[F.sum(c).cast("long").alias(c) for c in ("events", "views", "add_to_cart", "transactions")])
 
 
+# Events of one item above which its time buckets are narrowed in the as-of join.
+HOT_ITEM_EVENTS = 1_000_000
+
+
+def _hot_item_widths(ev: DataFrame, bucket_ms: int, hot_item_events: int) -> DataFrame:
+    """Bucket width in ms for items with more than ``hot_item_events`` events.
+
+    At most (events / hot_item_events) items qualify, which bounds the
+    broadcast table by construction.
+    """
+    counts = ev.groupBy("itemid").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > F.lit(hot_item_events))
+    width = F.greatest(F.lit(1).cast("long"),
+                       F.floor(F.lit(float(bucket_ms) * hot_item_events) / F.col("n")).cast("long"))
+    return F.broadcast(counts.select("itemid", width.alias("width")))
+
+
 def property_recency_weights(events: DataFrame, props: DataFrame,
-                             bucket_ms: int = MS_PER_DAY) -> DataFrame:
+                             bucket_ms: int = MS_PER_DAY,
+                             hot_item_events: int = HOT_ITEM_EVENTS) -> DataFrame:
     """For each event and each descriptive property of its item, 1 / days since the
     latest record of that property strictly before the event.
 
@@ -87,7 +105,10 @@ def property_recency_weights(events: DataFrame, props: DataFrame,
     join written with equi-joins and windows:
 
     1. Each event meets the distinct property names of its item.
-    2. Time is cut into buckets. Per (item, property, bucket) the latest record
+    2. Time is cut into buckets of ``bucket_ms``; an item with more than
+       ``hot_item_events`` events gets proportionally narrower buckets, so a
+       bucket holds about that many events at most even when a popular item's
+       events crowd into one day. Per (item, property, bucket) the latest record
        of all earlier buckets (the carry) comes from a running max over a
        summary with one row per active bucket.
     3. Within each (item, property, bucket), the carry, the events and the
@@ -101,9 +122,13 @@ def property_recency_weights(events: DataFrame, props: DataFrame,
             .where(F.col("ts_ms").isNotNull() & F.col("itemid").isNotNull())
             .select("itemid", "property", "ts_ms"))
     names = recs.select("itemid", "property").distinct()
-    bucket = F.floor(F.col("ts_ms") / F.lit(bucket_ms))
-    ev_rows = ev.join(names, "itemid").withColumn("bucket", bucket)
-    recs = recs.withColumn("bucket", bucket)
+    widths = _hot_item_widths(ev, bucket_ms, hot_item_events)
+    ev = ev.join(widths, "itemid", "left")
+    recs = recs.join(widths, "itemid", "left")
+    width = F.coalesce(F.col("width"), F.lit(bucket_ms).cast("long"))
+    bucket = F.floor(F.col("ts_ms") / width) * width
+    ev_rows = ev.join(names, "itemid").withColumn("bucket", bucket).drop("width")
+    recs = recs.withColumn("bucket", bucket).drop("width")
 
     keys = ["itemid", "property", "bucket"]
     rec_buckets = recs.groupBy(*keys).agg(F.max("ts_ms").alias("bucket_max"))
