@@ -36,10 +36,18 @@ from shoplens.streaming.feed import (
 from shoplens.streaming.transport import FILES, Transport, subscribe
 
 
-def feed_transport(data_dir: str) -> Transport:
-    """The stored topic records of a data folder, as a file transport."""
-    return Transport(FILES, data_dir, {"pathGlobFilter": posixpath.basename(
-        table_path(data_dir, EVENT_FEED))})
+def feed_transport(spark: SparkSession, data_dir: str) -> Transport:
+    """The stored topic records of a data folder, as a file transport.
+
+    The table is either a folder of part files (as Spark writes it), which is
+    subscribed to as it is, or a single file, in which case the data folder is
+    subscribed to with a filter on that file's name.
+    """
+    path = table_path(data_dir, EVENT_FEED)
+    name = posixpath.basename(path)
+    if any(f.rstrip("/").endswith("/" + name) for f in spark.read.parquet(path).inputFiles()):
+        return Transport(FILES, data_dir, {"pathGlobFilter": name})
+    return Transport(FILES, path)
 
 
 def _decoded_stream(spark: SparkSession, transport: Transport) -> DataFrame:
@@ -50,7 +58,7 @@ def consume_topic_log(spark: SparkSession, data_dir: str, work: str | None = Non
     """Log every record of the topic with its position, then stop once drained."""
     work = work or new_work_dir(spark, "consume_topic_log")
     table = posixpath.join(work, "records")
-    jobs.record_log(subscribe(spark, feed_transport(data_dir)), table,
+    jobs.record_log(subscribe(spark, feed_transport(spark, data_dir)), table,
                     posixpath.join(work, "checkpoint"))
     return spark.read.parquet(table).select(*jobs.RECORD_COLUMNS)
 
@@ -59,7 +67,7 @@ def decode_event_stream(spark: SparkSession, data_dir: str, work: str | None = N
     """Valid event lines of the topic, decoded, with their topic position."""
     work = work or new_work_dir(spark, "decode_event_stream")
     table = posixpath.join(work, "events")
-    jobs.decoded_event_log(subscribe(spark, feed_transport(data_dir)), table,
+    jobs.decoded_event_log(subscribe(spark, feed_transport(spark, data_dir)), table,
                            posixpath.join(work, "checkpoint"))
     return spark.read.parquet(table).select(*POSITION, *DECODED)
 
@@ -73,7 +81,7 @@ def ingest_event_stream(spark: SparkSession, data_dir: str, work: str | None = N
     """Land valid events as a table for the batch jobs; quarantine the rest."""
     work = work or new_work_dir(spark, "ingest_event_stream")
     table, quarantine = posixpath.join(work, "events"), posixpath.join(work, "quarantine")
-    jobs.ingest_events(subscribe(spark, feed_transport(data_dir)), table, quarantine,
+    jobs.ingest_events(subscribe(spark, feed_transport(spark, data_dir)), table, quarantine,
                        posixpath.join(work, "checkpoint"))
     return jobs.read_landed(spark, table, (*POSITION, *DECODED))
 
@@ -118,7 +126,7 @@ def _merged(spark: SparkSession, data_dir: str, name: str, work: str | None, del
             sums, maxima=(), finish=None) -> DataFrame:
     work = work or new_work_dir(spark, name)
     table = posixpath.join(work, "table")
-    jobs.merge_stream(_decoded_stream(spark, feed_transport(data_dir)), table,
+    jobs.merge_stream(_decoded_stream(spark, feed_transport(spark, data_dir)), table,
                       posixpath.join(work, "checkpoint"), delta, keys, sums, maxima, finish)
     merged = jobs.read_merged_table(spark, table)
     if merged is None:

@@ -158,3 +158,11 @@ def test_action_counts_survive_restart_without_double_counting(spark, small_dir,
     got = rows(jobs.read_merged_table(spark, f"{work}/t"))
     want = rows(streams.action_count_delta(feed.decode_events(stored)))
     assert got == want
+
+
+def test_stream_jobs_read_a_feed_table_written_as_folder(spark, small_dir, tmp_path):
+    data = tmp_path / "data"
+    load_event_feed(spark, small_dir).write.parquet(str(data / "event_feed.parquet"))
+    got = streams.decode_event_stream(spark, str(data), work=str(tmp_path / "work"))
+    want = feed.decode_events(load_event_feed(spark, small_dir))
+    assert multiset(rows(got)) == multiset(rows(want))
