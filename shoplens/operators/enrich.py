@@ -82,13 +82,14 @@ def category_funnel(events: DataFrame, props: DataFrame, ancestors: DataFrame) -
 HOT_ITEM_EVENTS = 1_000_000
 
 
-def _hot_item_widths(ev: DataFrame, bucket_ms: int, hot_item_events: int) -> DataFrame:
-    """Bucket width in ms for items with more than ``hot_item_events`` events.
+def _hot_item_widths(events: DataFrame, bucket_ms: int, hot_item_events: int) -> DataFrame:
+    """Bucket width in ms for items with more than ``hot_item_events`` event rows.
 
-    At most (events / hot_item_events) items qualify, which bounds the
-    broadcast table by construction.
+    Raw rows are counted (a map-side combined count; repeats only make an item
+    look hotter). At most (rows / hot_item_events) items qualify, which bounds
+    the broadcast table by construction.
     """
-    counts = ev.groupBy("itemid").agg(F.count(F.lit(1)).alias("n")).where(
+    counts = events.groupBy("itemid").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") > F.lit(hot_item_events))
     width = F.greatest(F.lit(1).cast("long"),
                        F.floor(F.lit(float(bucket_ms) * hot_item_events) / F.col("n")).cast("long"))
@@ -122,7 +123,8 @@ def property_recency_weights(events: DataFrame, props: DataFrame,
             .where(F.col("ts_ms").isNotNull() & F.col("itemid").isNotNull())
             .select("itemid", "property", "ts_ms"))
     names = recs.select("itemid", "property").distinct()
-    widths = _hot_item_widths(ev, bucket_ms, hot_item_events)
+    widths = _hot_item_widths(events.where(F.col("itemid").isNotNull()), bucket_ms,
+                              hot_item_events)
     ev = ev.join(widths, "itemid", "left")
     recs = recs.join(widths, "itemid", "left")
     width = F.coalesce(F.col("width"), F.lit(bucket_ms).cast("long"))
