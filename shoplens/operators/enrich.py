@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import MS_PER_DAY
-from shoplens.functions.kinds import ADD_TO_CART, TRANSACTION, VIEW, count_kind
+from shoplens.operators.funnel import item_funnel
 from shoplens.operators.hierarchy import root_categories
 from shoplens.operators.properties import (
     ALL_PROPERTIES_SQL,
@@ -67,12 +67,7 @@ def category_funnel(events: DataFrame, props: DataFrame, ancestors: DataFrame) -
     counted per item first, so the join to roots moves one row per item rather
     than one per event.
     """
-    per_item = events.where(F.col("itemid").isNotNull()).groupBy("itemid").agg(
-        F.count(F.lit(1)).alias("events"),
-        count_kind("event", VIEW).alias("views"),
-        count_kind("event", ADD_TO_CART).alias("add_to_cart"),
-        count_kind("event", TRANSACTION).alias("transactions"),
-    )
+    per_item = item_funnel(events.where(F.col("itemid").isNotNull()))
     roots = item_root_records(props, ancestors).distinct()
     return per_item.join(roots, "itemid").groupBy("ancestorid").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("events", "views", "add_to_cart", "transactions")])

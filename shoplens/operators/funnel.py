@@ -34,6 +34,25 @@ def visitor_funnel(events: DataFrame) -> DataFrame:
     return events.groupBy("visitorid").agg(F.count(F.lit(1)).alias("total"), *_kind_counts())
 
 
+def item_funnel(events: DataFrame) -> DataFrame:
+    """Per item (null item as one group): events, views, add_to_cart, transactions.
+
+    Combined map-side like the visitor funnel, so a very popular item costs one
+    partial row per map task.
+    """
+    return events.groupBy("itemid").agg(F.count(F.lit(1)).alias("events"), *_kind_counts())
+
+
+def item_conversion(events: DataFrame) -> DataFrame:
+    """The per-item funnel with cart adds per view and purchases per view (null
+    without views), ordered by purchases, then item id."""
+    return item_funnel(events).select(
+        "*",
+        F.try_divide(F.col("add_to_cart").cast("double"), F.col("views")).alias("add_to_cart_per_view"),
+        F.try_divide(F.col("transactions").cast("double"), F.col("views")).alias("transactions_per_view"),
+    ).orderBy(F.col("transactions").desc(), F.col("itemid").asc_nulls_first())
+
+
 def with_conversion(funnel: DataFrame) -> DataFrame:
     """Adds purchases over all events, and over cart adds (null without cart adds)."""
     return funnel.select(
@@ -121,6 +140,21 @@ SELECT 'count' AS rule, visitorid, total, transactions, transactions_to_total
 FROM f WHERE transactions > 10
 """
 
+ITEM_CONVERSION_SQL = """
+SELECT itemid,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE event = 'view') AS BIGINT) AS views,
+       CAST(count(*) FILTER (WHERE event = 'addtocart') AS BIGINT) AS add_to_cart,
+       CAST(count(*) FILTER (WHERE event = 'transaction') AS BIGINT) AS transactions,
+       CAST(count(*) FILTER (WHERE event = 'addtocart') AS DOUBLE)
+           / NULLIF(count(*) FILTER (WHERE event = 'view'), 0) AS add_to_cart_per_view,
+       CAST(count(*) FILTER (WHERE event = 'transaction') AS DOUBLE)
+           / NULLIF(count(*) FILTER (WHERE event = 'view'), 0) AS transactions_per_view
+FROM clickstream
+GROUP BY itemid
+ORDER BY transactions DESC, itemid ASC NULLS FIRST
+"""
+
 TOP_BUYERS_SQL = f"""
 WITH f AS ({VISITOR_FUNNEL_SQL})
 SELECT CAST(row_number() OVER (ORDER BY transactions DESC, visitorid ASC NULLS FIRST) AS INTEGER)

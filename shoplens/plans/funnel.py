@@ -54,3 +54,8 @@ def top_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty visitors with the most purchases, ranked."""
     events = load_clickstream(spark, data_dir)
     return funnel.top_buyers(funnel.with_conversion(funnel.visitor_funnel(events)))
+
+
+def item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: views, cart adds and purchases with conversion per view, by purchases."""
+    return funnel.item_conversion(load_clickstream(spark, data_dir))

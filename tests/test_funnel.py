@@ -49,3 +49,10 @@ def test_high_value_rules_are_independent(spark):
     conv = funnel.with_conversion(funnel.visitor_funnel(events_df(spark, data)))
     got = sorted((r.rule, r.visitorid) for r in funnel.high_value_visitors(conv).collect())
     assert got == [("count", 7), ("ratio", 7), ("ratio", 9)]
+
+
+def test_item_conversion(events):
+    got = {r.itemid: tuple(r)[1:] for r in funnel.item_conversion(events).collect()}
+    assert got == {10: (6, 4, 1, 1, 0.25, 0.25), 20: (1, 0, 0, 1, None, None),
+                   30: (1, 0, 0, 0, None, None)}
+    assert [r.itemid for r in funnel.item_conversion(events).collect()][:2] == [10, 20]
