@@ -31,6 +31,7 @@ ROOT = "root"
 CONFLICT = "conflict"
 MISSING = "missing"
 CYCLE = "cycle"
+STEP = "step"
 
 # Pointer tables up to this many categories are broadcast to the join; the
 # count is taken before the first round, so the broadcast size is bounded.
@@ -82,19 +83,20 @@ def category_nodes(tree: DataFrame) -> DataFrame:
     Only categories with a parent are joined to check that the parent has a
     row; null keys never enter the shuffle.
     """
-    edges = tree.where(F.col("categoryid").isNotNull()).select("categoryid", "parentid").distinct()
-    nodes = edges.groupBy("categoryid").agg(
-        F.count(F.lit(1)).alias("parents"), F.max("parentid").alias("parentid"))
-    known = nodes.select(F.col("categoryid").alias("known_parent"))
-    has_parent = nodes.where(F.col("parentid").isNotNull())
-    with_parent = (has_parent.join(known, has_parent["parentid"] == known["known_parent"], "left")
-                   .unionByName(nodes.where(F.col("parentid").isNull())
-                                .withColumn("known_parent", F.lit(None).cast("long"))))
-    state = (F.when(F.col("parents") >= 2, F.lit(CONFLICT))
-             .when(F.col("parentid").isNull(), F.lit(ROOT))
-             .when(F.col("known_parent").isNull(), F.lit(MISSING))
-             .otherwise(F.lit("step")))
-    return with_parent.select("categoryid", "parentid", state.alias("state"))
+    edges = tree.where("categoryid IS NOT NULL").select("categoryid", "parentid").distinct()
+    nodes = edges.groupBy("categoryid").agg(F.expr("count(1) AS parents"),
+                                            F.expr("max(parentid) AS parentid"))
+    known = nodes.selectExpr("categoryid AS known_parent")
+    has_parent = nodes.where("parentid IS NOT NULL")
+    with_parent = (has_parent.join(known, F.expr("parentid = known_parent"), "left")
+                   .unionByName(nodes.where("parentid IS NULL")
+                                .selectExpr("*", "CAST(NULL AS BIGINT) AS known_parent")))
+    return with_parent.selectExpr(
+        "categoryid", "parentid",
+        f"""CASE WHEN parents >= 2 THEN '{CONFLICT}'
+                 WHEN parentid IS NULL THEN '{ROOT}'
+                 WHEN known_parent IS NULL THEN '{MISSING}'
+                 ELSE '{STEP}' END AS state""")
 
 
 @dataclass
@@ -131,13 +133,12 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
     spark = tree.sparkSession
     work = new_work_dir(spark, "category_resolution")
     nodes = category_nodes(tree)
-    is_step = F.col("state") == F.lit("step")
-    start = nodes.select(
+    start = nodes.selectExpr(
         "categoryid",
-        F.when(is_step, F.col("parentid")).alias("ptr"),
-        F.when(is_step, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
-        F.when(~is_step, F.col("state")).alias("outcome"),
-        F.when(F.col("state") == F.lit(ROOT), F.col("categoryid")).alias("root"),
+        f"CASE WHEN state = '{STEP}' THEN parentid END AS ptr",
+        f"CAST(CASE WHEN state = '{STEP}' THEN 1 ELSE 0 END AS BIGINT) AS dist",
+        f"CASE WHEN state <> '{STEP}' THEN state END AS outcome",
+        f"CASE WHEN state = '{ROOT}' THEN categoryid END AS root",
     )
     state, counts = _materialize(start, posixpath.join(work, "round=0"))
     total, active = counts["rows"], counts["walking"]
@@ -151,10 +152,10 @@ def resolve_categories(tree: DataFrame, broadcast_max: int = BROADCAST_MAX_CATEG
         if counts["walking"] == active:
             break
         active = counts["walking"]
-    resolved = state.where(F.col("outcome") == F.lit(ROOT)).select(
-        "categoryid", F.col("root").alias("ancestorid"), F.col("dist").cast("int").alias("depth"))
-    unresolved = state.where(F.col("outcome").isNull() | (F.col("outcome") != F.lit(ROOT))).select(
-        "categoryid", F.coalesce(F.col("outcome"), F.lit(CYCLE)).alias("reason"))
+    resolved = state.where(f"outcome = '{ROOT}'").selectExpr(
+        "categoryid", "root AS ancestorid", "CAST(dist AS INT) AS depth")
+    unresolved = state.where(f"outcome IS NULL OR outcome <> '{ROOT}'").selectExpr(
+        "categoryid", f"coalesce(outcome, '{CYCLE}') AS reason")
     return CategoryResolution(resolved=resolved, unresolved=unresolved, rounds=rounds,
                               unresolved_count=counts["walking"] + counts["failed"])
 
@@ -168,29 +169,28 @@ def _jump(state: DataFrame, broadcast: bool) -> DataFrame:
     at the same target; the target side has one row per key, and adaptive
     execution splits a hot pointer's partition.
     """
-    target = state.select(F.col("categoryid").alias("t_id"), F.col("ptr").alias("t_ptr"),
-                          F.col("dist").alias("t_dist"), F.col("outcome").alias("t_outcome"),
-                          F.col("root").alias("t_root"))
+    target = state.selectExpr("categoryid AS t_id", "ptr AS t_ptr", "dist AS t_dist",
+                              "outcome AS t_outcome", "root AS t_root")
     if broadcast:
         target = F.broadcast(target)
-    walking = state.where(F.col("outcome").isNull())
-    stepped = walking.join(target, walking["ptr"] == target["t_id"], "inner").select(
+    walking = state.where("outcome IS NULL")
+    stepped = walking.join(target, F.expr("ptr = t_id"), "inner").selectExpr(
         "categoryid",
-        F.when(F.col("t_outcome").isNull(), F.col("t_ptr")).alias("ptr"),
-        (F.col("dist") + F.col("t_dist")).alias("dist"),
-        F.col("t_outcome").alias("outcome"),
-        F.col("t_root").alias("root"),
+        "CASE WHEN t_outcome IS NULL THEN t_ptr END AS ptr",
+        "dist + t_dist AS dist",
+        "t_outcome AS outcome",
+        "t_root AS root",
     )
-    return state.where(F.col("outcome").isNotNull()).unionByName(stepped)
+    return state.where("outcome IS NOT NULL").unionByName(stepped)
 
 
 def _materialize(df: DataFrame, path: str) -> tuple[DataFrame, dict]:
     """Write one round and read it back; its row and unfinished counts are
     observed while writing, so no extra job counts them."""
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"),
-                          F.count_if(F.col("outcome").isNull()).alias("walking"),
-                          F.count_if(F.col("outcome").isin(CONFLICT, MISSING)).alias("failed"))
+    observed = df.observe(observation, F.expr("count(1) AS rows"),
+                          F.expr("count_if(outcome IS NULL) AS walking"),
+                          F.expr(f"count_if(outcome IN ('{CONFLICT}', '{MISSING}')) AS failed"))
     observed.write.parquet(path)
     return df.sparkSession.read.parquet(path), observation.get
 
