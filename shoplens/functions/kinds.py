@@ -27,31 +27,47 @@ UNIT_RATING_WEIGHTS = {VIEW: 0.3, ADD_TO_CART: 0.7}
 UNIT_RATING_DEFAULT = 1.0
 
 
+def _sql(event: Column | str) -> str | None:
+    """The SQL name of a column given by name; None for a column object."""
+    return f"`{event}`" if isinstance(event, str) else None
+
+
 def is_kind(event: Column | str, kind: str) -> Column:
     """True when ``event`` equals ``kind`` exactly, false otherwise (also for null)."""
-    col = F.col(event) if isinstance(event, str) else event
-    return F.coalesce(col == F.lit(kind), F.lit(False))
+    name = _sql(event)
+    if name is not None:
+        return F.expr(f"coalesce({name} = '{kind}', false)")
+    return F.coalesce(event == F.lit(kind), F.lit(False))
 
 
 def is_known_kind(event: Column | str) -> Column:
     """True for the three known kinds, false for anything else including null."""
-    col = F.col(event) if isinstance(event, str) else event
-    return F.coalesce(col.isin(*KNOWN_KINDS), F.lit(False))
+    name = _sql(event)
+    if name is not None:
+        listed = ", ".join(f"'{k}'" for k in KNOWN_KINDS)
+        return F.expr(f"coalesce({name} IN ({listed}), false)")
+    return F.coalesce(event.isin(*KNOWN_KINDS), F.lit(False))
 
 
 def count_kind(event: Column | str, kind: str) -> Column:
     """Aggregate: rows whose kind is exactly ``kind``."""
+    name = _sql(event)
+    if name is not None:
+        return F.expr(f"count_if(coalesce({name} = '{kind}', false))")
     return F.count_if(is_kind(event, kind))
 
 
 def kind_weight(event: Column | str, weights: Mapping[str, float | int],
                 default: float | int) -> Column:
     """Map each kind to its weight; anything not listed, null included, gets ``default``."""
-    col = F.col(event) if isinstance(event, str) else event
+    name = _sql(event)
+    if name is not None:
+        cases = " ".join(f"WHEN {name} = '{k}' THEN {w!r}" for k, w in weights.items())
+        return F.expr(f"CASE {cases} ELSE {default!r} END" if cases else repr(default))
     expr = None
     for kind, weight in weights.items():
-        expr = (F.when(col == F.lit(kind), F.lit(weight)) if expr is None
-                else expr.when(col == F.lit(kind), F.lit(weight)))
+        expr = (F.when(event == F.lit(kind), F.lit(weight)) if expr is None
+                else expr.when(event == F.lit(kind), F.lit(weight)))
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default))

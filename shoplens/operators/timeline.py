@@ -56,10 +56,9 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
 
 def weekday_event_counts(events: DataFrame) -> DataFrame:
     """Per UTC day of the week, Monday 1 to Sunday 7: events, also in thousands."""
-    day = utc_date("ts_ms")
-    counts = _timed(events).groupBy(iso_weekday(day).alias("weekday"),
-                                    weekday_name(day).alias("weekday_name")).agg(
-        F.count(F.lit(1)).alias("events"))
+    counts = (_timed(events).withColumn("day", utc_date("ts_ms"))
+              .groupBy(iso_weekday("day").alias("weekday"), weekday_name("day").alias("weekday_name"))
+              .agg(F.count(F.lit(1)).alias("events")))
     return (counts.select("weekday", "weekday_name", "events",
                           (F.col("events") / F.lit(1000.0)).alias("events_thousands"))
             .orderBy("weekday"))
