@@ -10,9 +10,8 @@ expressions serve batch tables and streams.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoplens.functions.parse import EVENT_HEADER, MISSING_MARKERS, split_fields, strict_long
+from shoplens.functions.parse import EVENT_HEADER, INTEGER_PATTERN, MISSING_MARKERS
 
 POSITION = ("topic", "partition", "offset")
 DECODED = ("ts_ms", "visitorid", "event", "itemid", "transactionid")
@@ -24,48 +23,56 @@ REASON_FIELDS = "fields"
 REASON_CONTENT = "content"
 
 
-def _field(fields, i: int):
-    return F.try_element_at(fields, F.lit(i + 1))
+# SQL text of the decoding rules; each output column is one SQL expression,
+# which builds the plan with far fewer calls into the JVM than column objects.
+_FIELDS = "split(`value`, ',', -1)"
+_PATTERN = "'" + INTEGER_PATTERN.replace("\\", "\\\\") + "'"
+_FIVE = f"coalesce(size({_FIELDS}) = 5, false)"
+
+
+def _field(i: int) -> str:
+    return f"try_element_at({_FIELDS}, {i + 1})"
+
+
+def _strict(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE {_PATTERN} THEN try_cast({text} AS BIGINT) END"
+
+
+_VALID = (f"coalesce(`value` IS NOT NULL AND {_FIVE}"
+          f" AND {_strict(_field(0))} IS NOT NULL AND {_strict(_field(1))} IS NOT NULL"
+          f" AND length({_field(2)}) > 0 AND {_strict(_field(3))} IS NOT NULL"
+          f" AND ({_field(4)} IN ({', '.join(repr(m) for m in MISSING_MARKERS)})"
+          f" OR {_strict(_field(4))} IS NOT NULL), false)")
+
+_REASON = (f"CASE WHEN `value` IS NULL THEN '{REASON_NULL}'"
+           f" WHEN `value` = '{EVENT_HEADER}' THEN '{REASON_HEADER}'"
+           f" WHEN NOT {_FIVE} THEN '{REASON_FIELDS}'"
+           f" ELSE '{REASON_CONTENT}' END")
 
 
 def with_decoded(records: DataFrame) -> DataFrame:
-    """Adds the decoded columns and ``valid``; decoded columns are null when invalid."""
-    fields = split_fields("value")
-    five = F.coalesce(F.size(fields) == F.lit(5), F.lit(False))
-    ts, visitor, item = (strict_long(_field(fields, i)) for i in (0, 1, 3))
-    event = _field(fields, 2)
-    tx_text = _field(fields, 4)
-    tx = strict_long(tx_text)
-    missing_tx = tx_text.isin(*MISSING_MARKERS)
-    valid = (F.col("value").isNotNull() & five & ts.isNotNull() & visitor.isNotNull()
-             & item.isNotNull() & (F.length(event) > F.lit(0))
-             & (missing_tx | tx.isNotNull()))
-    valid = F.coalesce(valid, F.lit(False))
-    reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL))
-              .when(F.col("value") == F.lit(EVENT_HEADER), F.lit(REASON_HEADER))
-              .when(~five, F.lit(REASON_FIELDS))
-              .otherwise(F.lit(REASON_CONTENT)))
-    return records.select(
+    """Adds the decoded columns and ``valid``; decoded columns are null when invalid,
+    and ``reason`` is null when valid."""
+    checked = records.selectExpr("*", f"{_VALID} AS valid")
+    return checked.selectExpr(
         "*",
-        F.when(valid, ts).alias("ts_ms"),
-        F.when(valid, visitor).alias("visitorid"),
-        F.when(valid, event).alias("event"),
-        F.when(valid, item).alias("itemid"),
-        F.when(valid, tx).alias("transactionid"),
-        valid.alias("valid"),
-        F.when(~valid, reason).alias("reason"),
+        f"CASE WHEN valid THEN {_strict(_field(0))} END AS ts_ms",
+        f"CASE WHEN valid THEN {_strict(_field(1))} END AS visitorid",
+        f"CASE WHEN valid THEN {_field(2)} END AS event",
+        f"CASE WHEN valid THEN {_strict(_field(3))} END AS itemid",
+        f"CASE WHEN valid THEN {_strict(_field(4))} END AS transactionid",
+        f"CASE WHEN NOT valid THEN {_REASON} END AS reason",
     )
 
 
 def decode_events(records: DataFrame) -> DataFrame:
     """Valid records as typed events with their topic position."""
-    return with_decoded(records).where(F.col("valid")).select(*POSITION, *DECODED)
+    return with_decoded(records).where("valid").select(*POSITION, *DECODED)
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Every record that is not a valid event line, with its raw value and the reason."""
-    return (with_decoded(records).where(~F.col("valid"))
-            .select(*POSITION, "value", "reason"))
+    return with_decoded(records).where("NOT valid").select(*POSITION, "value", "reason")
 
 
 _FIELDS_SQL = "string_split(value, ',')"
