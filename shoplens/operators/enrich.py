@@ -9,7 +9,7 @@ partition holds more than one item-property-day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import MS_PER_DAY
@@ -84,11 +84,11 @@ def _hot_item_widths(events: DataFrame, bucket_ms: int, hot_item_events: int) ->
     look hotter). At most (rows / hot_item_events) items qualify, which bounds
     the broadcast table by construction.
     """
-    counts = events.groupBy("itemid").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") > F.lit(hot_item_events))
-    width = F.greatest(F.lit(1).cast("long"),
-                       F.floor(F.lit(float(bucket_ms) * hot_item_events) / F.col("n")).cast("long"))
-    return F.broadcast(counts.select("itemid", width.alias("width")))
+    counts = events.groupBy("itemid").agg(F.expr("count(1) AS n")).where(f"n > {hot_item_events}")
+    return F.broadcast(counts.selectExpr(
+        "itemid",
+        f"greatest(CAST(1 AS BIGINT), CAST(floor(CAST({bucket_ms} AS DOUBLE) * {hot_item_events}"
+        f" / n) AS BIGINT)) AS width"))
 
 
 def property_recency_weights(events: DataFrame, props: DataFrame,
@@ -112,46 +112,40 @@ def property_recency_weights(events: DataFrame, props: DataFrame,
        millisecond, and a running max of record times gives each event the
        latest strictly earlier record.
     """
-    ev = (events.where(F.col("ts_ms").isNotNull() & F.col("itemid").isNotNull())
+    ev = (events.where("ts_ms IS NOT NULL AND itemid IS NOT NULL")
           .select("ts_ms", "itemid", "visitorid").distinct())
-    recs = (descriptive_properties(props)
-            .where(F.col("ts_ms").isNotNull() & F.col("itemid").isNotNull())
+    recs = (descriptive_properties(props).where("ts_ms IS NOT NULL AND itemid IS NOT NULL")
             .select("itemid", "property", "ts_ms"))
     names = recs.select("itemid", "property").distinct()
-    widths = _hot_item_widths(events.where(F.col("itemid").isNotNull()), bucket_ms,
-                              hot_item_events)
-    ev = ev.join(widths, "itemid", "left")
-    recs = recs.join(widths, "itemid", "left")
-    width = F.coalesce(F.col("width"), F.lit(bucket_ms).cast("long"))
-    bucket = F.floor(F.col("ts_ms") / width) * width
-    ev_rows = ev.join(names, "itemid").withColumn("bucket", bucket).drop("width")
-    recs = recs.withColumn("bucket", bucket).drop("width")
+    widths = _hot_item_widths(events.where("itemid IS NOT NULL"), bucket_ms, hot_item_events)
+    width = f"coalesce(width, CAST({bucket_ms} AS BIGINT))"
+    bucket = f"floor(ts_ms / {width}) * {width} AS bucket"
+    ev = ev.join(widths, "itemid", "left").selectExpr("ts_ms", "itemid", "visitorid", bucket)
+    recs = recs.join(widths, "itemid", "left").selectExpr("itemid", "property", "ts_ms", bucket)
+    ev_rows = ev.join(names, "itemid")
 
     keys = ["itemid", "property", "bucket"]
-    rec_buckets = recs.groupBy(*keys).agg(F.max("ts_ms").alias("bucket_max"))
-    ev_buckets = (ev.select("itemid", bucket.alias("bucket")).distinct().join(names, "itemid")
-                  .withColumn("has_events", F.lit(True)))
-    earlier = Window.partitionBy("itemid", "property").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    rec_buckets = recs.groupBy(*keys).agg(F.expr("max(ts_ms) AS bucket_max"))
+    ev_buckets = (ev.select("itemid", "bucket").distinct().join(names, "itemid")
+                  .selectExpr("*", "true AS has_events"))
     carry = (rec_buckets.join(ev_buckets, keys, "full")
-             .withColumn("carry", F.max("bucket_max").over(earlier))
-             .where(F.col("has_events") & F.col("carry").isNotNull())
-             .select(*keys, F.lit(None).cast("long").alias("ts_ms"), F.lit(0).alias("side"),
-                     F.lit(None).cast("long").alias("visitorid"), F.col("carry").alias("rec_ts")))
-
+             .selectExpr(*keys, "has_events",
+                         "max(bucket_max) OVER (PARTITION BY itemid, property ORDER BY bucket"
+                         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carry")
+             .where("has_events AND carry IS NOT NULL")
+             .selectExpr(*keys, "CAST(NULL AS BIGINT) AS ts_ms", "0 AS side",
+                         "CAST(NULL AS BIGINT) AS visitorid", "carry AS rec_ts"))
     rows = (carry
-            .unionByName(ev_rows.select(*keys, "ts_ms", F.lit(1).alias("side"), "visitorid",
-                                        F.lit(None).cast("long").alias("rec_ts")))
-            .unionByName(recs.select(*keys, "ts_ms", F.lit(2).alias("side"),
-                                     F.lit(None).cast("long").alias("visitorid"),
-                                     F.col("ts_ms").alias("rec_ts"))))
-    so_far = Window.partitionBy(*keys).orderBy(F.col("ts_ms").asc_nulls_first(), "side").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    latest = F.max("rec_ts").over(so_far)
-    return (rows.withColumn("latest", latest)
-            .where((F.col("side") == F.lit(1)) & F.col("latest").isNotNull())
-            .select("ts_ms", "itemid", "visitorid", "property",
-                    (F.lit(float(MS_PER_DAY)) / (F.col("ts_ms") - F.col("latest"))).alias("weight")))
+            .unionByName(ev_rows.selectExpr(*keys, "ts_ms", "1 AS side", "visitorid",
+                                            "CAST(NULL AS BIGINT) AS rec_ts"))
+            .unionByName(recs.selectExpr(*keys, "ts_ms", "2 AS side",
+                                         "CAST(NULL AS BIGINT) AS visitorid", "ts_ms AS rec_ts")))
+    latest = ("max(rec_ts) OVER (PARTITION BY itemid, property, bucket"
+              " ORDER BY ts_ms ASC NULLS FIRST, side"
+              " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS latest")
+    return (rows.selectExpr("*", latest).where("side = 1 AND latest IS NOT NULL")
+            .selectExpr("ts_ms", "itemid", "visitorid", "property",
+                        f"CAST({MS_PER_DAY} AS DOUBLE) / (ts_ms - latest) AS weight"))
 
 
 ACTIVE_ITEM_CATEGORIES_SQL = f"""

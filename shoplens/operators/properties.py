@@ -36,7 +36,10 @@ def item_categories(props: DataFrame) -> DataFrame:
 def descriptive_properties(props: DataFrame,
                            exclude: tuple[str, ...] = SPECIAL_PROPERTIES) -> DataFrame:
     """Records of named properties other than ``exclude``; all columns unchanged."""
-    return props.where(F.col("property").isNotNull() & ~F.col("property").isin(*exclude))
+    if not exclude:
+        return props.where("property IS NOT NULL")
+    listed = ", ".join(f"'{p}'" for p in exclude)
+    return props.where(f"property IS NOT NULL AND property NOT IN ({listed})")
 
 
 def distinct_property_values(props: DataFrame) -> DataFrame:
