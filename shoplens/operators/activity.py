@@ -20,25 +20,24 @@ APPROX_PERCENTILE_ACCURACY = 10_000
 
 def events_per_visitor(events: DataFrame) -> DataFrame:
     """Per visitor (null visitor as one group): counted_events."""
-    return events.groupBy("visitorid").agg(F.count(F.lit(1)).alias("counted_events"))
+    return events.groupBy("visitorid").agg(F.expr("count(1) AS counted_events"))
 
 
 def event_profile(events: DataFrame) -> DataFrame:
     """One row: events, distinct non-null visitors, distinct non-null items."""
-    return events.agg(F.count(F.lit(1)).alias("events"),
-                      F.count_distinct("visitorid").alias("visitors"),
-                      F.count_distinct("itemid").alias("items"))
+    return events.agg(F.expr("count(1) AS events"),
+                      F.expr("count(DISTINCT visitorid) AS visitors"),
+                      F.expr("count(DISTINCT itemid) AS items"))
 
 
 def _summary_columns(above: tuple[int, ...]) -> list:
-    n = F.col("counted_events")
-    return [
-        F.avg(n).alias("avg_events"),
-        F.max(n).alias("max_events"),
-        F.stddev_samp(n).alias("sd_events"),
-        F.median(n).cast("double").alias("median_events"),
-        *[F.count_if(n > F.lit(t)).alias(f"above_{t}") for t in above],
-    ]
+    return [F.expr(e) for e in (
+        "avg(counted_events) AS avg_events",
+        "max(counted_events) AS max_events",
+        "stddev_samp(counted_events) AS sd_events",
+        "CAST(median(counted_events) AS DOUBLE) AS median_events",
+        *[f"count_if(counted_events > {t}) AS above_{t}" for t in above],
+    )]
 
 
 def activity_summary(per_visitor: DataFrame, above: tuple[int, ...] = (1, 10)) -> DataFrame:
@@ -66,11 +65,10 @@ def visitor_activity(events: DataFrame) -> DataFrame:
     items come from a second aggregation attached as a scalar subquery.
     """
     per_visitor = events_per_visitor(events)
-    items = events.agg(F.count_distinct("itemid")).scalar()
-    n = F.col("counted_events")
+    items = events.agg(F.expr("count(DISTINCT itemid)")).scalar()
     return per_visitor.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("events"),
-        F.count("visitorid").alias("visitors"),
+        F.expr("CAST(coalesce(sum(counted_events), 0) AS BIGINT) AS events"),
+        F.expr("count(visitorid) AS visitors"),
         *_summary_columns((1, 10)),
     ).select("events", "visitors", items.alias("items"), "avg_events", "max_events",
              "sd_events", "median_events", "above_1", "above_10")
@@ -82,21 +80,23 @@ def activity_zscores(events: DataFrame) -> DataFrame:
     Null for every row when there are fewer than two groups or the sd is 0.
     """
     per_visitor = events_per_visitor(events)
-    stats = per_visitor.agg(F.struct(F.avg("counted_events").alias("mean"),
-                                     F.stddev_samp("counted_events").alias("sd"))).scalar()
+    stats = per_visitor.agg(F.expr(
+        "named_struct('mean', avg(counted_events), 'sd', stddev_samp(counted_events))")).scalar()
     with_stats = per_visitor.select("visitorid", "counted_events", stats.alias("stats"))
-    sd = F.col("stats.sd")
-    z = F.when(sd != F.lit(0.0), (F.col("counted_events") - F.col("stats.mean")) / sd)
-    return with_stats.select("visitorid", "counted_events", z.alias("standard_units"))
+    return with_stats.selectExpr(
+        "visitorid", "counted_events",
+        "CASE WHEN stats.sd <> 0 THEN (counted_events - stats.mean) / stats.sd END"
+        " AS standard_units")
 
 
 def activity_histogram(zscores: DataFrame, width: float = 0.5) -> DataFrame:
     """Fixed-width histogram of standard units: right-closed bins centred on
     multiples of ``width``; empty bins give no row and outliers are kept."""
-    b = F.ceil(F.col("standard_units") / F.lit(width) - F.lit(0.5)).cast("long")
-    return (zscores.where(F.col("standard_units").isNotNull())
-            .groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("visitors"))
-            .select("bin", (F.col("bin") * F.lit(width)).alias("center"), "visitors"))
+    w = f"CAST({float(width)!r} AS DOUBLE)"
+    return (zscores.where("standard_units IS NOT NULL")
+            .groupBy(F.expr(f"CAST(ceil(standard_units / {w} - 0.5) AS BIGINT) AS bin"))
+            .agg(F.expr("count(1) AS visitors"))
+            .selectExpr("bin", f"bin * {w} AS center", "visitors"))
 
 
 def approx_event_profile(events: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:

@@ -26,12 +26,12 @@ def _kind_counts() -> list:
 
 def action_counts(events: DataFrame) -> DataFrame:
     """One row: all events, views, cart adds and purchases (rows, not distinct purchases)."""
-    return events.agg(F.count(F.lit(1)).alias("total_actions"), *_kind_counts())
+    return events.agg(F.expr("count(1) AS total_actions"), *_kind_counts())
 
 
 def visitor_funnel(events: DataFrame) -> DataFrame:
     """Per visitor (null visitor as one group): total, views, add_to_cart, transactions."""
-    return events.groupBy("visitorid").agg(F.count(F.lit(1)).alias("total"), *_kind_counts())
+    return events.groupBy("visitorid").agg(F.expr("count(1) AS total"), *_kind_counts())
 
 
 def item_funnel(events: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def item_funnel(events: DataFrame) -> DataFrame:
     Combined map-side like the visitor funnel, so a very popular item costs one
     partial row per map task.
     """
-    return events.groupBy("itemid").agg(F.count(F.lit(1)).alias("events"), *_kind_counts())
+    return events.groupBy("itemid").agg(F.expr("count(1) AS events"), *_kind_counts())
 
 
 def item_conversion(events: DataFrame) -> DataFrame:
@@ -55,11 +55,10 @@ def item_conversion(events: DataFrame) -> DataFrame:
 
 def with_conversion(funnel: DataFrame) -> DataFrame:
     """Adds purchases over all events, and over cart adds (null without cart adds)."""
-    return funnel.select(
-        *[c for c in funnel.columns],
-        (F.col("transactions").cast("double") / F.col("total")).alias("transactions_to_total"),
-        F.try_divide(F.col("transactions").cast("double"),
-                     F.col("add_to_cart")).alias("transactions_to_add_to_cart"),
+    return funnel.selectExpr(
+        "*",
+        "CAST(transactions AS DOUBLE) / total AS transactions_to_total",
+        "try_divide(CAST(transactions AS DOUBLE), add_to_cart) AS transactions_to_add_to_cart",
     )
 
 
@@ -75,9 +74,9 @@ def visitor_conversion(events: DataFrame) -> DataFrame:
 
 def visitor_count(events: DataFrame) -> DataFrame:
     """One row: distinct visitors, the null visitor counting as one."""
-    return events.agg(
-        (F.count_distinct("visitorid")
-         + F.coalesce(F.max(F.col("visitorid").isNull().cast("long")), F.lit(0))).alias("visitors"))
+    return events.agg(F.expr(
+        "count(DISTINCT visitorid) + coalesce(max(CAST(visitorid IS NULL AS BIGINT)), 0)"
+        " AS visitors"))
 
 
 def high_value_visitors(conversion: DataFrame, ratio_above: float = 0.5,
