@@ -20,7 +20,7 @@ from shoplens.functions.kinds import (
     EVENT_SCORE_WEIGHTS,
     TRANSACTION,
     VIEW,
-    is_kind,
+    count_kind,
     kind_weight,
 )
 from shoplens.session import new_work_dir
@@ -87,39 +87,38 @@ def ingest_event_stream(spark: SparkSession, data_dir: str, work: str | None = N
 
 
 def _kind_counts() -> list:
-    return [F.count_if(is_kind("event", k)).alias(name)
+    return [count_kind("event", k).alias(name)
             for k, name in ((VIEW, "views"), (ADD_TO_CART, "add_to_cart"),
                             (TRANSACTION, "transactions"))]
 
 
 def action_count_delta(events: DataFrame) -> DataFrame:
     """One row of partial counts for a batch of decoded events."""
-    return events.agg(F.count(F.lit(1)).alias("total_actions"), *_kind_counts())
+    return events.agg(F.expr("count(1) AS total_actions"), *_kind_counts())
 
 
 def visitor_funnel_delta(events: DataFrame) -> DataFrame:
     """Per-visitor partial funnel counts and latest event time for a batch."""
-    return events.groupBy("visitorid").agg(F.count(F.lit(1)).alias("total"),
-                                           *_kind_counts(),
-                                           F.max("ts_ms").alias("last_ts_ms"))
+    return events.groupBy("visitorid").agg(F.expr("count(1) AS total"), *_kind_counts(),
+                                           F.expr("max(ts_ms) AS last_ts_ms"))
 
 
 def rating_delta(events: DataFrame) -> DataFrame:
     """Per visitor-item partial event counts and score sums for a batch."""
     score = kind_weight("event", EVENT_SCORE_WEIGHTS, EVENT_SCORE_DEFAULT)
-    return events.groupBy("visitorid", "itemid").agg(F.count(F.lit(1)).alias("events"),
+    return events.groupBy("visitorid", "itemid").agg(F.expr("count(1) AS events"),
                                                      F.sum(score).alias("score_sum"))
 
 
 def with_mean_rating(table: DataFrame) -> DataFrame:
     """Adds ``rating``, the mean score, from the merged counts and sums."""
-    return table.withColumn("rating", F.col("score_sum") / F.col("events"))
+    return table.selectExpr("*", "score_sum / events AS rating")
 
 
 def daily_count_delta(events: DataFrame) -> DataFrame:
     """Per event day and kind partial counts for a batch."""
     return events.groupBy(utc_date("ts_ms").alias("day"), "event").agg(
-        F.count(F.lit(1)).alias("events"))
+        F.expr("count(1) AS events"))
 
 
 def _merged(spark: SparkSession, data_dir: str, name: str, work: str | None, delta, keys,

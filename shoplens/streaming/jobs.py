@@ -144,8 +144,8 @@ def merge_stream(stream: DataFrame, table_path: str, checkpoint: str,
         if batch_id > 0:
             previous = spark.read.parquet(version_path(table_path, batch_id - 1))
             rows = previous.select(*rows.columns).unionByName(rows)
-        aggs = ([F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums]
-                + [F.max(c).alias(c) for c in maxima])
+        aggs = ([F.expr(f"CAST(coalesce(sum(`{c}`), 0) AS BIGINT) AS `{c}`") for c in sums]
+                + [F.expr(f"max(`{c}`) AS `{c}`") for c in maxima])
         merged = rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
         if finish is not None:
             merged = finish(merged)
