@@ -44,7 +44,7 @@ JUMPS_PER_ROUND = 2
 
 def root_categories(tree: DataFrame) -> DataFrame:
     """Distinct categories listed with a null parent; no validation."""
-    return (tree.where(F.col("parentid").isNull() & F.col("categoryid").isNotNull())
+    return (tree.where("parentid IS NULL AND categoryid IS NOT NULL")
             .select("categoryid").distinct())
 
 
@@ -66,15 +66,14 @@ def category_profile(tree: DataFrame) -> DataFrame:
     Rows are first counted per distinct edge, which shrinks the input once; the
     profile is then a single aggregation over the edges.
     """
-    edges = tree.groupBy("categoryid", "parentid").agg(F.count(F.lit(1)).alias("n"))
-    is_root = F.col("parentid").isNull()
-    return edges.agg(
-        F.sum("n").cast("long").alias("records"),
-        F.count(F.lit(1)).alias("distinct_records"),
-        F.count_distinct("categoryid").alias("categories"),
-        F.coalesce(F.sum(F.when(is_root, F.col("n"))), F.lit(0)).cast("long").alias("root_records"),
-        F.count_distinct(F.when(is_root, F.col("categoryid"))).alias("roots"),
-    )
+    edges = tree.groupBy("categoryid", "parentid").agg(F.expr("count(1) AS n"))
+    return edges.agg(*[F.expr(e) for e in (
+        "CAST(coalesce(sum(n), 0) AS BIGINT) AS records",
+        "count(1) AS distinct_records",
+        "count(DISTINCT categoryid) AS categories",
+        "CAST(coalesce(sum(CASE WHEN parentid IS NULL THEN n END), 0) AS BIGINT) AS root_records",
+        "count(DISTINCT CASE WHEN parentid IS NULL THEN categoryid END) AS roots",
+    )])
 
 
 def category_nodes(tree: DataFrame) -> DataFrame:
@@ -218,8 +217,8 @@ def ancestor_count(ancestors: DataFrame) -> DataFrame:
 
 def root_tree_sizes(depths: DataFrame) -> DataFrame:
     """Per root: resolved categories under it (itself included) and the deepest level."""
-    return depths.groupBy("ancestorid").agg(
-        F.count(F.lit(1)).alias("categories"), F.max("depth").cast("int").alias("max_depth"))
+    return depths.groupBy("ancestorid").agg(F.expr("count(1) AS categories"),
+                                            F.expr("CAST(max(depth) AS INT) AS max_depth"))
 
 
 ROOT_CATEGORIES_SQL = """

@@ -33,7 +33,7 @@ def _timed(events: DataFrame) -> DataFrame:
 def monthly_event_counts(events: DataFrame) -> DataFrame:
     """Per UTC month and raw kind: events; ordered by month, then kind (null first)."""
     counts = (_timed(events).groupBy(utc_month("ts_ms").alias("month"), "event")
-              .agg(F.count(F.lit(1)).alias("events")))
+              .agg(F.expr("count(1) AS events")))
     return (counts.select("month", month_label("month").alias("month_label"), "event", "events")
             .orderBy("month", F.col("event").asc_nulls_first()))
 
@@ -41,16 +41,16 @@ def monthly_event_counts(events: DataFrame) -> DataFrame:
 def monthly_totals(events: DataFrame) -> DataFrame:
     """Per UTC month: all events, also in thousands; in calendar order."""
     counts = _timed(events).groupBy(utc_month("ts_ms").alias("month")).agg(
-        F.count(F.lit(1)).alias("events"))
+        F.expr("count(1) AS events"))
     return (counts.select("month", month_label("month").alias("month_label"), "events",
-                          (F.col("events") / F.lit(1000.0)).alias("events_thousands"))
+                          F.expr("events / CAST(1000 AS DOUBLE) AS events_thousands"))
             .orderBy("month"))
 
 
 def daily_event_counts(events: DataFrame) -> DataFrame:
     """Per UTC day and raw kind: events; ordered by day, then kind (null first)."""
     return (_timed(events).groupBy(utc_date("ts_ms").alias("day"), "event")
-            .agg(F.count(F.lit(1)).alias("events"))
+            .agg(F.expr("count(1) AS events"))
             .orderBy("day", F.col("event").asc_nulls_first()))
 
 
@@ -58,9 +58,9 @@ def weekday_event_counts(events: DataFrame) -> DataFrame:
     """Per UTC day of the week, Monday 1 to Sunday 7: events, also in thousands."""
     counts = (_timed(events).withColumn("day", utc_date("ts_ms"))
               .groupBy(iso_weekday("day").alias("weekday"), weekday_name("day").alias("weekday_name"))
-              .agg(F.count(F.lit(1)).alias("events")))
+              .agg(F.expr("count(1) AS events")))
     return (counts.select("weekday", "weekday_name", "events",
-                          (F.col("events") / F.lit(1000.0)).alias("events_thousands"))
+                          F.expr("events / CAST(1000 AS DOUBLE) AS events_thousands"))
             .orderBy("weekday"))
 
 
@@ -69,7 +69,10 @@ def non_view_counts(counts: DataFrame, exclude: tuple[str, ...] = (VIEW,)) -> Da
 
     Variants such as ``View`` are other kinds and stay. Row order is kept.
     """
-    return counts.where(F.col("event").isNotNull() & ~F.col("event").isin(*exclude))
+    if not exclude:
+        return counts.where("event IS NOT NULL")
+    listed = ", ".join(f"'{k}'" for k in exclude)
+    return counts.where(f"event IS NOT NULL AND event NOT IN ({listed})")
 
 
 # DuckDB spelling of the UTC calendar fields of ts_ms.
