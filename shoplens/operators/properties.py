@@ -53,18 +53,18 @@ def property_profile(props: DataFrame) -> DataFrame:
     Records are counted per triple first (one shuffle with map-side combine);
     the profile is then a single aggregation over the triples.
     """
-    triples = props.groupBy("itemid", "property", "value").agg(F.count(F.lit(1)).alias("n"))
-    return triples.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("records"),
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.count_distinct("itemid").alias("items"),
-        F.count_distinct("property").alias("properties"),
-    )
+    triples = props.groupBy("itemid", "property", "value").agg(F.expr("count(1) AS n"))
+    return triples.agg(*[F.expr(e) for e in (
+        "CAST(coalesce(sum(n), 0) AS BIGINT) AS records",
+        "count(1) AS distinct_values",
+        "count(DISTINCT itemid) AS items",
+        "count(DISTINCT property) AS properties",
+    )])
 
 
 def properties_per_item(props: DataFrame) -> DataFrame:
     """Per item (null item as one group): distinct non-null property names, in item order."""
-    return (props.groupBy("itemid").agg(F.count_distinct("property").alias("properties"))
+    return (props.groupBy("itemid").agg(F.expr("count(DISTINCT property) AS properties"))
             .orderBy(F.col("itemid").asc_nulls_first()))
 
 
