@@ -115,6 +115,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     return rows.mapInArrow(_scan(_blocks(benchmark, window)), LEAKS)
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` that share no window with ``benchmark``, unchanged."""
+    scan = _scan(_blocks(benchmark, window))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for piece in pieces(batches, "text"):
+                held.append(piece)
+                yield pa.RecordBatch.from_arrays([pa.nulls(piece.num_rows, pa.int64()), piece["text"]], ["doc_id", "text"])
+
+        for found in scan(rows()):
+            yield held.pop(0).filter(pa.array(found["n_hit"].to_numpy() == 0))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its words, those shared with benchmark items, and a digest of these items."""
     leaks = find_leaks(spark.read.parquet(table_path(data_dir, "documents")),

@@ -99,6 +99,19 @@ def copies_taken(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: flo
         f"whole + if(part > 0 AND size > 0 AND {RANK} <= cut, 1, 0) AS copies")
 
 
+def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
+          most_copies: int = MOST_COPIES) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text``, ``source`` and others), each as often as the mix takes it."""
+    sized = materialize(docs.selectExpr("source", f"{SIZE} AS size", f"{CHANCE} AS chance"), "sizes")
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    cuts = mixture_cuts(sized, source_targets(sizes, weights, share, most_copies)).select(
+        F.struct("source", "whole", "part", "cut").alias("_plan"))
+    rows = docs.select(F.struct("*").alias("_row"), F.expr(SIZE).alias("size"), F.expr(CHANCE).alias("chance"))
+    return rows.join(cuts, F.expr("_row.source <=> _plan.source")).selectExpr(
+        "_row", "size", "chance", "_plan.whole", "_plan.part", "_plan.cut").selectExpr(
+        "_row", f"explode(array_repeat(0, whole + if(part > 0 AND size > 0 AND {RANK} <= cut, 1, 0)))").select("_row.*")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its size, its source's size and target, and the words that the mix takes of it."""
     return copies_taken(spark.read.parquet(table_path(data_dir, "documents"))).selectExpr(

@@ -38,7 +38,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -149,16 +149,17 @@ def _subsets(codes: list[int], limit: int) -> Iterator[int]:
 
 
 def _entries(buckets: int, limit: int, levels):
-    """Rows of packed entries for each bucket: key, node and set size (negative: the key is a whole subset)."""
+    """Rows of packed entries for each bucket: key, node, set size (negative: the key is a whole subset) and the
+    place of the n-gram in the set's order."""
     def flush(held: list) -> pa.RecordBatch:
-        key, node, size = (np.concatenate(x) for x in zip(*held))
+        key, node, size, place = (np.concatenate(x) for x in zip(*held))
         bucket = (mix(key.copy()) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
         return pa.RecordBatch.from_arrays(
             [pa.array([bucket[p[0]] for p in parts], pa.int32())]
-            + [pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (key, node, size)],
-            ["bucket", "keys", "nodes", "sizes"])
+            + [pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (key, node, size, place)],
+            ["bucket", "keys", "nodes", "sizes", "places"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -179,14 +180,16 @@ def _entries(buckets: int, limit: int, levels):
                 keys += subsets
                 owners += [k] * len(subsets)
             if keys:
-                held.append((np.array(keys, np.int64).view(np.uint64), node[owners], -size[owners].astype(np.int32)))
+                held.append((np.array(keys, np.int64).view(np.uint64), node[owners], -size[owners].astype(np.int32),
+                             np.zeros(len(keys), np.int32)))
             # Rarest first; a list's key keeps 44 bits of the code, which can only add candidates.
             common = level[(code % np.uint64(COUNTERS)).astype(np.int64)]
             key = np.sort(row.astype(np.uint64) << np.uint64(52) | common << np.uint64(44) | code >> np.uint64(8))
             place = np.arange(len(key)) - begin[row]
             heavy = fresh & (size >= -(-3 * (limit + 1) // 4))
             own = heavy[row] & (place <= size[row] - -(-3 * size[row] // 4))
-            held.append((key[own] & np.uint64((1 << 52) - 1), node[row[own]], size[row[own]].astype(np.int32)))
+            held.append((key[own] & np.uint64((1 << 52) - 1), node[row[own]], size[row[own]].astype(np.int32),
+                         place[own].astype(np.int32)))
             total += int(own.sum()) + len(keys)
             if total > _FLUSH_ENTRIES:
                 yield flush(held)
@@ -197,27 +200,31 @@ def _entries(buckets: int, limit: int, levels):
     return run
 
 
-_FOUND = "sure boolean, list long, a long, b long, n int"
+_FOUND = "sure boolean, list long, a long, b long, n int, place int"
 
 
 def _meet(limit: int):
-    """From one bucket: links between light sets, each list's members against its first, and the longer lists."""
+    """From one bucket: links between light sets, each list's members against its first, and the longer lists.
+
+    The first n-gram that two similar sets have in common comes so early in both that enough others can follow;
+    pairs that meet later than that in a list are left to the list where they meet first.
+    """
     def run(table: pa.Table) -> pa.Table:
-        key, node, size = (np.frombuffer(b"".join(table[c].to_pylist()), k)
-                           for c, k in (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32)))
+        key, node, size, place = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (
+            ("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32), ("places", np.int32)))
         order = np.lexsort((node, size < 0, key))
-        key, node, size = key[order], node[order], size[order]
+        key, node, size, place = key[order], node[order], size[order], place[order]
         sure = size < 0
         new_list = np.ones(len(key), bool)
         new_list[1:] = (key[1:] != key[:-1]) | (sure[1:] != sure[:-1])
         own = new_list.copy()
         own[1:] |= node[1:] != node[:-1]
-        node, size, sure, new_list = node[own], size[own], sure[own], new_list[own]
+        node, size, place, sure, new_list = node[own], size[own], place[own], sure[own], new_list[own]
         number = np.cumsum(new_list) - 1
         begin = np.flatnonzero(new_list)
         count = np.diff(np.append(begin, len(node)))
         first = begin[number]
-        # Lists with the same members ask the same questions: one of them stays.
+        # Lists with the same members ask the same questions: the one with the rarest n-gram stays.
         total = np.zeros(len(node) + 1, np.uint64)
         np.cumsum(mix(node.view(np.uint64).copy()), out=total[1:])
         name = mix(total[begin + count] - total[begin] + sure[begin].astype(np.uint64)).view(np.int64)
@@ -227,7 +234,8 @@ def _meet(limit: int):
         if limit:  # lists of light sets alone are settled by their subsets
             stay &= sure[begin] | (np.maximum.reduceat(size, begin) > limit) if len(begin) else True
         star = stay[number] & ~new_list
-        near = sure | (4 * np.minimum(size, size[first]) >= 3 * np.maximum(size, size[first]))
+        share = -(-3 * (size + size[first]) // 7)
+        near = sure | ((place <= size - share) & (place[first] <= size[first] - share))
         pair = np.flatnonzero(star & near)
         longer = np.flatnonzero((stay & (count > 2) & ~sure[begin])[number])
         pairs = np.unique(np.stack([node[first[pair]], node[pair], sure[pair]]), axis=1) if len(pair) else \
@@ -238,7 +246,8 @@ def _meet(limit: int):
             "list": pa.array(np.append(np.zeros(pairs.shape[1], np.int64), name[number[longer]]),
                              mask=np.append(np.ones(pairs.shape[1], bool), none)),
             "a": np.append(pairs[0], node[longer]), "b": np.append(pairs[1], node[longer]),
-            "n": np.append(np.zeros(pairs.shape[1], np.int32), size[longer])})
+            "n": np.append(np.zeros(pairs.shape[1], np.int32), size[longer]),
+            "place": np.append(np.zeros(pairs.shape[1], np.int32), place[longer])})
 
     return run
 
@@ -293,10 +302,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     limit = light_limit(sizes)
     found = materialize(
         docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_entries(buckets, limit, levels),
-                                                    "bucket int, keys binary, nodes binary, sizes binary")
+                                                    "bucket int, keys binary, nodes binary, sizes binary, places binary")
         .groupBy("bucket").applyInArrow(_meet(limit), _FOUND), "found")
     pairs = found.where("list IS NULL").select("sure", "a", "b").distinct()
-    lists = found.where("list IS NOT NULL").selectExpr("list", "a AS node", "n").distinct()
+    lists = (found.where("list IS NOT NULL").groupBy("list", F.col("a").alias("node"), "n")
+             .agg(F.min("place").alias("place")))
     asked = pairs.where("NOT sure").select("a", "b")
     nodes = asked.selectExpr("a AS node").union(asked.select("b")).union(lists.select("node")).distinct()
     read = nodes.join(first, "node")
@@ -304,13 +314,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                         .dropDuplicates(["node"]), "texts")
     links = materialize(_similar(asked, texts).union(pairs.where("sure").select("a", "b")), "similar")
     groups = connected_components(links)
-    members = lists.join(groups, "node", "left").select("list", "node", "n",
+    members = lists.join(groups, "node", "left").select("list", "node", "n", "place",
                                                        F.coalesce("component", "node").alias("part"))
     split = members.groupBy("list").agg((F.min("part") != F.max("part")).alias("split")).where("split")
     members = materialize(members.join(split.select("list"), "list"), "members")
-    other = members.selectExpr("list", "node AS b", "n AS m", "part AS other")
+    other = members.selectExpr("list", "node AS b", "n AS m", "place AS at", "part AS other")
     rest = (members.withColumnRenamed("node", "a").join(other, "list")
-            .where("part < other AND 4 * least(n, m) >= 3 * greatest(n, m)")
+            .where("part < other AND place <= n - (3 * (n + m) + 6) div 7 AND at <= m - (3 * (n + m) + 6) div 7")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
             .join(asked.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), ["a", "b"], "left_anti"))
     more = materialize(_similar(rest, texts), "similar")
@@ -324,6 +334,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the smallest id stays, of rows that share it one.
+
+    Rows without an id stay.
+    """
+    extra = similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
+    kept = docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return kept.withColumn("_first", first).where("_first = 1 OR doc_id IS NULL").drop("_first")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its n-gram set and its group of near duplicates."""
     return similar_groups(spark.read.parquet(table_path(data_dir, "documents")))
