@@ -52,6 +52,8 @@ MOST_LIGHT = 16
 COUNTERS = 1 << 20
 #: Places of the table that tells which documents are worth reading again.
 PLACES = 1 << 22
+#: Most nodes whose components are sent to every task; above, they are joined by a shuffle.
+MOST_BROADCAST = 1 << 20
 _ROW_BITS, _CODE_BITS = 12, 52
 _FLUSH_ENTRIES = 3_000_000
 
@@ -220,6 +222,15 @@ def _meet(limit: int):
         own = new_list.copy()
         own[1:] |= node[1:] != node[:-1]
         node, size, place, sure, new_list = node[own], size[own], place[own], sure[own], new_list[own]
+        if len(node):
+            # Who comes too late in its own order even for the list's smallest set has no partner here.
+            begin = np.flatnonzero(new_list)
+            number = np.cumsum(new_list) - 1
+            least = np.minimum.reduceat(np.abs(size), begin)[number]
+            own = sure | (place <= size - -(-3 * (size + least) // 7))
+            node, size, place, sure, number = node[own], size[own], place[own], sure[own], number[own]
+            new_list = np.ones(len(number), bool)
+            new_list[1:] = np.diff(number) != 0
         number = np.cumsum(new_list) - 1
         begin = np.flatnonzero(new_list)
         count = np.diff(np.append(begin, len(node)))
@@ -264,22 +275,22 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array((100 * overlap >= 75 * union) & (overlap > 0)))
 
 
-def _worth_reading(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids and a few others, told by a bit table of fixed size without a shuffle."""
-    place = F.expr(f"pmod(xxhash64(doc_id), {PLACES})")
+def _worth_reading(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows with these ids and a few others, told by a bit table of fixed size without a shuffle."""
+    place = F.expr(f"pmod(xxhash64({column}), {PLACES})")
     bits = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
-    at = F.bitmap_bit_position(place)
-    return (docs.withColumn("part", F.bitmap_bucket_number(place)).withColumn("at", at)
+    return (rows.withColumn("part", F.bitmap_bucket_number(place)).withColumn("at", F.bitmap_bit_position(place))
             .join(F.broadcast(bits), "part")
             .where("shiftright(cast(conv(hex(substring(bits, cast(at div 8 + 1 AS int), 1)), 16, 10) AS int), "
-                   "cast(at % 8 AS int)) & 1 = 1").select("doc_id", "key", "text"))
+                   "cast(at % 8 AS int)) & 1 = 1").select(rows.columns))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``(a, b)`` of nodes that are similar."""
-    return (pairs.join(texts.selectExpr("node AS b", "text AS other"), "b")
-            .join(texts.selectExpr("node AS a", "text"), "a")
+    left, right = (_worth_reading(texts, pairs.selectExpr(f"{c} AS node"), "node") for c in ("a", "b"))
+    return (pairs.join(right.selectExpr("node AS b", "text AS other"), "b")
+            .join(left.selectExpr("node AS a", "text"), "a")
             .select("a", "b", "text", "other").mapInArrow(_compare, "a long, b long"))
 
 
@@ -304,25 +315,32 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         docs.where("doc_id IS NOT NULL").select("text").mapInArrow(_entries(buckets, limit, levels),
                                                     "bucket int, keys binary, nodes binary, sizes binary, places binary")
         .groupBy("bucket").applyInArrow(_meet(limit), _FOUND), "found")
-    pairs = found.where("list IS NULL").select("sure", "a", "b").distinct()
-    lists = (found.where("list IS NOT NULL").groupBy("list", F.col("a").alias("node"), "n")
-             .agg(F.min("place").alias("place")))
-    asked = pairs.where("NOT sure").select("a", "b")
-    nodes = asked.selectExpr("a AS node").union(asked.select("b")).union(lists.select("node")).distinct()
+    pairs = materialize(found.where("list IS NULL").groupBy("sure", "a", "b").count(), "pairs")
+    lists = found.where("list IS NOT NULL").selectExpr("list", "a AS node", "n", "place")
+    met = pairs.where("NOT sure").select("a", "b", "count")
+    nodes = met.selectExpr("a AS node").union(met.select("b")).union(lists.select("node")).distinct()
+    # First each set is compared with the one that it meets most often; that connects most groups.
+    asked = materialize(met.groupBy("b").agg(F.expr("max_by(a, struct(count, a))").alias("a")).select("a", "b"), "pairs")
     read = nodes.join(first, "node")
-    texts = materialize(_worth_reading(docs, read).join(read, ["doc_id", "key"]).select("node", "text")
+    texts = materialize(_worth_reading(docs, read, "doc_id").join(read, ["doc_id", "key"]).select("node", "text")
                         .dropDuplicates(["node"]), "texts")
     links = materialize(_similar(asked, texts).union(pairs.where("sure").select("a", "b")), "similar")
     groups = connected_components(links)
-    members = lists.join(groups, "node", "left").select("list", "node", "n", "place",
-                                                       F.coalesce("component", "node").alias("part"))
+    parts = F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups
+    members = lists.join(parts, "node", "left").select("list", "node", "n", "place",
+                                                      F.coalesce("component", "node").alias("part"))
     split = members.groupBy("list").agg((F.min("part") != F.max("part")).alias("split")).where("split")
-    members = materialize(members.join(split.select("list"), "list"), "members")
+    members = materialize(members.join(split.select("list"), "list").groupBy("list", "node", "n", "part").agg(
+        F.min("place").alias("place")), "members")
     other = members.selectExpr("list", "node AS b", "n AS m", "place AS at", "part AS other")
-    rest = (members.withColumnRenamed("node", "a").join(other, "list")
-            .where("part < other AND place <= n - (3 * (n + m) + 6) div 7 AND at <= m - (3 * (n + m) + 6) div 7")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-            .join(asked.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), ["a", "b"], "left_anti"))
+    across = (members.withColumnRenamed("node", "a").join(other, "list")
+              .where("part < other AND place <= n - (3 * (n + m) + 6) div 7 AND at <= m - (3 * (n + m) + 6) div 7"))
+    apart = (met.select("a", "b").join(parts.selectExpr("node AS a", "component AS part"), "a", "left")
+             .join(parts.selectExpr("node AS b", "component AS other"), "b", "left")
+             .where("coalesce(part, a) <> coalesce(other, b)"))
+    ordered = ["least(a, b) AS a", "greatest(a, b) AS b"]
+    rest = materialize(across.selectExpr(*ordered).union(apart.selectExpr(*ordered)).distinct()
+                       .join(asked.selectExpr(*ordered), ["a", "b"], "left_anti"), "pairs")
     more = materialize(_similar(rest, texts), "similar")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
