@@ -48,7 +48,7 @@ def final_messages(events: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("seq", "role", "text", "again"))).alias("log"))
     # A message goes if an earlier one was generated anew after it had come.
     return folded.selectExpr("conv_id", """if(exists(log, m -> m.again IS NOT NULL),
-        filter(log, m -> NOT exists(log, n -> n.seq < m.seq AND n.again > m.seq)), log) AS messages""")
+        filter(log, m -> NOT exists(log, n -> coalesce(n.seq < m.seq AND n.again > m.seq, false))), log) AS messages""")
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:

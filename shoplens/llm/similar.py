@@ -52,6 +52,8 @@ MOST_LIGHT = 16
 COUNTERS = 1 << 20
 #: Places of the table that tells which documents are worth reading again.
 PLACES = 1 << 22
+#: Rounds in which each set is compared with one other, before groups are compared in full.
+FIRST_ROUNDS = 3
 #: Most nodes whose components are sent to every task; above, they are joined by a shuffle.
 MOST_BROADCAST = 1 << 20
 _ROW_BITS, _CODE_BITS = 12, 52
@@ -229,6 +231,9 @@ def _meet(limit: int):
             least = np.minimum.reduceat(np.abs(size), begin)[number]
             own = sure | (place <= size - -(-3 * (size + least) // 7))
             node, size, place, sure, number = node[own], size[own], place[own], sure[own], number[own]
+            # A list is headed by the set in which the n-gram comes first: most of the others can match it.
+            order = np.lexsort((node, place, number))
+            node, size, place, sure, number = node[order], size[order], place[order], sure[order], number[order]
             new_list = np.ones(len(number), bool)
             new_list[1:] = np.diff(number) != 0
         number = np.cumsum(new_list) - 1
@@ -294,6 +299,13 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text", "other").mapInArrow(_compare, "a long, b long"))
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different groups."""
+    return (pairs.join(groups.selectExpr("node AS a", "component AS part"), "a", "left")
+            .join(groups.selectExpr("node AS b", "component AS other"), "b", "left")
+            .where("coalesce(part, a) <> coalesce(other, b)").select(pairs.columns))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -319,14 +331,21 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     lists = found.where("list IS NOT NULL").selectExpr("list", "a AS node", "n", "place")
     met = pairs.where("NOT sure").select("a", "b", "count")
     nodes = met.selectExpr("a AS node").union(met.select("b")).union(lists.select("node")).distinct()
-    # First each set is compared with the one that it meets most often; that connects most groups.
-    asked = materialize(met.groupBy("b").agg(F.expr("max_by(a, struct(count, a))").alias("a")).select("a", "b"), "pairs")
     read = nodes.join(first, "node")
     texts = materialize(_worth_reading(docs, read, "doc_id").join(read, ["doc_id", "key"]).select("node", "text")
                         .dropDuplicates(["node"]), "texts")
-    links = materialize(_similar(asked, texts).union(pairs.where("sure").select("a", "b")), "similar")
-    groups = connected_components(links)
-    parts = F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups
+    links = pairs.where("sure").select("a", "b")
+    asked, groups = spark.createDataFrame([], "a long, b long"), None
+    for _ in range(FIRST_ROUNDS):
+        # Each set is compared with one set outside its group, the one that it meets most often: that connects
+        # large groups with few comparisons.
+        apart = met if groups is None else _apart(met, groups)
+        best = materialize(apart.join(asked, ["a", "b"], "left_anti").groupBy("b").agg(
+            F.expr("max_by(a, struct(count, a))").alias("a")).select("a", "b"), "pairs")
+        asked = asked.union(best)
+        links = materialize(links.union(_similar(best, texts)), "similar")
+        groups = connected_components(links)
+        parts = F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups
     members = lists.join(parts, "node", "left").select("list", "node", "n", "place",
                                                       F.coalesce("component", "node").alias("part"))
     split = members.groupBy("list").agg((F.min("part") != F.max("part")).alias("split")).where("split")
@@ -335,15 +354,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     other = members.selectExpr("list", "node AS b", "n AS m", "place AS at", "part AS other")
     across = (members.withColumnRenamed("node", "a").join(other, "list")
               .where("part < other AND place <= n - (3 * (n + m) + 6) div 7 AND at <= m - (3 * (n + m) + 6) div 7"))
-    apart = (met.select("a", "b").join(parts.selectExpr("node AS a", "component AS part"), "a", "left")
-             .join(parts.selectExpr("node AS b", "component AS other"), "b", "left")
-             .where("coalesce(part, a) <> coalesce(other, b)"))
+    apart = _apart(met, parts).select("a", "b")
     ordered = ["least(a, b) AS a", "greatest(a, b) AS b"]
     rest = materialize(across.selectExpr(*ordered).union(apart.selectExpr(*ordered)).distinct()
                        .join(asked.selectExpr(*ordered), ["a", "b"], "left_anti"), "pairs")
     more = materialize(_similar(rest, texts), "similar")
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        # Whole groups are linked now: one link for each two of them is enough.
+        more = (more.join(parts.selectExpr("node AS a", "component AS part"), "a", "left")
+                .join(parts.selectExpr("node AS b", "component AS other"), "b", "left")
+                .selectExpr("coalesce(part, a) AS a", "coalesce(other, b) AS b").distinct())
+        groups = connected_components(groups.selectExpr("node AS a", "component AS b").union(more))
     # Nodes are codes of sets; a component is named by its smallest document.
     ids = sets.join(groups, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("part"))
     rows = ids.where("n > 0 AND doc_id IS NOT NULL").groupBy("part").agg(F.min("doc_id").alias("component_id"))
