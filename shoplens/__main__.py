@@ -72,6 +72,8 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("file")
         else:
             p.add_argument("--checkpoint", required=True)
+            p.add_argument("--max-per-trigger", type=int, default=None,
+                           help="most offsets (Kafka) or files (folder) in one micro-batch")
         if role == "consumer":
             p.add_argument("--log", required=True, help="table the record log is appended to")
         if role == "ingest":
@@ -89,10 +91,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.role == "producer":
         publish_lines(read_lines(spark, args.file), _transport(args), args.topic)
     elif args.role == "consumer":
-        jobs.record_log(subscribe(spark, _transport(args), args.topic), args.log, args.checkpoint)
+        jobs.record_log(subscribe(spark, _transport(args), args.topic, args.max_per_trigger),
+                        args.log, args.checkpoint)
     elif args.role == "ingest":
-        jobs.ingest_events(subscribe(spark, _transport(args), args.topic), args.table,
-                           args.quarantine, args.checkpoint)
+        jobs.ingest_events(subscribe(spark, _transport(args), args.topic, args.max_per_trigger),
+                           args.table, args.quarantine, args.checkpoint)
     return 0
 
 

@@ -2,9 +2,8 @@
 
 Joins here meet two kinds of skew: a few very popular items hold a large share
 of all events, and one crawler visitor holds many more. Aggregations are
-therefore pre-aggregated per item before they meet the category side, and the
-as-of join of events to property records is bucketed by time so that no window
-partition holds more than one item-property-day.
+therefore pre-aggregated per item before they meet the category side, and joins
+on the item are left to adaptive execution, which splits popular items.
 """
 
 from __future__ import annotations
@@ -73,79 +72,26 @@ def category_funnel(events: DataFrame, props: DataFrame, ancestors: DataFrame) -
         *[F.sum(c).cast("long").alias(c) for c in ("events", "views", "add_to_cart", "transactions")])
 
 
-# Events of one item above which its time buckets are narrowed in the as-of join.
-HOT_ITEM_EVENTS = 1_000_000
-
-
-def _hot_item_widths(events: DataFrame, bucket_ms: int, hot_item_events: int) -> DataFrame:
-    """Bucket width in ms for items with more than ``hot_item_events`` event rows.
-
-    Raw rows are counted (a map-side combined count; repeats only make an item
-    look hotter). At most (rows / hot_item_events) items qualify, which bounds
-    the broadcast table by construction.
-    """
-    counts = events.groupBy("itemid").agg(F.expr("count(1) AS n")).where(f"n > {hot_item_events}")
-    return F.broadcast(counts.selectExpr(
-        "itemid",
-        f"greatest(CAST(1 AS BIGINT), CAST(floor(CAST({bucket_ms} AS DOUBLE) * {hot_item_events}"
-        f" / n) AS BIGINT)) AS width"))
-
-
-def property_recency_weights(events: DataFrame, props: DataFrame,
-                             bucket_ms: int = MS_PER_DAY,
-                             hot_item_events: int = HOT_ITEM_EVENTS) -> DataFrame:
+def property_recency_weights(events: DataFrame, props: DataFrame) -> DataFrame:
     """For each event and each descriptive property of its item, 1 / days since the
     latest record of that property strictly before the event.
 
-    An event is a distinct (ts_ms, itemid, visitorid). This is a backward as-of
-    join written with equi-joins and windows:
-
-    1. Each event meets the distinct property names of its item.
-    2. Time is cut into buckets of ``bucket_ms``; an item with more than
-       ``hot_item_events`` events gets proportionally narrower buckets, so a
-       bucket holds about that many events at most even when a popular item's
-       events crowd into one day. Per (item, property, bucket) the latest record
-       of all earlier buckets (the carry) comes from a running max over a
-       summary with one row per active bucket.
-    3. Within each (item, property, bucket), the carry, the events and the
-       records are ordered by time, events before records at the same
-       millisecond, and a running max of record times gives each event the
-       latest strictly earlier record.
+    An event is a distinct (ts_ms, itemid, visitorid). A record is the latest one
+    from just after its own time up to the time of the next record of the same item
+    and property, so events meet these intervals in one join on the item. At most
+    one interval of a property holds an event, and the join has no hints, so
+    adaptive execution can split popular items. Repeated records get an empty
+    interval, all but one of them.
     """
     ev = (events.where("ts_ms IS NOT NULL AND itemid IS NOT NULL")
           .select("ts_ms", "itemid", "visitorid").distinct())
-    recs = (descriptive_properties(props).where("ts_ms IS NOT NULL AND itemid IS NOT NULL")
-            .select("itemid", "property", "ts_ms"))
-    names = recs.select("itemid", "property").distinct()
-    widths = _hot_item_widths(events.where("itemid IS NOT NULL"), bucket_ms, hot_item_events)
-    width = f"coalesce(width, CAST({bucket_ms} AS BIGINT))"
-    bucket = f"floor(ts_ms / {width}) * {width} AS bucket"
-    ev = ev.join(widths, "itemid", "left").selectExpr("ts_ms", "itemid", "visitorid", bucket)
-    recs = recs.join(widths, "itemid", "left").selectExpr("itemid", "property", "ts_ms", bucket)
-    ev_rows = ev.join(names, "itemid")
-
-    keys = ["itemid", "property", "bucket"]
-    rec_buckets = recs.groupBy(*keys).agg(F.expr("max(ts_ms) AS bucket_max"))
-    ev_buckets = (ev.select("itemid", "bucket").distinct().join(names, "itemid")
-                  .selectExpr("*", "true AS has_events"))
-    carry = (rec_buckets.join(ev_buckets, keys, "full")
-             .selectExpr(*keys, "has_events",
-                         "max(bucket_max) OVER (PARTITION BY itemid, property ORDER BY bucket"
-                         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carry")
-             .where("has_events AND carry IS NOT NULL")
-             .selectExpr(*keys, "CAST(NULL AS BIGINT) AS ts_ms", "0 AS side",
-                         "CAST(NULL AS BIGINT) AS visitorid", "carry AS rec_ts"))
-    rows = (carry
-            .unionByName(ev_rows.selectExpr(*keys, "ts_ms", "1 AS side", "visitorid",
-                                            "CAST(NULL AS BIGINT) AS rec_ts"))
-            .unionByName(recs.selectExpr(*keys, "ts_ms", "2 AS side",
-                                         "CAST(NULL AS BIGINT) AS visitorid", "ts_ms AS rec_ts")))
-    latest = ("max(rec_ts) OVER (PARTITION BY itemid, property, bucket"
-              " ORDER BY ts_ms ASC NULLS FIRST, side"
-              " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS latest")
-    return (rows.selectExpr("*", latest).where("side = 1 AND latest IS NOT NULL")
+    records = (descriptive_properties(props).where("ts_ms IS NOT NULL AND itemid IS NOT NULL")
+               .selectExpr("itemid", "property", "ts_ms AS since",
+                           "lead(ts_ms) OVER (PARTITION BY itemid, property ORDER BY ts_ms) AS until")
+               .where("until IS NULL OR until > since"))
+    return (ev.join(records, "itemid").where("ts_ms > since AND (until IS NULL OR ts_ms <= until)")
             .selectExpr("ts_ms", "itemid", "visitorid", "property",
-                        f"CAST({MS_PER_DAY} AS DOUBLE) / (ts_ms - latest) AS weight"))
+                        f"CAST({MS_PER_DAY} AS DOUBLE) / (ts_ms - since) AS weight"))
 
 
 ACTIVE_ITEM_CATEGORIES_SQL = f"""

@@ -84,12 +84,10 @@ def high_value_visitors(conversion: DataFrame, ratio_above: float = 0.5,
     """Visitors whose purchase share exceeds ``ratio_above`` (rule ``ratio``) and,
     separately, those with more than ``transactions_above`` purchases (rule ``count``).
     A visitor passing both appears once per rule."""
-    cols = ["visitorid", "total", "transactions", "transactions_to_total"]
-    by_ratio = (conversion.where(F.col("transactions_to_total") > F.lit(ratio_above))
-                .select(F.lit("ratio").alias("rule"), *cols))
-    by_count = (conversion.where(F.col("transactions") > F.lit(transactions_above))
-                .select(F.lit("count").alias("rule"), *cols))
-    return by_ratio.unionByName(by_count)
+    rules = (f"filter(array(IF(transactions_to_total > CAST({ratio_above} AS DOUBLE), 'ratio', NULL),"
+             f" IF(transactions > {transactions_above}, 'count', NULL)), r -> r IS NOT NULL)")
+    return conversion.selectExpr(f"explode({rules}) AS rule", "visitorid", "total", "transactions",
+                                 "transactions_to_total")
 
 
 def top_buyers(conversion: DataFrame, k: int = 20) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import ratings, recommend
 from shoplens.plans.delivery import log, report_row
-from shoplens.session import checkpoint_root, materialize, new_work_dir
+from shoplens.session import checkpoint_root, materialize, new_work_dir, path_exists
 from shoplens.sources.tables import load_clickstream
 
 
@@ -107,19 +107,19 @@ def train_rating_model(spark: SparkSession, data_dir: str, model_path: str | Non
     path is an error), reloaded, and checked to predict exactly as the fitted
     model. Returns one row: pairs, mean_rating, mse.
     """
+    if model_path and path_exists(spark, model_path):
+        raise FileExistsError(f"{model_path} exists")
     triples, model = fit_model(spark, data_dir)
     model_path = model_path or posixpath.join(new_work_dir(spark, "train_rating_model"), "model")
     recommend.save_model(model, model_path)
-    loaded = recommend.load_model(model_path)
-    compared = recommend.predictions_before_after(model, loaded, triples)
-    differing = compared.where(~F.col("prediction_before").eqNullSafe(
-        F.col("prediction_after"))).count()
+    scored = model.transform(triples).withColumnRenamed("prediction", "fitted")
+    result = materialize(recommend.load_model(model_path).transform(scored).selectExpr(
+        "count(1) AS pairs", "avg(rating) AS mean_rating", "avg(power(rating - fitted, 2)) AS mse",
+        "count_if(NOT fitted <=> prediction) AS differing"), "training_error")
+    differing = result.first()["differing"]
     if differing:
         raise RuntimeError(f"reloaded model differs on {differing} predictions")
-    scored = recommend.ratings_with_predictions(model, triples)
-    summary = materialize(scored.agg(
-        F.count(F.lit(1)).alias("pairs"), F.avg("rating").alias("mean_rating"),
-        F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse")), "training_error")
+    summary = result.drop("differing")
     report_row("training error", summary)
     log.info("model saved to %s", model_path)
     return summary

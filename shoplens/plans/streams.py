@@ -24,13 +24,12 @@ from shoplens.functions.kinds import (
     kind_weight,
 )
 from shoplens.session import new_work_dir
-from shoplens.sources.tables import EVENT_FEED, load_event_feed, table_path
+from shoplens.sources.tables import CLICKSTREAM, EVENT_FEED, load_event_feed, table_path
 from shoplens.streaming import jobs
 from shoplens.streaming.feed import (
     DECODED,
     DECODED_EVENTS_SQL,
     POSITION,
-    decode_events,
     quarantine_records,
 )
 from shoplens.streaming.transport import FILES, Transport, subscribe
@@ -50,10 +49,6 @@ def feed_transport(spark: SparkSession, data_dir: str) -> Transport:
     return Transport(FILES, path)
 
 
-def _decoded_stream(spark: SparkSession, transport: Transport) -> DataFrame:
-    return subscribe(spark, transport, decode=True)
-
-
 def consume_topic_log(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Log every record of the topic with its position, then stop once drained."""
     work = work or new_work_dir(spark, "consume_topic_log")
@@ -77,13 +72,18 @@ def quarantine_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_records(load_event_feed(spark, data_dir))
 
 
-def ingest_event_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Land valid events as a table for the batch jobs; quarantine the rest."""
+def ingest_event_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                        max_per_trigger: int | None = None) -> DataFrame:
+    """Land valid events as a table for the batch jobs; quarantine the rest.
+
+    The events are the event log of the folder ``work``, which the batch jobs take
+    as their data folder.
+    """
     work = work or new_work_dir(spark, "ingest_event_stream")
-    table, quarantine = posixpath.join(work, "events"), posixpath.join(work, "quarantine")
-    jobs.ingest_events(subscribe(spark, feed_transport(spark, data_dir)), table, quarantine,
-                       posixpath.join(work, "checkpoint"))
-    return jobs.read_landed(spark, table, (*POSITION, *DECODED))
+    table, quarantine = table_path(work, CLICKSTREAM), posixpath.join(work, "quarantine")
+    stream = subscribe(spark, feed_transport(spark, data_dir), max_per_trigger=max_per_trigger)
+    jobs.ingest_events(stream, table, quarantine, posixpath.join(work, "checkpoint"))
+    return jobs.read_landed(spark, table)
 
 
 def _kind_counts() -> list:
@@ -110,55 +110,50 @@ def rating_delta(events: DataFrame) -> DataFrame:
                                                      F.sum(score).alias("score_sum"))
 
 
-def with_mean_rating(table: DataFrame) -> DataFrame:
-    """Adds ``rating``, the mean score, from the merged counts and sums."""
-    return table.selectExpr("*", "score_sum / events AS rating")
-
-
 def daily_count_delta(events: DataFrame) -> DataFrame:
     """Per event day and kind partial counts for a batch."""
     return events.groupBy(utc_date("ts_ms").alias("day"), "event").agg(
         F.expr("count(1) AS events"))
 
 
-def _merged(spark: SparkSession, data_dir: str, name: str, work: str | None, delta, keys,
-            sums, maxima=(), finish=None) -> DataFrame:
+def _merged(spark: SparkSession, data_dir: str, name: str, work: str | None,
+            max_per_trigger: int | None, delta, keys, sums, maxima=()) -> DataFrame:
     work = work or new_work_dir(spark, name)
     table = posixpath.join(work, "table")
-    jobs.merge_stream(_decoded_stream(spark, feed_transport(spark, data_dir)), table,
-                      posixpath.join(work, "checkpoint"), delta, keys, sums, maxima, finish)
-    merged = jobs.read_merged_table(spark, table)
-    if merged is None:
-        empty = delta(decode_events(load_event_feed(spark, data_dir)).limit(0))
-        merged = finish(empty) if finish else empty
-    return merged
+    stream = subscribe(spark, feed_transport(spark, data_dir), max_per_trigger=max_per_trigger,
+                       decode=True)
+    jobs.merge_stream(stream, table, posixpath.join(work, "checkpoint"), delta)
+    return jobs.read_merged_table(spark, table, keys, sums, maxima)
 
 
-def stream_action_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def stream_action_counts(spark: SparkSession, data_dir: str, work: str | None = None,
+                         max_per_trigger: int | None = None) -> DataFrame:
     """Running counts of all, view, cart-add and purchase events on the topic."""
-    return _merged(spark, data_dir, "stream_action_counts", work, action_count_delta, (),
-                   ("total_actions", "views", "add_to_cart", "transactions"))
+    return _merged(spark, data_dir, "stream_action_counts", work, max_per_trigger,
+                   action_count_delta, (), ("total_actions", "views", "add_to_cart", "transactions"))
 
 
-def stream_visitor_funnel(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def stream_visitor_funnel(spark: SparkSession, data_dir: str, work: str | None = None,
+                          max_per_trigger: int | None = None) -> DataFrame:
     """A per-visitor funnel table kept current by merging each batch into it."""
-    return _merged(spark, data_dir, "stream_visitor_funnel", work, visitor_funnel_delta,
-                   ("visitorid",), ("total", "views", "add_to_cart", "transactions"),
-                   ("last_ts_ms",))
+    return _merged(spark, data_dir, "stream_visitor_funnel", work, max_per_trigger,
+                   visitor_funnel_delta, ("visitorid",),
+                   ("total", "views", "add_to_cart", "transactions"), ("last_ts_ms",))
 
 
-def stream_mean_ratings(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def stream_mean_ratings(spark: SparkSession, data_dir: str, work: str | None = None,
+                        max_per_trigger: int | None = None) -> DataFrame:
     """The visitor-item rating table kept current by merging each batch into it."""
-    table = _merged(spark, data_dir, "stream_mean_ratings", work, rating_delta,
-                    ("visitorid", "itemid"), ("events", "score_sum"), finish=with_mean_rating)
-    return table.select("visitorid", "itemid", "events", "rating")
+    table = _merged(spark, data_dir, "stream_mean_ratings", work, max_per_trigger,
+                    rating_delta, ("visitorid", "itemid"), ("events", "score_sum"))
+    return table.selectExpr("visitorid", "itemid", "events", "score_sum / events AS rating")
 
 
-def stream_daily_event_counts(spark: SparkSession, data_dir: str,
-                              work: str | None = None) -> DataFrame:
+def stream_daily_event_counts(spark: SparkSession, data_dir: str, work: str | None = None,
+                              max_per_trigger: int | None = None) -> DataFrame:
     """Events per event day and kind; late records update the day they happened."""
-    return _merged(spark, data_dir, "stream_daily_event_counts", work, daily_count_delta,
-                   ("day", "event"), ("events",))
+    return _merged(spark, data_dir, "stream_daily_event_counts", work, max_per_trigger,
+                   daily_count_delta, ("day", "event"), ("events",))
 
 
 TOPIC_LOG_SQL = 'SELECT topic, partition, "offset", key, value FROM event_feed'

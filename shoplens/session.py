@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job of the library assumes: UTC calendar fields, adaptive
@@ -53,6 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or base
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file or folder in any store that Spark reads."""
+    try:
+        spark.read.option("recursiveFileLookup", "true").text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), "work", f"{name}-{uuid.uuid4().hex}")

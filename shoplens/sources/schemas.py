@@ -39,6 +39,13 @@ TOPIC_RECORDS = T.StructType([
     T.StructField("broker_ts", T.TimestampType()),
 ])
 
+# Topic records once decoded, and those that are no events.
+LANDED_EVENTS = T.StructType(TOPIC_RECORDS.fields[:3] + CLICKSTREAM.fields)
+QUARANTINED_RECORDS = T.StructType(TOPIC_RECORDS.fields[:3] + [
+    T.StructField("value", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 # Column names of the CSV files the shop exports; the epoch column is called
 # ``timestamp`` there and ``ts_ms`` in the tables.
 CLICKSTREAM_CSV_HEADER = ("timestamp", "visitorid", "event", "itemid", "transactionid")

@@ -2,33 +2,33 @@
 
 Every job keeps its progress in a checkpoint folder, so a restart continues
 where the last run stopped, and runs with ``availableNow``: it consumes the
-backlog present at start (in several micro-batches when it is large) and then
-stops by itself.
+backlog present at start and then stops by itself. A stream subscribed to with
+``max_per_trigger`` drains in several micro-batches.
 
 Output is exactly-once in every job:
 
 * record logs and decoded events go to Spark's file sink, whose commit log
   ignores a re-run of an already committed batch;
-* the ingest job writes each micro-batch into its own ``batch_id=N`` folder,
-  replacing that folder when a batch is re-run;
-* merged tables are versioned: version N is computed from version N-1 and the
-  records of micro-batch N (batch ids are consecutive, and every batch writes
-  its version), and written to ``version=N``; re-running batch N rebuilds the
-  same version, and readers use the newest version.
+* the ingest job and the merged tables write each micro-batch into its own
+  ``batch_id=N`` folder and replace that folder when a batch is run again, so a
+  run that stopped midway leaves nothing twice. Read these tables after a run
+  that drained: until then a stopped batch may be there in part.
+
+Merged tables hold partial counts for each micro-batch, which are added up when
+the table is read. A batch therefore costs the same however large the table is.
 """
 
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.streaming.feed import DECODED, POSITION, quarantine_records, with_decoded
+from shoplens.sources.schemas import LANDED_EVENTS, QUARANTINED_RECORDS
+from shoplens.streaming.feed import decode_events, quarantine_records
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "key", "value")
 
@@ -57,108 +57,62 @@ def record_log(stream: DataFrame, table_path: str, checkpoint: str,
 
 def decoded_event_log(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Append the valid records of the stream, decoded, to a Parquet table; drain and stop."""
-    decoded = with_decoded(stream).where(F.col("valid")).select(*POSITION, *DECODED)
-    query = (decoded.writeStream.format("parquet").option("path", table_path)
+    query = (decode_events(stream).writeStream.format("parquet").option("path", table_path)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
     return _drain(query)
 
 
+def _batch_path(table_path: str, batch_id: int) -> str:
+    return posixpath.join(table_path, f"batch_id={batch_id}")
+
+
 def ingest_events(stream: DataFrame, table_path: str, quarantine_path: str,
                   checkpoint: str) -> StreamingQuery:
     """Land valid events in one table and every other record in a quarantine.
 
-    Each micro-batch is decoded once and cached, then written to
-    ``batch_id=N`` of both tables with dynamic partition overwrite, so a re-run
-    batch replaces its own output and nothing else.
+    The records of a micro-batch are read once for each of the two tables rather
+    than held on the executors between the writes. A batch without rows for a
+    table still leaves a file with its columns.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = with_decoded(batch).persist()
-        try:
-            for df, path in ((decoded.where(F.col("valid")).select(*POSITION, *DECODED), table_path),
-                             (decoded.where(~F.col("valid")).select(*POSITION, "value", "reason"),
-                              quarantine_path)):
-                (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-                 .parquet(path))
-        finally:
-            decoded.unpersist()
+        decode_events(batch).write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+        quarantine_records(batch).write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
 
     query = (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return _drain(query)
 
 
-def read_landed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """A table written by :func:`ingest_events`, without its batch folders' column."""
-    return spark.read.parquet(path).select(*columns)
-
-
-_VERSION = re.compile(r"/version=(\d+)/")
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    try:
-        files = spark.read.parquet(table_path).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
-
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The events landed by :func:`ingest_events`, under their declared schema."""
+    return spark.read.schema(LANDED_EVENTS).parquet(path)
 
-def latest_version(spark: SparkSession, table_path: str, before: int | None = None) -> int | None:
-    """The newest version of a merged table (older than ``before`` when given)."""
-    found = [v for v in _versions(spark, table_path) if before is None or v < before]
-    return found[-1] if found else None
 
-
-def version_path(table_path: str, version: int) -> str:
-    return posixpath.join(table_path, f"version={version}")
-
-
-def read_merged_table(spark: SparkSession, table_path: str, before: int | None = None
-                      ) -> DataFrame | None:
-    """The newest version of a merged table, or None before its first batch."""
-    version = latest_version(spark, table_path, before)
-    if version is None:
-        return None
-    return spark.read.parquet(version_path(table_path, version))
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The records that :func:`ingest_events` set aside, under their declared schema."""
+    return spark.read.schema(QUARANTINED_RECORDS).parquet(path)
 
 
 def merge_stream(stream: DataFrame, table_path: str, checkpoint: str,
-                 delta: Callable[[DataFrame], DataFrame], keys: Sequence[str],
-                 sums: Sequence[str] = (), maxima: Sequence[str] = (),
-                 finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Keep a keyed table current: each micro-batch's ``delta`` is merged into it.
-
-    ``delta`` turns the batch's records into rows keyed by ``keys`` with
-    partial ``sums`` and ``maxima``. Merging unions them with the previous
-    version and re-aggregates per key, so existing keys are updated, new keys
-    are inserted, and the result does not depend on how records were batched.
-    ``finish`` adds derived columns after the merge.
-    """
+                 delta: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Keep a keyed table current: each micro-batch adds the rows of its ``delta``,
+    partial counts for each key. :func:`read_merged_table` adds them up."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = delta(batch)
-        if batch_id > 0:
-            previous = spark.read.parquet(version_path(table_path, batch_id - 1))
-            rows = previous.select(*rows.columns).unionByName(rows)
-        aggs = ([F.expr(f"CAST(coalesce(sum(`{c}`), 0) AS BIGINT) AS `{c}`") for c in sums]
-                + [F.expr(f"max(`{c}`) AS `{c}`") for c in maxima])
-        merged = rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
-        if finish is not None:
-            merged = finish(merged)
-        merged.write.mode("overwrite").parquet(version_path(table_path, batch_id))
-
-    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        delta(batch).write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
+
+    query = (stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return _drain(query)
 
 
-def quarantine_log(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Append the invalid records of the stream, with reasons, to a Parquet table."""
-    query = (quarantine_records(stream).writeStream.format("parquet").option("path", table_path)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    return _drain(query)
+def read_merged_table(spark: SparkSession, table_path: str, keys: Sequence[str],
+                      sums: Sequence[str] = (), maxima: Sequence[str] = ()) -> DataFrame:
+    """The table kept by :func:`merge_stream`: one row per key with the ``sums`` and
+    ``maxima`` over all micro-batches. The result does not depend on how records
+    were batched."""
+    aggs = ([F.expr(f"CAST(coalesce(sum(`{c}`), 0) AS BIGINT) AS `{c}`") for c in sums]
+            + [F.expr(f"max(`{c}`) AS `{c}`") for c in maxima])
+    return spark.read.parquet(table_path).groupBy(*keys).agg(*aggs)

@@ -78,8 +78,8 @@ def brute_force_weights(events, props):
     return [(t, i, v, p, norm(86400000 / (t - rt))) for (t, i, v, p), rt in out.items()]
 
 
-@pytest.mark.parametrize("seed,hot", [(1, 1_000_000), (2, 1_000_000), (3, 4)])
-def test_recency_weights_random_ties_and_buckets(spark, seed, hot):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_recency_weights_random_ties(spark, seed):
     rnd = random.Random(seed)
     base = SUNDAY
     times = [base + rnd.randrange(0, 6 * 86_400_000, 3_600_000) for _ in range(40)]
@@ -87,7 +87,5 @@ def test_recency_weights_random_ties_and_buckets(spark, seed, hot):
               for _ in range(120)]
     props = [(rnd.choice(times + [None]), rnd.choice([1, 2, 3, None]),
               rnd.choice(["790", "888", "available", None]), "v") for _ in range(60)]
-    bucket_ms = rnd.choice([3_600_000, 86_400_000])
-    got = rows(enrich.property_recency_weights(events_df(spark, events), props_df(spark, props),
-                                               bucket_ms=bucket_ms, hot_item_events=hot))
+    got = rows(enrich.property_recency_weights(events_df(spark, events), props_df(spark, props)))
     assert multiset(got) == multiset(brute_force_weights(events, props))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shoplens.operators import funnel
 from shoplens.sources.schemas import TOPIC_RECORDS
-from shoplens.sources.tables import load_event_feed
+from shoplens.sources.tables import load_clickstream, load_event_feed
 from shoplens.streaming import feed, jobs
 from shoplens.streaming.transport import FILES, Transport, publish_lines, read_topic, subscribe
 from shoplens.plans import streams
@@ -83,14 +85,13 @@ def test_merged_tables_do_not_depend_on_batching(spark, small_dir, tmp_path, per
     work = str(tmp_path / "work")
     stream = feed.decode_events(subscribe(spark, Transport(FILES, topic),
                                           max_per_trigger=per_trigger))
-    jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.visitor_funnel_delta,
-                      ("visitorid",), ("total", "views", "add_to_cart", "transactions"),
-                      ("last_ts_ms",))
-    got = jobs.read_merged_table(spark, f"{work}/t")
+    jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.visitor_funnel_delta)
+    got = jobs.read_merged_table(spark, f"{work}/t", ("visitorid",),
+                                 ("total", "views", "add_to_cart", "transactions"), ("last_ts_ms",))
     want = streams.visitor_funnel_delta(feed.decode_events(stored))
     assert multiset(rows(got.select(*want.columns))) == multiset(rows(want))
     if per_trigger == 1:
-        assert jobs.latest_version(spark, f"{work}/t") >= 5
+        assert len(list((tmp_path / "work" / "t").glob("batch_id=*"))) >= 6
 
 
 def test_ingest_lands_every_record_once(spark, small_dir, tmp_path):
@@ -128,15 +129,14 @@ def test_late_records_update_their_own_day_across_restarts(spark, tmp_path):
 
     def run():
         stream = feed.decode_events(subscribe(spark, Transport(FILES, topic)))
-        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.daily_count_delta,
-                          ("day", "event"), ("events",))
+        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.daily_count_delta)
 
     run()
     _append(records(spark, late, partition=1), topic)
     run()
     run()
     got = sorted((str(r.day), r.event, r.events) for r in jobs.read_merged_table(
-        spark, f"{work}/t").collect())
+        spark, f"{work}/t", ("day", "event"), ("events",)).collect())
     assert got == [("2015-05-01", "addtocart", 2), ("2015-05-01", "view", 1),
                    ("2015-05-02", "view", 1)]
 
@@ -147,15 +147,15 @@ def test_action_counts_survive_restart_without_double_counting(spark, small_dir,
 
     def run():
         stream = feed.decode_events(subscribe(spark, Transport(FILES, topic)))
-        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.action_count_delta, (),
-                          ("total_actions", "views", "add_to_cart", "transactions"))
+        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", streams.action_count_delta)
 
     _append(stored.where(F.col("partition") <= 2), topic)
     run()
     _append(stored.where(F.col("partition") > 2), topic)
     run()
     run()
-    got = rows(jobs.read_merged_table(spark, f"{work}/t"))
+    got = rows(jobs.read_merged_table(spark, f"{work}/t", (), (
+        "total_actions", "views", "add_to_cart", "transactions")))
     want = rows(streams.action_count_delta(feed.decode_events(stored)))
     assert got == want
 
@@ -166,3 +166,50 @@ def test_stream_jobs_read_a_feed_table_written_as_folder(spark, small_dir, tmp_p
     got = streams.decode_event_stream(spark, str(data), work=str(tmp_path / "work"))
     want = feed.decode_events(load_event_feed(spark, small_dir))
     assert multiset(rows(got)) == multiset(rows(want))
+
+
+@pytest.mark.parametrize("kept", [None, False, True])
+def test_ingest_of_feeds_without_events_or_without_faults(spark, tmp_path, kept):
+    # Made-up topic lines: none at all, only faulty ones, only events.
+    lines = [line for line, event, _ in LINES if kept is not None and (event is not None) == kept]
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    _append(records(spark, lines), f"{data}/event_feed.parquet")
+    landed = streams.ingest_event_stream(spark, data, work)
+    assert landed.count() == (len(lines) if kept else 0)
+    assert jobs.read_quarantine(spark, f"{work}/quarantine").count() == (0 if kept else len(lines))
+    assert load_clickstream(spark, work).count() == landed.count()
+
+
+def test_batch_jobs_read_landed_events(spark, small_dir, tmp_path):
+    work = str(tmp_path / "work")
+    streams.ingest_event_stream(spark, small_dir, work)
+    got = funnel.visitor_conversion(load_clickstream(spark, work))
+    want = funnel.visitor_conversion(feed.decode_events(load_event_feed(spark, small_dir)))
+    assert rows(got) == rows(want)
+
+
+def test_merged_table_counts_once_after_a_batch_that_failed(spark, small_dir, tmp_path):
+    stored = load_event_feed(spark, small_dir)
+    topic, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    for p in range(3):
+        _append(stored.where(F.col("partition") % 3 == p), topic)
+    calls = []
+
+    def failing(batch):
+        calls.append(batch)
+        if len(calls) == 2:
+            # The second batch stops after its rows were written.
+            streams.action_count_delta(batch).write.parquet(f"{work}/t/batch_id=1")
+            raise RuntimeError("stopped midway")
+        return streams.action_count_delta(batch)
+
+    def run(delta):
+        stream = subscribe(spark, Transport(FILES, topic), max_per_trigger=1, decode=True)
+        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", delta)
+
+    with pytest.raises(StreamingQueryException):
+        run(failing)
+    run(streams.action_count_delta)
+    got = rows(jobs.read_merged_table(spark, f"{work}/t", (), (
+        "total_actions", "views", "add_to_cart", "transactions")))
+    assert got == rows(streams.action_count_delta(feed.decode_events(stored)))
