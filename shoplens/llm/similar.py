@@ -332,8 +332,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     met = pairs.where("NOT sure").select("a", "b", "count")
     nodes = met.selectExpr("a AS node").union(met.select("b")).union(lists.select("node")).distinct()
     read = nodes.join(first, "node")
-    texts = materialize(_worth_reading(docs, read, "doc_id").join(read, ["doc_id", "key"]).select("node", "text")
-                        .dropDuplicates(["node"]), "texts")
+    # Repeated rows of a document go by the columns of the join, so that texts are shuffled once.
+    texts = materialize(_worth_reading(docs, read, "doc_id").join(read, ["doc_id", "key"])
+                        .dropDuplicates(["doc_id", "key"]).select("node", "text"), "texts")
     links = pairs.where("sure").select("a", "b")
     asked, groups = spark.createDataFrame([], "a long, b long"), None
     for _ in range(FIRST_ROUNDS):
