@@ -87,12 +87,12 @@ def ingest_events(stream: DataFrame, table_path: str, quarantine_path: str,
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The events landed by :func:`ingest_events`, under their declared schema."""
-    return spark.read.schema(LANDED_EVENTS).parquet(path)
+    return spark.read.schema(LANDED_EVENTS).parquet(path).select(LANDED_EVENTS.names)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The records that :func:`ingest_events` set aside, under their declared schema."""
-    return spark.read.schema(QUARANTINED_RECORDS).parquet(path)
+    return spark.read.schema(QUARANTINED_RECORDS).parquet(path).select(QUARANTINED_RECORDS.names)
 
 
 def merge_stream(stream: DataFrame, table_path: str, checkpoint: str,
