@@ -306,6 +306,19 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
             .where("coalesce(part, a) <> coalesce(other, b)").select(pairs.columns))
 
 
+def _joined(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The groups once ``links`` connect some of them; only whole groups take part, so later rounds stay small."""
+    if groups is None:
+        return connected_components(links)
+    between = (links.join(groups.selectExpr("node AS a", "component AS part"), "a", "left")
+               .join(groups.selectExpr("node AS b", "component AS other"), "b", "left")
+               .selectExpr("coalesce(part, a) AS a", "coalesce(other, b) AS b"))
+    whole = connected_components(between)
+    moved = (groups.join(whole.selectExpr("node AS component", "component AS whole"), "component", "left")
+             .selectExpr("node", "coalesce(whole, component) AS component"))
+    return materialize(moved.union(whole.join(groups, "node", "left_anti")), "groups")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -335,7 +348,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # Repeated rows of a document go by the columns of the join, so that texts are shuffled once.
     texts = materialize(_worth_reading(docs, read, "doc_id").join(read, ["doc_id", "key"])
                         .dropDuplicates(["doc_id", "key"]).select("node", "text"), "texts")
-    links = pairs.where("sure").select("a", "b")
+    sure = pairs.where("sure").select("a", "b")
     asked, groups = spark.createDataFrame([], "a long, b long"), None
     for _ in range(FIRST_ROUNDS):
         # Each set is compared with one set outside its group, the one that it meets most often: that connects
@@ -344,9 +357,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         best = materialize(apart.join(asked, ["a", "b"], "left_anti").groupBy("b").agg(
             F.expr("max_by(a, struct(count, a))").alias("a")).select("a", "b"), "pairs")
         asked = asked.union(best)
-        links = materialize(links.union(_similar(best, texts)), "similar")
-        groups = connected_components(links)
-        parts = F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups
+        links = _similar(best, texts)
+        groups = _joined(groups, materialize(sure.union(links) if groups is None else links, "similar"))
+    parts = F.broadcast(groups) if groups.count() <= MOST_BROADCAST else groups
     members = lists.join(parts, "node", "left").select("list", "node", "n", "place",
                                                       F.coalesce("component", "node").alias("part"))
     split = members.groupBy("list").agg((F.min("part") != F.max("part")).alias("split")).where("split")
@@ -361,11 +374,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                        .join(asked.selectExpr(*ordered), ["a", "b"], "left_anti"), "pairs")
     more = materialize(_similar(rest, texts), "similar")
     if not more.isEmpty():
-        # Whole groups are linked now: one link for each two of them is enough.
-        more = (more.join(parts.selectExpr("node AS a", "component AS part"), "a", "left")
-                .join(parts.selectExpr("node AS b", "component AS other"), "b", "left")
-                .selectExpr("coalesce(part, a) AS a", "coalesce(other, b) AS b").distinct())
-        groups = connected_components(groups.selectExpr("node AS a", "component AS b").union(more))
+        groups = _joined(groups, more)
     # Nodes are codes of sets; a component is named by its smallest document.
     ids = sets.join(groups, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("part"))
     rows = ids.where("n > 0 AND doc_id IS NOT NULL").groupBy("part").agg(F.min("doc_id").alias("component_id"))
