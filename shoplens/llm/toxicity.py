@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ BLOCK = 128
 #: A word is telling if its rates in toxic and other examples differ by this many standard errors.
 TELLING = 5.0
 LEAST_EXAMPLES = 4
+#: Bytes in the beginnings of words: related forms of a rare word share them.
+BEGINNINGS = (4, 6)
 FOLDS, HELD_OUT = 3, 1
 TOXIC_FROM = 0.7
 
@@ -60,14 +63,17 @@ class Index(NamedTuple):
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and code of each word and, where a word has six bytes or more, of its first four (else code 0)."""
-    words = split_words(texts, fold_case=True, separators=_BETWEEN)
-    begin = np.zeros(len(words.code), np.uint64)
-    long = np.flatnonzero(words.end - words.start >= 6)
-    for k in range(4):
-        byte = words.data[words.start[long] + k]
-        begin[long] = begin[long] << np.uint64(8) | np.where((byte > 64) & (byte < 91), byte + 32, byte)
-    return np.repeat(words.row, 2), np.stack([words.code, begin], axis=1).ravel()
+    """Row and code of each word and of its beginnings (code 0 where the word isn't longer by two bytes or more)."""
+    words = split_words(pc.utf8_lower(texts), separators=_BETWEEN)
+    terms = [words.code]
+    for length in BEGINNINGS:
+        long = np.flatnonzero(words.end - words.start >= length + 2)
+        begin = np.zeros(len(long), np.uint64)
+        for k in range(length):
+            begin = begin << np.uint64(8) | words.data[words.start[long] + k]
+        terms.append(np.zeros(len(words.code), np.uint64))
+        terms[-1][long] = begin
+    return np.repeat(words.row, len(terms)), np.stack(terms, axis=1).ravel()
 
 
 def _codes(texts: pa.Array) -> list[np.ndarray]:
