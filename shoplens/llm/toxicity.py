@@ -208,12 +208,13 @@ def toxicity_scores(docs: DataFrame, index: Index) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, index: Index, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """The rows of ``docs`` whose text isn't toxic, unchanged."""
+    """The rows of ``docs`` whose text isn't toxic, unchanged. Texts without any near example stay."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            yield piece.filter(pa.array(score_texts(shared.value, piece["text"])[0] < toxic_from))
+            score, evidence = score_texts(shared.value, piece["text"])
+            yield piece.filter(pa.array([x < toxic_from or not near for x, near in zip(score, evidence)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
