@@ -58,13 +58,14 @@ def activity_thresholds(per_visitor: DataFrame, above: tuple[int, ...] = (1, 10)
         F.col("threshold").cast("int").alias("threshold"), "visitors")
 
 
-def visitor_activity(events: DataFrame) -> DataFrame:
+def visitor_activity(events: DataFrame, per_visitor: DataFrame | None = None) -> DataFrame:
     """One row: the event profile with the summary of events per visitor.
 
     Events and visitors come from the per-visitor counts themselves; distinct
-    items come from a second aggregation attached as a scalar subquery.
+    items come from a second aggregation attached as a scalar subquery. Counts
+    that are there already can be passed as ``per_visitor``.
     """
-    per_visitor = events_per_visitor(events)
+    per_visitor = events_per_visitor(events) if per_visitor is None else per_visitor
     items = events.agg(F.expr("count(DISTINCT itemid)")).scalar()
     return per_visitor.agg(
         F.expr("CAST(coalesce(sum(counted_events), 0) AS BIGINT) AS events"),
@@ -79,7 +80,11 @@ def activity_zscores(events: DataFrame) -> DataFrame:
 
     Null for every row when there are fewer than two groups or the sd is 0.
     """
-    per_visitor = events_per_visitor(events)
+    return standard_units(events_per_visitor(events))
+
+
+def standard_units(per_visitor: DataFrame) -> DataFrame:
+    """Per-visitor counts with their distance from the mean in standard deviations."""
     stats = per_visitor.agg(F.expr(
         "named_struct('mean', avg(counted_events), 'sd', stddev_samp(counted_events))")).scalar()
     with_stats = per_visitor.select("visitorid", "counted_events", stats.alias("stats"))

@@ -79,6 +79,13 @@ def visitor_count(events: DataFrame) -> DataFrame:
         " AS visitors"))
 
 
+def funnel_totals(funnel: DataFrame) -> DataFrame:
+    """One row from the per-visitor funnel: the action counts and the number of visitors."""
+    return funnel.selectExpr("coalesce(sum(total), 0) AS total_actions", "coalesce(sum(views), 0) AS views",
+                             "coalesce(sum(add_to_cart), 0) AS add_to_cart",
+                             "coalesce(sum(transactions), 0) AS transactions", "count(1) AS visitors")
+
+
 def high_value_visitors(conversion: DataFrame, ratio_above: float = 0.5,
                         transactions_above: int = 10) -> DataFrame:
     """Visitors whose purchase share exceeds ``ratio_above`` (rule ``ratio``) and,

@@ -54,6 +54,21 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
             .orderBy("day", F.col("event").asc_nulls_first()))
 
 
+def months_of_days(daily: DataFrame) -> DataFrame:
+    """The monthly counts per kind, summed from the daily ones."""
+    counts = daily.groupBy(F.expr("trunc(day, 'month') AS month"), "event").agg(
+        F.expr("sum(events) AS events"))
+    return (counts.select("month", month_label("month").alias("month_label"), "event", "events")
+            .orderBy("month", F.col("event").asc_nulls_first()))
+
+
+def totals_of_months(monthly: DataFrame) -> DataFrame:
+    """The monthly totals, summed from the monthly counts per kind."""
+    return (monthly.groupBy("month", "month_label").agg(F.expr("sum(events) AS events"))
+            .selectExpr("month", "month_label", "events", "events / CAST(1000 AS DOUBLE) AS events_thousands")
+            .orderBy("month"))
+
+
 def weekday_event_counts(events: DataFrame) -> DataFrame:
     """Per UTC day of the week, Monday 1 to Sunday 7: events, also in thousands."""
     counts = (_timed(events).withColumn("day", utc_date("ts_ms"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import activity, timeline
 from shoplens.plans.delivery import deliver_tables
-from shoplens.session import new_work_dir
+from shoplens.session import materialize, new_work_dir
 from shoplens.sources.catalog import cached_views
 from shoplens.sources.tables import load_clickstream
 
@@ -24,9 +24,10 @@ def visitor_activity_report(spark: SparkSession, data_dir: str,
     out_dir = out_dir or new_work_dir(spark, "visitor_activity_report")
     with cached_views(spark, {"clickstream": events}, cache=["clickstream"]):
         cached = spark.table("clickstream")
+        per_visitor = materialize(activity.events_per_visitor(cached), "events_per_visitor")
         paths = deliver_tables({
-            "summary": activity.visitor_activity(cached),
-            "activity_histogram": activity.activity_histogram(activity.activity_zscores(cached)),
+            "summary": activity.visitor_activity(cached, per_visitor),
+            "activity_histogram": activity.activity_histogram(activity.standard_units(per_visitor)),
             "weekday_event_counts": timeline.weekday_event_counts(cached),
         }, out_dir)
     return spark.read.parquet(paths["summary"])

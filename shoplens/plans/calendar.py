@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.kinds import is_known_kind
 from shoplens.operators import timeline
-from shoplens.plans.delivery import deliver_tables
+from shoplens.plans.delivery import deliver_counted, deliver_tables
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import load_clickstream
 
@@ -17,16 +17,17 @@ def monthly_event_report(spark: SparkSession, data_dir: str,
     """Events per month and kind in calendar order.
 
     The monthly totals, the daily series per kind and the daily series without
-    views are delivered as side tables.
+    views are delivered as side tables. The log is read once, for the daily
+    series; everything else is summed from that.
     """
-    events = load_clickstream(spark, data_dir)
-    daily = timeline.daily_event_counts(events)
-    deliver_tables({
-        "monthly_totals": timeline.monthly_totals(events),
-        "daily_event_counts": daily,
-        "non_view_daily_counts": timeline.non_view_counts(daily),
-    }, out_dir or new_work_dir(spark, "monthly_event_report"))
-    return timeline.monthly_event_counts(events)
+    out_dir = out_dir or new_work_dir(spark, "monthly_event_report")
+    path, _ = deliver_counted(timeline.daily_event_counts(load_clickstream(spark, data_dir)), out_dir,
+                              "daily_event_counts")
+    daily = spark.read.parquet(path)
+    monthly = timeline.months_of_days(daily)
+    deliver_tables({"monthly_totals": timeline.totals_of_months(monthly),
+                    "non_view_daily_counts": timeline.non_view_counts(daily).orderBy("day", "event")}, out_dir)
+    return monthly
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

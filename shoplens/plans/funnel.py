@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import funnel, hierarchy
-from shoplens.plans.delivery import log, report_row
+from shoplens.plans.delivery import deliver_counted, log, report_row
 from shoplens.session import new_work_dir
 from shoplens.sources.files import write_csv
 from shoplens.sources.tables import load_category_tree, load_clickstream
@@ -18,20 +18,21 @@ def funnel_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Alongside it, the job reports the overall action counts and the number of
     visitors, lists the non-root category edges in parent order, and writes the
-    root categories as one headered CSV file (replacing an earlier one).
+    root categories as one headered CSV file (replacing an earlier one). The log is
+    read once: totals and result come from the delivered counts per visitor.
     """
-    events = load_clickstream(spark, data_dir)
     tree = load_category_tree(spark, data_dir)
     out_dir = out_dir or new_work_dir(spark, "funnel_report")
-    report_row("action counts and visitors", funnel.action_counts(events).select(
-        "*", funnel.visitor_count(events).scalar().alias("visitors")))
+    path, _ = deliver_counted(funnel.visitor_funnel(load_clickstream(spark, data_dir)), out_dir, "visitor_funnel")
+    visitors = spark.read.parquet(path)
+    report_row("action counts and visitors", funnel.funnel_totals(visitors))
     edges = hierarchy.categories_by_parent(tree)
     edges.write.mode("overwrite").parquet(posixpath.join(out_dir, "categories_by_parent"))
     roots_csv = write_csv(hierarchy.root_categories(tree),
                           posixpath.join(out_dir, "root_categories"), mode="overwrite",
                           single_file=True)
     log.info("root categories written to %s", roots_csv)
-    return funnel.visitor_conversion(events)
+    return funnel.with_conversion(visitors).orderBy(*funnel.purchase_order())
 
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:

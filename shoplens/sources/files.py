@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.sources import schemas
-from shoplens.sources.tables import union_properties
 
 DECLARED = "declared"
 STRINGS = "strings"
@@ -57,6 +56,16 @@ def read_events(spark: SparkSession, path, schema: str = DECLARED) -> DataFrame:
                      EVENT_NULL_MARKER)
 
 
+def union_properties(*parts: DataFrame) -> DataFrame:
+    """Concatenate parts of the property history, every row kept (UNION ALL)."""
+    if not parts:
+        raise ValueError("at least one part is needed")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def read_item_properties(spark: SparkSession, paths: list[str], schema: str = DECLARED) -> DataFrame:
     """Parts of the property history (header ``timestamp,itemid,property,value``),
     each read under one schema and concatenated with every row kept.

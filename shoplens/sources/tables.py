@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shoplens.sources import schemas
+from shoplens.sources.files import read_events, union_properties
 
 CLICKSTREAM = "clickstream"
 ITEM_PROPERTY_PARTS = ("item_properties_1", "item_properties_2")
@@ -36,18 +37,13 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
 
 def load_clickstream(spark: SparkSession, folder: str) -> DataFrame:
-    """The event log: ts_ms, visitorid, event, itemid, transactionid."""
-    return read_table(spark, folder, CLICKSTREAM, schemas.CLICKSTREAM)
-
+    """The event log: ts_ms, visitorid, event, itemid, transactionid.
 
-def union_properties(*parts: DataFrame) -> DataFrame:
-    """Concatenate parts of the property history, every row kept (UNION ALL)."""
-    if not parts:
-        raise ValueError("at least one part is needed")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    ``folder`` may also name the shop's event export itself, a file ending in ``.csv``.
+    """
+    if folder.endswith(".csv"):
+        return read_events(spark, folder)
+    return read_table(spark, folder, CLICKSTREAM, schemas.CLICKSTREAM)
 
 
 def load_item_properties(spark: SparkSession, folder: str,
