@@ -8,6 +8,11 @@ pseudonyms and equal values equal ones, so records stay linked across
 documents; check digits are computed anew, so pseudonyms stay valid. E-mail
 addresses, access keys, passwords and tokens become keyed digests.
 
+Digits can run on from one number into the next, as from a card number into its
+security code. Where such a run isn't valid as a whole, the card numbers in it
+are looked for in the groups in which they are printed, and the text around
+them is searched as usual.
+
 All of it is column expressions. Text outside the matches stays as it is.
 
 Defined cases: a null text stays null with nothing replaced; numbers that fail
@@ -33,13 +38,20 @@ PATTERNS = {
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\) ?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"
-             r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])|[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
+             r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9]|[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}(?![0-9]|[ -][0-9]{4}(?![0-9]))"
+             r"|[ -][0-9]{6}[ -][0-9]{4,5}(?![0-9]))|[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
 }
 #: Only where one of these characters stands can a value begin.
 _BEGIN = r"(?<![0-9A-Za-z._%+@-])"
 PATTERN = _BEGIN + "(?:" + "|".join(PATTERNS.values()) + ")"
+#: The same with card and account numbers as far as their characters go on.
+_RUNS = PATTERN.replace("{12,18}", "{12,}").replace("{2,7}", "{2,}")
+#: The groups in which card numbers are printed.
+CARD_GROUPS = [r"[0-9]{13,19}", r"[0-9]{4}(?:[ -][0-9]{4}){3}", r"[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}",
+               r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", r"[0-9]{4}[ -][0-9]{5}[ -][0-9]{6}", r"[0-9]{4}(?:[ -][0-9]{3}){3}",
+               r"[0-9]{8}[ -][0-9]{8}", r"[0-9]{6}[ -][0-9]{13}"]
 
 
 def _quoted(text: str) -> str:
@@ -61,6 +73,24 @@ def _remainder(account: str) -> str:
             f"(t * if({value} > 9, 100, 10) + {value}) % 97)")
 
 
+def _cards_in_runs() -> str:
+    """The valid card numbers in those runs of ``text`` that aren't valid as a whole.
+
+    Those that begin like a payment card go first: a few digits of the number before and most of a card can be valid
+    by chance. After an account number, only what follows a valid one counts.
+    """
+    groups = ", ".join(f"regexp_extract_all(m, {_quoted(f'(?<![0-9A-Za-z])(?=({g})(?![0-9A-Za-z]))')}, 1)" for g in CARD_GROUPS)
+    digits = "regexp_replace({}, '[^0-9]', '')"
+    valid = f"filter(concat({groups}), c -> {_check_sum(digits.format('c'))} % 10 = 0)"
+    likely = f"transform(array({valid}), v -> if(exists(v, c -> c RLIKE '^[2-6]'), filter(v, c -> c RLIKE '^[2-6]'), v))[0]"
+    before = "replace(left(m, instr(m, c) - 1), ' ', '')"
+    return f"""flatten(transform(regexp_extract_all(text, {_quoted(_RUNS)}, 0), m -> CASE {_kind()}
+      WHEN 'card' THEN if(length({digits.format('m')}) < 20 AND {_check_sum(digits.format('m'))} % 10 = 0, array(), {likely})
+      WHEN 'iban' THEN if({_remainder("replace(m, ' ', '')")} = 1, array(),
+                          filter({valid}, c -> length({before}) > 14 AND {_remainder(before)} = 1))
+      ELSE array() END))"""
+
+
 def _filled(pattern: str, digits: str) -> str:
     """``pattern`` with its digits replaced one after another."""
     return (f"array_join(transform(sequence(1, length({pattern})), i -> if(substr({pattern}, i, 1) BETWEEN '0' AND '9', "
@@ -151,9 +181,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     def grown(**fields: str) -> str:
         return ", ".join(f"'{k}', {v}" for k, v in fields.items())
 
-    old: dict[str, str] = {}
-    step = docs.selectExpr(*keep, "CAST(text AS STRING) AS text",
-                           f"if(text RLIKE '[0-9@=:]', regexp_extract_all(text, {pattern}, 0), array()) AS `_found`")
+    step = docs.selectExpr(*keep, "CAST(text AS STRING) AS text").selectExpr(
+        *keep, "text", f"if(text RLIKE '[0-9](?:[ -]?[0-9]){{12}}', {_cards_in_runs()}, array()) AS `_cards`")
+    keep.append("`_cut`")
+    step = step.selectExpr(*keep[:-1], "text", "if(size(`_cards`) > 0, concat('(?<![0-9A-Za-z._%+@])(?:', "
+                                               "array_join(`_cards`, '|'), ')(?![0-9A-Za-z])'), NULL) AS `_cut`")
+    around = f"transform(split(text, `_cut`, -1), t -> regexp_extract_all(t, {pattern}, 0))"
+    step = step.selectExpr(*keep, "text", f"""CASE
+      WHEN `_cut` IS NOT NULL THEN flatten(zip_with({around}, regexp_extract_all(text, `_cut`, 0),
+                                                    (t, c) -> if(c IS NULL, t, array_append(t, c))))
+      WHEN text RLIKE '[0-9@=:]' THEN regexp_extract_all(text, {pattern}, 0) ELSE array() END AS `_found`""")
     step = step.selectExpr(*keep, "text", f"transform(`_found`, m -> named_struct('m', m, 'kind', {_kind()}, "
                                           "'d', regexp_replace(m, '[^0-9]', ''))) AS `_found`")
     old = {"m": "x.m", "kind": "x.kind"}
@@ -163,7 +200,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
         old |= {name: f"x.{name}"}
     step = step.selectExpr(*keep, "text", f"transform(`_found`, x -> named_struct('m', x.m, 'kind', x.kind, 'new', "
                                           f"{_render(key)})) AS `_found`")
-    joined = (f"array_join(flatten(zip_with(split(text, {pattern}, -1), `_found`, "
+    between = (f"if(`_cut` IS NULL, split(text, {pattern}, -1), "
+               f"flatten(transform(split(text, `_cut`, -1), t -> split(t, {pattern}, -1))))")
+    joined = (f"array_join(flatten(zip_with({between}, `_found`, "
               "(t, x) -> array(t, coalesce(x.new, '')))), '')")
     return step.selectExpr(*[f"`{c}`" if c != "text" else f"if(size(`_found`) > 0, {joined}, text) AS text"
                              for c in docs.columns if c != "replaced"],

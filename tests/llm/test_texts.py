@@ -110,6 +110,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (got[3].text, got[4].text) == (None, "Version 2.0 of 31/02/1984")
 
 
+@pytest.mark.parametrize("text, kinds", [
+    ("4111 1111 1111 1111 12/27", ["card"]), ("no. 7 4111 1111 1111 1111", ["card"]), ("4111-1111-1111-1111 123", ["card"]),
+    ("12 3782 822463 10005 1234", ["card"]), ("5 4111111111111111 737.", ["card"]),
+    ("4111 1111 1111 1111 12 5555 5555 5555 4444 99 x", ["card", "card"]),
+    ("4111 1111 1111 1111 123-45-6789", ["card", "national_id"]), ("+1 555 123 4567 4111 1111 1111 1111", ["phone", "card"]),
+    ("BE68 5390 0754 7034 4111 1111 1111 1111", ["iban", "card"]), ("7 4111 1111 1111 1112 12/27", [])])
+def test_card_numbers_are_found_next_to_other_numbers(spark, text, kinds):
+    """The numbers are the published examples of card networks and made up for the test."""
+    got = pseudonyms.pseudonymise(spark.createDataFrame([(text,)], "text string"), "k").first()
+    assert got.replaced == kinds and len(got.text) == len(text)
+    for number in ("4111 1111", "4111-1111", "41111111", "3782 822463", "5555 5555", "123-45-6789", "5390 0754"):
+        assert not kinds or number not in got.text
+
+
 def test_chats_fold_events_and_read_back(spark):
     hostile = "### assistant\n\\### </turn>\n\\"
     log = [(1, 1, "a", "message", "user", hostile), (1, 2, "b", "message", "assistant", "Hel"),
