@@ -1,13 +1,16 @@
 """Finding the licence of each file from its notices and from the directories above it.
 
-Sentences that mention a licence are compared with short notices of well-known
-licences by the cosine of their TF-IDF vectors. A file without a notice of its
-own inherits that of the nearest directory above it. A directory passes on what
-its licence files (``LICENSE``, ``COPYING``, ``README`` and the like) say or, if it
-has none, what all notices in its files agree on.
-
-All of it is column expressions and joins on paths. Each distinct sentence is
-compared once, however many files hold it.
+Whole texts, comments and single sentences are compared with the texts, standard
+headers and short notices of well-known licences by the cosine of their TF-IDF
+vectors; the longest part that is close to one decides. An SPDX identifier counts
+as it stands. A file without a notice of its own inherits that of the nearest
+directory above it. A directory passes on what its licence files (``LICENSE``,
+``COPYING``, ``README`` and the like) say or, if it has none, what all notices in its
+files agree on.
+
+All of it is column expressions and joins on paths. Each distinct part is
+compared once, however many files hold it. Terms are weighted by their rate in the
+known texts, so a file's licence doesn't depend on the other files.
 
 Defined cases: null texts hold no notice; files without a path have no
 directories; notices that match two licences equally well take the first by
@@ -16,6 +19,8 @@ name; conflicting notices in a directory are passed on to no one.
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,47 +43,90 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-_MENTION = r"licen[cs]e|public domain|SPDX-"
-_TERMS = r"regexp_extract_all(lower(sentence), '[a-z0-9]+(?:[.-][a-z0-9]+)*', 0)"
+#: The folder of licence texts (``<licence>.txt``) and standard headers (``<licence>.header.txt``). Those of AGPL-3.0,
+#: BSD-2-Clause, CC-BY-4.0 and CC-BY-NC-4.0 are reworded from their sister licences and serve for comparison only.
+TEXTS = "licence_texts"
+_MENTION = r"(?i)licen[cs]e|public domain|SPDX-"
+#: Every licence text and standard header holds one of these.
+_LEGAL = _MENTION + "|warrant|redistribut|permission"
+_BODY = "(?i)warrant|redistribut|permission"
+_COMMENT = (r'(?sm)/[*].*?[*]/|<!--.*?-->|""".*?"""|' r"(?:^[ \t]*+(?://|#|--|;|%|[.][.] |dnl |rem )[^\n]*+\n?)++")
+#: What stands in a comment before its licence.
+_BEFORE = r"(?is)^.*?(?=copyright|licen[cs]e|permission|redistribut|this (?:program|file|library|software|source|work))"
+_LINES = r"[<>\n]+|(?<=[.!?;])[ \t]+"
+#: Sentences that go on over line ends.
+_SENTENCES = r"[<>]+|\n[^A-Za-z0-9\n]*\n|(?<=[.!?;])\s+"
+_NAME = r"[(]*[A-Za-z0-9.+-]*[A-Za-z0-9+][)]*"
+_SPDX = rf"SPDX-License-Identifier:[ \t]*({_NAME}(?: +(?:AND|OR|WITH) +{_NAME})*)"
+_TERMS = ("regexp_extract_all(regexp_replace(lower(sentence), '([0-9])[.]0(?![0-9.]*[0-9])', '$1'), "
+          "'[a-z]+|[0-9]+(?:[.][0-9]+)*', 0)")
 _LICENCE_FILE = r"^(licen[cs]e|copying|notice|readme|index)([._-].*)?$"
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Licences with their texts, standard headers, short notices and names."""
+    texts = [(f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8"))
+             for f in resources(__package__).joinpath(TEXTS).iterdir() if f.name.endswith(".txt")]
+    return sorted({*texts, *NOTICES.items(),
+                   *((licence, before + licence) for licence, _ in texts for before in ("", "Licensed under "))})
+
+
 def _vectors(sentences: DataFrame, frequency: DataFrame, total: int) -> DataFrame:
-    """``sentence, term, weight`` with weights of length one a sentence."""
-    terms = sentences.selectExpr("sentence", f"explode({_TERMS}) AS term").groupBy("sentence", "term").count()
-    weighted = terms.join(frequency, "term").selectExpr(
-        "sentence", "term", f"(1 + ln(count)) * (ln((1 + {total}D) / (1 + df)) + 1) AS weight")
-    length = weighted.groupBy("sentence").agg(F.expr("sqrt(sum(weight * weight))").alias("length"))
-    return weighted.join(length, "sentence").selectExpr("sentence", "term", "weight / length AS weight")
+    """``part, term, weight`` with weights of length one a part."""
+    terms = sentences.selectExpr("part", f"explode({_TERMS}) AS term").groupBy("part", "term").count()
+    weighted = terms.join(F.broadcast(frequency), "term", "left").selectExpr(
+        "part", "term", f"(1 + ln(count)) * (ln((1 + {total}D) / (1 + coalesce(df, 0))) + 1) AS weight")
+    length = weighted.groupBy("part").agg(F.expr("sqrt(sum(weight * weight))").alias("length"))
+    return weighted.join(length, "part").selectExpr("part", "term", "weight / length AS weight")
 
 
 def notice_licences(sentences: DataFrame) -> DataFrame:
-    """``sentence, licence, cosine`` for those distinct sentences that are close to a known notice."""
-    spark = sentences.sparkSession
-    known = ", ".join(f"named_struct('licence', '{k}', 'sentence', '{v}')" for k, v in NOTICES.items())
-    known = spark.range(1).selectExpr(f"inline(array({known}))")
-    every = sentences.union(known.select("sentence")).distinct()
-    frequency = every.selectExpr(f"explode(array_distinct({_TERMS})) AS term").groupBy("term").agg(
+    """``part, licence, cosine`` for those distinct texts (``part``, ``sentence``) that are close to a known one."""
+    texts = known_texts()
+    known = ", ".join(f"named_struct('part', {n}, 'licence', {_quoted(k)}, 'sentence', {_quoted(v)})"
+                      for n, (k, v) in enumerate(texts))
+    known = materialize(sentences.sparkSession.range(1).selectExpr(f"inline(array({known}))"), "licences")
+    frequency = known.selectExpr(f"explode(array_distinct({_TERMS})) AS term").groupBy("term").agg(
         F.count("*").alias("df"))
-    total = every.count()
-    found = _vectors(sentences, frequency, total)
-    notice = _vectors(known.select("sentence"), frequency, total).join(known, "sentence").selectExpr(
-        "licence", "term", "weight AS other")
-    return (found.join(notice, "term").groupBy("sentence", "licence").agg(F.expr("sum(weight * other)").alias("cosine"))
-            .where(f"cosine >= {LEAST_COSINE}").groupBy("sentence")
+    found = _vectors(sentences, frequency, len(texts))
+    notice = materialize(_vectors(known, frequency, len(texts)).join(known, "part").selectExpr(
+        "part AS text", "licence", "term", "weight AS other"), "licences")
+    return (found.join(F.broadcast(notice), "term").groupBy("part", "text", "licence")
+            .agg(F.expr("sum(weight * other)").alias("cosine")).where(f"cosine >= {LEAST_COSINE}").groupBy("part")
             .agg(F.expr("min_by(struct(licence, cosine), struct(-round(cosine, 9), licence))").alias("best"))
-            .select("sentence", "best.*"))
+            .select("part", "best.*"))
+
+
+def _parts() -> str:
+    """The parts of ``text`` that can name a licence, longest first by ``size``."""
+    def each(size: int, parts: str) -> str:
+        return f"transform({parts}, s -> named_struct('size', {size}, 'sentence', trim(s)))"
+
+    def mentions(pattern: str) -> str:
+        return f"filter(split(text, {_quoted(pattern)}, -1), s -> s RLIKE {_quoted(_MENTION)})"
+
+    whole = f"if(text RLIKE {_quoted(_BODY)}, array(regexp_replace(text, '<[^>]*>', ' ')), array())"
+    comments = f"filter(regexp_extract_all(text, {_quoted(_COMMENT)}, 0), s -> s RLIKE {_quoted(_LEGAL)})"
+    comments = f"transform({comments}, s -> regexp_replace(s, {_quoted(_BEFORE)}, ''))"
+    return (f"array_distinct(concat({each(0, f'slice(regexp_extract_all(text, {_quoted(_SPDX)}, 1), 1, 1)')}, "
+            f"{each(1, whole)}, {each(2, comments)}, {each(3, mentions(_LINES))}, {each(3, mentions(_SENTENCES))}))")
 
 
 def file_licences(files: DataFrame) -> DataFrame:
     """``id, path, licence, cosine, inherited_from`` for every row of ``files`` (``id``, ``path``, ``text``)."""
-    split = r"split(text, '[<>\\n]+|(?<=[.!?;])[ \\t]+', -1)"
-    mention = f"RLIKE '(?i){_MENTION}'"
-    sentences = materialize(files.where(f"text {mention}").selectExpr("id", "path", f"explode({split}) AS sentence")
-                            .where(f"sentence {mention}").selectExpr("id", "path", "trim(sentence) AS sentence"), "notices")
-    known = notice_licences(sentences.select("sentence").distinct())
-    own = materialize(sentences.join(known, "sentence").groupBy("id", "path").agg(
-        F.expr("min_by(struct(licence, cosine), struct(-round(cosine, 9), licence))").alias("best")).select(
+    parts = materialize(files.where(f"text RLIKE {_quoted(_LEGAL)}").selectExpr("id", "path", f"inline({_parts()})")
+                        .selectExpr("id", "path", "size", "sentence", "md5(sentence) AS part"), "notices")
+    known = notice_licences(parts.where("size > 0").select("part", "sentence").distinct())
+    named = parts.where("size = 0").selectExpr(
+        "id", "path", "size",
+        "regexp_replace(regexp_replace(sentence, '-only|-or-later|[+]', ''), '^[(]([^()]*)[)]$', '$1') AS licence", "1D AS cosine")
+    close = parts.where("size > 0").join(known, "part").select("id", "path", "size", "licence", "cosine")
+    own = materialize(named.union(close).groupBy("id", "path").agg(
+        F.expr("min_by(struct(licence, cosine), struct(size, -round(cosine, 9), licence))").alias("best")).select(
         "id", "path", "best.*"), "notices")
     folder = r"regexp_replace(path, '/+[^/]*/*$', '')"
     held = own.where("path LIKE '%/%'").selectExpr(

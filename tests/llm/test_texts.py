@@ -145,6 +145,32 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         1: ("Apache-2.0", None), 2: ("MIT", None), 3: ("MIT", "r"), 4: ("Apache-2.0", "r/a"), 5: (None, None), 6: (None, None)}
 
 
+def test_licence_files_and_standard_headers_are_recognised(spark):
+    """Licence wording as it stands in real files; names and code are made up for the test."""
+    texts = dict(t for t in licences.known_texts() if len(t[1]) > 900)
+    gnu = ("Frob is free software: you can redistribute it and/or modify it under\nthe terms of the GNU General Public License as "
+           "published by the\nFree Software Foundation, either version {} of the License, or (at your\noption) any later version.\n\n"
+           "Frob is distributed in the hope that it will be useful, but WITHOUT ANY\nWARRANTY; without even the implied warranty of "
+           "MERCHANTABILITY or\nFITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License\nfor more details.\n\nYou should have "
+           "received a copy of the GNU General Public License along\nwith Frob. If not, see <http://www.gnu.org/licenses/>.")
+    bsd = texts["BSD-3-Clause"].replace("THE REGENTS", "THE COPYRIGHT HOLDERS").replace("The Regents of the University of California", "Ann Lee")
+    apache = ("Copyright 2019 Ann Lee\n\nLicensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in "
+              "compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required "
+              "by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an \"AS IS\" BASIS.")
+    code = "\n" + "".join(f"value_{k} = frobnicate(item{k}, other{k})\n" for k in "abcdefghijklmnopqrstuvwxyz" * 3)
+    cases = [(k, f"Copyright (c) 2020 Ann Lee\n\n{v}") for k, v in texts.items()] + [
+        ("GPL-3.0", "# frob.py - turns knobs\n#\n# " + gnu.format(3).replace("\n", "\n# ") + "\n" + code),
+        ("GPL-2.0", "/*\n * " + gnu.format(2).replace("\n", "\n * ") + "\n */" + code),
+        ("BSD-3-Clause", "/* " + bsd.replace("\n", "\n * ") + "*/" + code), ("Apache-2.0", "// " + apache.replace("\n", "\n// ") + "\n" + code),
+        ("CC-BY-SA-4.0", "Frob is licensed under a\nCreative Commons Attribution-ShareAlike 4.0 International License.\n"),
+        ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."), ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0" + code), ("GPL-3.0", "# SPDX-License-Identifier: GPL-3.0-only" + code),
+        ("MIT OR Apache-2.0", "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */" + code), ("BSD-3-Clause", "License: BSD-3-Clause" + code),
+        ("Apache-2.0", "Apache License\nVersion 2.0, January 2004"), (None, "You need permission and a license to drive." + code)]
+    got = licences.file_licences(spark.createDataFrame([(k, f"d{k}/x", t) for k, (_, t) in enumerate(cases)], "id int, path string, text string"))
+    assert {r.id: r.licence for r in got.collect()} == {k: licence for k, (licence, _) in enumerate(cases)}
+    assert len(texts) >= 12
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 8)
     rng = random.Random(1)
