@@ -14,8 +14,8 @@ links between parts that aren't connected yet are passed on, so a group of
 copies costs about one link a vector, while all links are counted.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite
-components link with nothing, nor do vectors of another length than most;
-repeated rows count as vectors of their own.
+components link with nothing; vectors of different lengths don't link with each other, and each
+length is joined on its own; repeated rows count as vectors of their own.
 """
 
 from __future__ import annotations
@@ -167,29 +167,15 @@ def _join(cosine: float):
     return run
 
 
-def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id``, ``embedding``).
-
-    ``n_links`` counts the other vectors with a cosine of at least ``cosine``;
-    ``component_id`` is the smallest id that links lead to; that vector is kept.
-    """
-    spark = vectors.sparkSession
-    rows = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
-    fit = ("embedding IS NOT NULL AND vec_id IS NOT NULL AND exists(embedding, x -> x <> 0D) AND "
-           "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
-    sound = rows.where(fit)
-    dims = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-    if dims is None:
-        return rows.select("vec_id", *alone)
-    fit = f"{fit} AND size(embedding) = {dims['n']}"
-    members = materialize(rows.where(fit), "vectors")
+def _near_of_one_length(rows: DataFrame, cosine: float) -> DataFrame:
+    """``vec_id, n_links, component_id`` for vectors of the same length, none of them null or zero."""
+    members = materialize(rows, "vectors")
     distinct = materialize(members.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")),
                            "vectors")
     count = distinct.count()
     wanted = min(MOST_PIVOTS, max(1, count // BLOCK_ROWS))
     drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("embedding").toArrow()["embedding"]
-    pivots = spark.sparkContext.broadcast(_unit(drawn.combine_chunks()))
+    pivots = rows.sparkSession.sparkContext.broadcast(_unit(drawn.combine_chunks()))
     homes = distinct.select("embedding").mapInArrow(_homes(pivots), "home int, far double")
     blocks, reach = np.zeros(wanted, np.int64), np.full(wanted, -np.inf)
     for home, n, far in homes.groupBy("home").agg(F.count("*"), F.max("far")).collect():
@@ -203,9 +189,24 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     groups = connected_components(met.where("a <> b").select("a", "b"))
     known = distinct.join(links, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").selectExpr(
         "embedding", "links - 1 AS n_links", "coalesce(component, id) AS component_id")
-    return (members.join(known, "embedding").select("vec_id", "n_links", "component_id")
-            .union(rows.where(f"NOT coalesce({fit}, false)").select("vec_id", *alone[:2]))
-            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
+    return members.join(known, "embedding").select("vec_id", "n_links", "component_id")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id``, ``embedding``).
+
+    ``n_links`` counts the other vectors with a cosine of at least ``cosine``;
+    ``component_id`` is the smallest id that links lead to; that vector is kept.
+    """
+    rows = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
+    fit = ("embedding IS NOT NULL AND vec_id IS NOT NULL AND exists(embedding, x -> x <> 0D) AND "
+           "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
+    lengths = [n for n, count in rows.where(fit).groupBy(F.size("embedding")).count().collect() if count > 1]
+    fit = f"{fit} AND array_contains(array({', '.join(map(str, lengths))}), size(embedding))" if lengths else "false"
+    near = rows.where(f"NOT coalesce({fit}, false)").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    for n in sorted(lengths):
+        near = _near_of_one_length(rows.where(f"{fit} AND size(embedding) = {n}"), cosine).union(near)
+    return near.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,10 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     want = {a: (len(links[a]), group[a], group[a] == a) for a in links} | {k: (0, k, True) for k, _ in odd}
     got = vectors.near_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"))
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.1, 0.0]), (6, [1.0])]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == {
+        1: (1, 1, True), 2: (1, 1, False), 3: (0, 3, True), 4: (1, 4, True), 5: (1, 4, False), 6: (0, 6, True)}
