@@ -12,7 +12,8 @@ their union. The join treats small and large sets differently:
   candidates, whose whole texts are then compared.
 
 The size that parts them is the one with the lowest estimated cost for the sizes
-that the corpus has.
+that the corpus has. With these costs it is three n-grams at most, where the only
+subset is the whole set: all links between different sets come from the lists.
 
 A list isn't expanded into pairs. Each member is compared with the list's first;
 after the components of these links are known, only members of different
