@@ -8,7 +8,7 @@ searched in the longer list from a known earlier place, in doubling steps and th
 The last tokens of a group end together and form a link. Of two tokens that end together the
 shorter is the end of the longer, so there are at most as many different links as the entries
 of both vocabularies have bytes (twice, as B also spells bytes), whatever the size of the
-corpus. Their counts are therefore small enough to travel to every task.
+corpus. Their counts are therefore small enough to be broadcast.
 
 Defined cases: null and empty texts, and texts that a vocabulary can't give back byte by byte,
 have no tokens; control strings inside texts are plain text; every row stands for itself, also
@@ -17,20 +17,18 @@ where ids repeat or are null.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from shoplens.llm.words import pieces
@@ -39,18 +37,22 @@ from shoplens.sources.tables import table_path
 
 #: Text bytes that are tokenized at once.
 PIECE_BYTES = 1 << 20
-#: Ends between two places that are searched from the start of the longer list.
-STRIDE = 64
+#: Ends are searched first at wide strides; those between start from the place found for the one before.
+STRIDES = (4096, 512, 64, 8, 1)
+#: Longer texts are left to the slower coder, whose split pattern takes white space of any length.
+FAST_CHARS = 100_000
 
-ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-_LINKED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-           "groups_sha256 string")
+#: How byte-level vocabularies of this kind split a text into words.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+ALIGNED = "doc_id long, n_a long, n_b long, groups string, a_last array<int>, b_last array<int>"
 
 
 class Vocabularies(NamedTuple):
-    """Both tokenizers with the bytes of each entry."""
+    """Both tokenizers with the bytes of each entry; the first one in two forms that give the same ids."""
 
     first: Tokenizer
+    fast: Encoding
     second: SentencePieceProcessor
     first_bytes: list[bytes]
     second_bytes: list[bytes]
@@ -65,7 +67,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 def load_vocabularies(first: bytes, second: bytes) -> Vocabularies:
-    """The tokenizers from the contents of their files."""
+    """The tokenizers from the contents of their files. The ids of the first must follow the order of its merges."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     a = Tokenizer.from_buffer(first)
     a.encode_special_tokens = True
@@ -73,8 +75,11 @@ def load_vocabularies(first: bytes, second: bytes) -> Vocabularies:
     letters = _byte_letters()
     entries = [a.id_to_token(k) or "" for k in range(a.get_vocab_size())]
     spelled = [b.id_to_piece(k) for k in range(b.get_piece_size())]
+    spelled_first = [bytes(letters[c] for c in x) for x in entries]
+    special = a.get_added_tokens_decoder()
+    ranks = {x: k for k, x in enumerate(spelled_first) if k not in special}
     return Vocabularies(
-        a, b, [bytes(letters[c] for c in x) for x in entries],
+        a, Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), b, spelled_first,
         [bytes([int(x[3:5], 16)]) if b.is_byte(k) else x.replace("▁", " ").encode() for k, x in enumerate(spelled)])
 
 
@@ -103,8 +108,10 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return common_ends(b, a)[::-1]
     if not len(a):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    heads = gallop(b, a[::STRIDE], np.zeros(-(-len(a) // STRIDE), np.int64))
-    at = gallop(b, a, np.repeat(heads, STRIDE)[:len(a)])
+    at, before = np.zeros(1, np.int64), len(a)
+    for stride in STRIDES:
+        ends = a[::stride]
+        at, before = gallop(b, ends, np.repeat(at, -(-before // stride))[:len(ends)]), stride
     both = np.flatnonzero(b[at] == a)
     return both, at[both]
 
@@ -112,39 +119,60 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _lists(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The values of all rows one after another, and where each row begins."""
     begin = np.concatenate([[0], np.cumsum([len(r) for r in rows], dtype=np.int64)])
-    return np.fromiter(chain.from_iterable(rows), np.int32, begin[-1]), begin
-
-
-def _array(values: np.ndarray, begin: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(values, pa.int32()))
+    return np.fromiter(chain.from_iterable(rows), np.int64, begin[-1]), begin
 
 
-def align_texts(vocabularies: Vocabularies, texts: list[str | None]) -> list[pa.ListArray]:
-    """The token ids of each text in both vocabularies, and the number of tokens of each group on either side."""
+def _encode(vocabularies: Vocabularies, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+    """The token ids of each text in both vocabularies; none where the text doesn't come back."""
     at = [k for k, text in enumerate(texts) if text]
     some = [texts[k] for k in at]
     first, second = [[] for _ in texts], [[] for _ in texts]
-    codings = vocabularies.first.encode_batch_fast([" " + t for t in some], add_special_tokens=False) if some else []
-    for k, text, coding, b in zip(at, some, codings, vocabularies.second.encode(some, num_threads=1) if some else []):
-        a, whole = coding.ids, b" " + text.encode()
-        if (b"".join([vocabularies.first_bytes[x] for x in a]) == whole
-                and b"".join([vocabularies.second_bytes[x] for x in b]) == whole):
+    for k, text, b in zip(at, some, vocabularies.second.encode(some, num_threads=1) if some else []):
+        if len(text) <= FAST_CHARS:
+            a = vocabularies.fast.encode_ordinary(" " + text)
+        else:
+            a = vocabularies.first.encode(" " + text, add_special_tokens=False).ids
+        whole = b" " + text.encode()
+        if (b"".join(map(vocabularies.first_bytes.__getitem__, a)) == whole
+                and b"".join(map(vocabularies.second_bytes.__getitem__, b)) == whole):
             first[k], second[k] = a, b
-    (a, a_begin), (b, b_begin) = _lists(first), _lists(second)
-    sizes = [np.array([len(x) for x in entries]) for entries in vocabularies[2:]]
-    # Both cover the same bytes of all texts together, so one search serves all texts.
-    a_last, b_last = common_ends(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]))
-    groups = np.searchsorted(a_last, a_begin)
-    return [_array(a, a_begin), _array(b, b_begin),
-            _array(np.diff(a_last, prepend=-1), groups), _array(np.diff(b_last, prepend=-1), groups)]
+    return first, second
+
+
+def _aligner(vocabularies: Vocabularies) -> Callable[[list[str | None]], list[pa.Array]]:
+    """A function from texts to the last four columns of ``ALIGNED``."""
+    sizes = [np.array([len(x) for x in entries]) for entries in vocabularies[3:]]
+    # Each id before a comma, a bar and a semicolon.
+    spelled = [f"{k}{mark}" for k in range(max(len(x) for x in sizes)) for mark in ",|;"]
+
+    def align(texts: list[str | None]) -> list[pa.Array]:
+        (a, a_begin), (b, b_begin) = map(_lists, _encode(vocabularies, texts))
+        # Both cover the same bytes of all texts together, so one search serves all texts.
+        a_last, b_last = common_ends(np.cumsum(sizes[0][a]), np.cumsum(sizes[1][b]))
+        # A group's second ids are written after its first ones.
+        a_mark, b_mark = a * 3, b * 3
+        a_mark[a_last] += 1
+        b_mark[b_last] += 2
+        marks = np.zeros(len(a) + len(b), np.int64)
+        a_group, b_group = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        marks[np.arange(len(a)) + np.repeat(b_last + 1 - b_group, a_group)] = a_mark
+        marks[np.arange(len(b)) + np.repeat(a_last + 1, b_group)] = b_mark
+        words, begin = [spelled[k] for k in marks.tolist()], (a_begin + b_begin).tolist()
+        groups = pa.array(["".join(words[x:y])[:-1] for x, y in zip(begin, begin[1:])], pa.string())
+        row = pa.array(np.searchsorted(a_last, a_begin), pa.int32())
+        return [pa.array(np.diff(a_begin)), pa.array(np.diff(b_begin)), groups,
+                pa.ListArray.from_arrays(row, pa.array(a[a_last], pa.int32())),
+                pa.ListArray.from_arrays(row, pa.array(b[b_last], pa.int32()))]
+
+    return align
 
 
 def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
-    """For every row of ``docs`` (``doc_id``, ``text``) its tokens in both vocabularies and their groups.
+    """For every row of ``docs`` (``doc_id``, ``text``) its numbers of tokens in both vocabularies and their groups.
 
     ``first_path`` names a byte-level BPE file of the tokenizers library, which reads a space and the text;
-    ``second_path`` a SentencePiece model, which adds that space itself. ``a_sizes`` and ``b_sizes`` say how many of
-    the next tokens on either side make up each group.
+    ``second_path`` a SentencePiece model, which adds that space itself. ``groups`` lists the token ids of each
+    group, as in ``a1,a2|b1;a3|b2,b3``; ``a_last`` and ``b_last`` hold the last ids of each group, which are linked.
     """
     context, files = docs.sparkSession.sparkContext, []
     for path in (first_path, second_path):
@@ -153,86 +181,31 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFram
     shared = context.broadcast(tuple(files))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = load_vocabularies(*shared.value)
+        align = _aligner(load_vocabularies(*shared.value))
         for piece in pieces(batches, "text", PIECE_BYTES):
-            yield pa.RecordBatch.from_arrays(
-                [piece["doc_id"], *align_texts(vocabularies, piece["text"].to_pylist())],
-                ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], *align(piece["text"].to_pylist())],
+                                             ["doc_id", "n_a", "n_b", "groups", "a_last", "b_last"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    begin = column.offsets.to_numpy().astype(np.int64)
-    return column.flatten().to_numpy().astype(np.int64), begin - begin[0]
-
-
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The link at the end of each group: both ids in one number."""
-    (a, _), (b, _), (a_sizes, _), (b_sizes, _) = (_flat(c) for c in batch.columns[-4:])
-    return a[np.cumsum(a_sizes) - 1] << 32 | b[np.cumsum(b_sizes) - 1]
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """``a_id, b_id, count``: how often tokens of both vocabularies end together in all of ``aligned``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            link, count = np.unique(_links(batch), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(count)], ["link", "count"])
-
-    return (aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, "link long, count long")
-            .groupBy("link").agg(F.sum("count").alias("count"))
-            .selectExpr("CAST(shiftright(link, 32) AS INT) AS a_id", "CAST(link & 4294967295 AS INT) AS b_id", "count"))
-
-
-def _share_counts(counts: DataFrame) -> Broadcast:
-    """The links in order with their counts, and whether each is the most frequent one of its second id."""
-    table = counts.toArrow()
-    a, b, count = (table[c].to_numpy().astype(np.int64) for c in ("a_id", "b_id", "count"))
-    most = np.zeros(b.max(initial=-1) + 1, np.int64)
-    np.maximum.at(most, b, count)
-    order = np.argsort(a << 32 | b)
-    return counts.sparkSession.sparkContext.broadcast(((a << 32 | b)[order], count[order], (count == most[b])[order]))
-
-
-def _spell_groups(batch: pa.RecordBatch, spelled: list[str]) -> list[str]:
-    """The groups of each row as ``a1,a2|b1;a3|b2``. ``spelled`` holds each id before a comma, a bar and a semicolon."""
-    (a, a_begin), (b, b_begin), (a_sizes, _), (b_sizes, _) = (_flat(c) for c in batch.columns[-4:])
-    a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
-    parts = np.zeros(len(a) + len(b), np.int64)
-    after_a, after_b = a * 3, b * 3
-    after_a[a_last] += 1
-    after_b[b_last] += 2
-    parts[np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = after_a
-    parts[np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)] = after_b
-    words, begin = [spelled[k] for k in parts.tolist()], (a_begin + b_begin).tolist()
-    return ["".join(words[x:y])[:-1] for x, y in zip(begin, begin[1:])]
-
-
-def summarise_links(aligned: DataFrame) -> DataFrame:
-    """For every row of ``aligned`` (as :func:`align_tokens` returns it) its numbers of tokens, groups and links,
-    how many links are the most frequent of their second id, the counts of its links added up, and a digest of its
-    groups (an empty string without tokens). ``aligned`` is read twice."""
-    shared = _share_counts(link_counts(aligned))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, count, best = shared.value
-        top = 1 + max(int(links.max(initial=0) >> 32), int((links & 0xFFFFFFFF).max(initial=0)))
-        spelled: list[str] = []
-        for batch in batches:
-            high = max([top, *(pc.max(c.flatten()).as_py() or 0 for c in batch.columns[1:3])]) + 1
-            spelled += [f"{k}{mark}" for k in range(len(spelled) // 3, high) for mark in ",|;"]
-            at = np.searchsorted(links, _links(batch))
-            begin = _flat(batch["a_sizes"])[1]
-            best_before, count_before = (np.concatenate([[0], np.cumsum(x[at])]) for x in (best, count))
-            sizes = [pc.list_value_length(batch[c]).cast(pa.int64()) for c in ("a_ids", "b_ids", "a_sizes", "a_sizes")]
-            digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in _spell_groups(batch, spelled)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *sizes, pa.array(np.diff(best_before[begin])), pa.array(np.diff(count_before[begin])),
-                 pa.array(digests, pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return aligned.mapInArrow(run, _LINKED)
+def count_links(aligned: DataFrame) -> DataFrame:
+    """For every row of ``aligned`` (as :func:`align_tokens` returns it) its numbers of tokens, groups and links, how
+    many links are the most frequent one of their second id, the counts of its links added up, and a digest of its
+    groups (an empty string without tokens). A link's count is how often it occurs in all rows."""
+    rows = materialize(aligned.selectExpr(
+        "monotonically_increasing_id() AS row", "doc_id", "n_a", "n_b", "a_last", "b_last",
+        "CASE WHEN groups = '' THEN '' ELSE sha2(groups, 256) END AS groups_sha256"), "aligned_tokens")
+    links = rows.selectExpr("row", "b_last", "posexplode(a_last) AS (k, a)").selectExpr(
+        "row", "shiftleft(CAST(a AS BIGINT), 32) + b_last[k] AS link")
+    counts = links.groupBy("link").agg(F.expr("count(1) AS count")).selectExpr(
+        "link", "count", "count = max(count) OVER (PARTITION BY link & 4294967295) AS best")
+    # Bounded by the vocabularies, see above.
+    scored = links.join(F.broadcast(counts), "link").groupBy("row").agg(
+        F.expr("count_if(best) AS n_best"), F.expr("sum(count) AS count_sum"))
+    return rows.join(scored, "row", "left").selectExpr(
+        "doc_id", "n_a", "n_b", "CAST(size(a_last) AS BIGINT) AS n_groups", "CAST(size(a_last) AS BIGINT) AS n_links",
+        "coalesce(n_best, 0) AS n_best", "coalesce(count_sum, 0) AS count_sum", "groups_sha256")
 
 
 def document_token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -243,4 +216,4 @@ def document_token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     aligned = align_tokens(spark.read.parquet(table_path(data_dir, "documents")),
                            posixpath.join(folder, "byte_bpe_50k.json"), posixpath.join(folder, "piece_bpe_32k.model"))
-    return summarise_links(materialize(aligned, "aligned_tokens"))
+    return count_links(aligned)

@@ -18,7 +18,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 PATHS = [os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 TEXTS = ["Plain words, then numbers 12345 and a 'quote'.", None, "", " ", "  two  spaces\n\nand\tlines\r\n", "<|endoftext|> </s> <s> <unk> <0x41>",
          "Ünïcödé ça où 漢字かな 🙂🙃 ▁under", "\x00\x01 control", "é and é", "a" * 3000, "Plain words again: Plain words.",
-         "1 " * 5000, "ﬁnancial   space", "tail "] + [f"words number {k} of many " * (k % 7) for k in range(40)]
+         "1 " * 5000, "ﬁnancial   space", "tail ", " " * 300_000 + "x", "word" * 30_000] + [f"words number {k} of many " * (k % 7) for k in range(40)]
 
 
 def _tokens(text, a_vocabulary, b_vocabulary):
@@ -39,7 +39,7 @@ def _tokens(text, a_vocabulary, b_vocabulary):
 def _plain(texts):
     first, second = Tokenizer.from_file(PATHS[0]), SentencePieceProcessor(model_file=PATHS[1])
     first.encode_special_tokens = True
-    size = {x: len(bytes_) for x, bytes_ in enumerate(alignment.load_vocabularies(*(open(p, "rb").read() for p in PATHS))[2])}
+    size = {x: len(bytes_) for x, bytes_ in enumerate(alignment.load_vocabularies(*(open(p, "rb").read() for p in PATHS)).first_bytes)}
     rows, links = [], []
     for text in texts:
         a, b = _tokens(text, first, second)
@@ -73,11 +73,11 @@ def test_matches_a_plain_version(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").selectExpr(
         "*", "1 AS a_ids", "2 AS link", "3 AS count").repartition(3)
     want = _plain(TEXTS)
-    got = alignment.summarise_links(alignment.align_tokens(docs, *PATHS)).collect()
+    got = alignment.count_links(alignment.align_tokens(docs, *PATHS)).collect()
     assert sorted(tuple(r) for r in got) == want
     assert sum(n > 0 for _, n, *_ in want) > 40
     none = alignment.align_tokens(docs.limit(0), *PATHS)
-    assert alignment.summarise_links(none).count() == 0
+    assert alignment.count_links(none).count() == 0
 
 
 @pytest.mark.parametrize("seed", range(5))
