@@ -16,7 +16,7 @@ FUNNEL_COLUMNS = ("visitorid", "total", "views", "add_to_cart", "transactions",
                   "transactions_to_total", "transactions_to_add_to_cart")
 
 
-def _kind_counts() -> list:
+def kind_counts() -> list:
     return [
         count_kind("event", VIEW).alias("views"),
         count_kind("event", ADD_TO_CART).alias("add_to_cart"),
@@ -26,12 +26,12 @@ def _kind_counts() -> list:
 
 def action_counts(events: DataFrame) -> DataFrame:
     """One row: all events, views, cart adds and purchases (rows, not distinct purchases)."""
-    return events.agg(F.expr("count(1) AS total_actions"), *_kind_counts())
+    return events.agg(F.expr("count(1) AS total_actions"), *kind_counts())
 
 
 def visitor_funnel(events: DataFrame) -> DataFrame:
     """Per visitor (null visitor as one group): total, views, add_to_cart, transactions."""
-    return events.groupBy("visitorid").agg(F.expr("count(1) AS total"), *_kind_counts())
+    return events.groupBy("visitorid").agg(F.expr("count(1) AS total"), *kind_counts())
 
 
 def item_funnel(events: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def item_funnel(events: DataFrame) -> DataFrame:
     Combined map-side like the visitor funnel, so a very popular item costs one
     partial row per map task.
     """
-    return events.groupBy("itemid").agg(F.expr("count(1) AS events"), *_kind_counts())
+    return events.groupBy("itemid").agg(F.expr("count(1) AS events"), *kind_counts())
 
 
 def item_conversion(events: DataFrame) -> DataFrame:
