@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shoplens.session import new_work_dir
+from shoplens.session import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -210,6 +210,27 @@ def category_ancestors(tree: DataFrame, strict: bool = False) -> DataFrame:
     return res.resolved.select("categoryid", "ancestorid")
 
 
+def category_branches(tree: DataFrame) -> DataFrame:
+    """(categoryid, branchid): every resolved category with itself and each category above it.
+
+    Distances double from round to round: a category's known ancestors are extended by the
+    known ancestors of the farthest of them, so a chain of depth ``d`` takes about ``log2(d)``
+    rounds. The result has as many rows as the depths of all categories add up to.
+    """
+    resolved = resolve_categories(tree).resolved
+    parents = category_nodes(tree).join(resolved, "categoryid", "left_semi")
+    known = parents.selectExpr("categoryid", "explode(array(struct(categoryid AS branchid, 0 AS steps), "
+                               "struct(parentid AS branchid, 1 AS steps))) AS up")
+    known = materialize(known.selectExpr("categoryid", "up.*").where("branchid IS NOT NULL"), "category_branches")
+    depth, reach = resolved.agg(F.max("depth")).first()[0] or 0, 1
+    while reach < depth:
+        above = known.where("steps > 0").selectExpr("categoryid AS branchid", "branchid AS above", "steps AS more")
+        farther = known.where(F.col("steps") == reach).join(above, "branchid").selectExpr(
+            "categoryid", "above AS branchid", "steps + more AS steps")
+        known, reach = materialize(known.unionByName(farther), "category_branches"), 2 * reach
+    return known.select("categoryid", "branchid")
+
+
 def ancestor_count(ancestors: DataFrame) -> DataFrame:
     """One row: the number of distinct roots the category map reaches."""
     return ancestors.agg(F.count_distinct("ancestorid").alias("ancestors"))
@@ -279,6 +300,11 @@ SELECT ancestorid, CAST(count(*) AS BIGINT) AS categories, CAST(max(depth) AS IN
 FROM ({CATEGORY_DEPTHS_SQL}) GROUP BY ancestorid
 """
 
+CATEGORY_BRANCHES_SQL = _CATEGORY_WALK_SQL + """
+SELECT start AS categoryid, cur AS branchid FROM walk WHERE start IN (
+    SELECT w.start FROM walk w JOIN nodes n ON n.categoryid = w.cur WHERE n.parents = 1 AND n.parentid IS NULL)
+"""
+
 UNRESOLVED_CATEGORIES_SQL = _CATEGORY_WALK_SQL + """
 , last AS (SELECT start, arg_max(cur, depth) AS cur FROM walk GROUP BY start)
 SELECT l.start AS categoryid,

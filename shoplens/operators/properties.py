@@ -62,6 +62,33 @@ def property_profile(props: DataFrame) -> DataFrame:
     )])
 
 
+def latest_properties(props: DataFrame, at_ms: int) -> DataFrame:
+    """Each item's value of every property as of ``at_ms``, with the time it was recorded.
+
+    A record at exactly ``at_ms`` counts. A null value is a value and no older one takes its
+    place. Of several values recorded at the same time the greatest text is taken, null being
+    the smallest. Records without a time, item or property name are left out.
+    """
+    return (props.where(f"ts_ms <= {at_ms} AND itemid IS NOT NULL AND property IS NOT NULL")
+            .groupBy("itemid", "property").agg(F.expr("max(struct(ts_ms, value)) AS latest"))
+            .selectExpr("itemid", "property", "latest.value AS value", "latest.ts_ms AS ts_ms"))
+
+
+def property_periods(props: DataFrame) -> DataFrame:
+    """From when until when each item had each value of a property; the last period has no end.
+
+    Recording a value again unchanged starts no new period. Ties and null values are treated
+    as in :func:`latest_properties`.
+    """
+    recorded = (props.where("ts_ms IS NOT NULL AND itemid IS NOT NULL AND property IS NOT NULL")
+                .groupBy("itemid", "property", "ts_ms").agg(F.expr("max(struct(value)) AS recorded")))
+    # Before an item's first record there is no struct at all, which differs from a struct that holds null.
+    changed = recorded.selectExpr(
+        "*", "lag(recorded) OVER (PARTITION BY itemid, property ORDER BY ts_ms) AS before").where("NOT recorded <=> before")
+    return changed.selectExpr("itemid", "property", "recorded.value AS value", "ts_ms AS from_ms",
+                              "lead(ts_ms) OVER (PARTITION BY itemid, property ORDER BY ts_ms) AS until_ms")
+
+
 def properties_per_item(props: DataFrame) -> DataFrame:
     """Per item (null item as one group): distinct non-null property names, in item order."""
     return (props.groupBy("itemid").agg(F.expr("count(DISTINCT property) AS properties"))
@@ -113,3 +140,27 @@ FROM {ALL_PROPERTIES_SQL} GROUP BY itemid ORDER BY itemid NULLS FIRST
 """
 
 ACTIVE_ITEMS_SQL = "SELECT DISTINCT itemid FROM clickstream"
+
+# The records of the latest time, by a plain comparison with the maximum.
+_RECORDED_SQL = f"""(SELECT * FROM {ALL_PROPERTIES_SQL}
+                     WHERE ts_ms IS NOT NULL AND itemid IS NOT NULL AND property IS NOT NULL)"""
+
+
+def latest_properties_sql(at_ms: int) -> str:
+    return f"""
+WITH r AS (SELECT * FROM {_RECORDED_SQL} WHERE ts_ms <= {at_ms}),
+latest AS (SELECT itemid, property, max(ts_ms) AS ts_ms FROM r GROUP BY itemid, property)
+SELECT r.itemid, r.property, max(r.value) AS value, r.ts_ms
+FROM r JOIN latest USING (itemid, property, ts_ms) GROUP BY r.itemid, r.property, r.ts_ms
+"""
+
+
+PROPERTY_PERIODS_SQL = f"""
+WITH r AS (SELECT itemid, property, ts_ms, max(value) AS value FROM {_RECORDED_SQL} GROUP BY ALL),
+changed AS (SELECT * FROM r WHERE NOT EXISTS (
+    SELECT 1 FROM r b WHERE b.itemid = r.itemid AND b.property = r.property AND b.value IS NOT DISTINCT FROM r.value
+    AND b.ts_ms = (SELECT max(p.ts_ms) FROM r p WHERE p.itemid = r.itemid AND p.property = r.property AND p.ts_ms < r.ts_ms)))
+SELECT itemid, property, value, ts_ms AS from_ms,
+       lead(ts_ms) OVER (PARTITION BY itemid, property ORDER BY ts_ms) AS until_ms
+FROM changed
+"""

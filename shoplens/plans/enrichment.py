@@ -44,3 +44,23 @@ def property_recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event and descriptive property: 1 / days since its latest earlier record."""
     return enrich.property_recency_weights(load_clickstream(spark, data_dir),
                                            load_item_properties(spark, data_dir))
+
+
+def events_with_item_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with its item's category, root category and availability as known just before it."""
+    ancestors = hierarchy.category_ancestors(load_category_tree(spark, data_dir))
+    return enrich.events_with_item_state(load_clickstream(spark, data_dir),
+                                         load_item_properties(spark, data_dir), ancestors)
+
+
+def category_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items and events of every category, each branch with all categories below it."""
+    return enrich.category_item_counts(load_clickstream(spark, data_dir), load_item_properties(spark, data_dir),
+                                       hierarchy.category_branches(load_category_tree(spark, data_dir)))
+
+
+def category_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items with the most visitors under every root category."""
+    ancestors = hierarchy.category_ancestors(load_category_tree(spark, data_dir))
+    return enrich.category_top_items(load_clickstream(spark, data_dir),
+                                     load_item_properties(spark, data_dir), ancestors)

@@ -9,6 +9,9 @@ from shoplens.plans.delivery import deliver_tables
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import load_item_properties
 
+# Default time of the catalogue snapshot: 2015-08-02 03:00 UTC.
+SNAPSHOT_MS = 1438484400000
+
 
 def item_property_report(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
@@ -51,3 +54,13 @@ def descriptive_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact record count with sketched distinct items, properties and triples."""
     return activity.approx_property_profile(load_item_properties(spark, data_dir))
+
+
+def item_latest_properties(spark: SparkSession, data_dir: str, at_ms: int = SNAPSHOT_MS) -> DataFrame:
+    """The catalogue as it was known at ``at_ms``: each item's latest value of every property."""
+    return properties.latest_properties(load_item_properties(spark, data_dir), at_ms)
+
+
+def item_property_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each item had each value of a property."""
+    return properties.property_periods(load_item_properties(spark, data_dir))
