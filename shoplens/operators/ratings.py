@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import MS_PER_DAY
 from shoplens.functions.kinds import (
     EVENT_SCORE_DEFAULT,
     EVENT_SCORE_WEIGHTS,
@@ -59,6 +60,24 @@ def unit_rating_means(events: DataFrame) -> DataFrame:
             .agg(F.avg("event_rating").alias("rating")))
 
 
+def recency_ratings(events: DataFrame, at_ms: int) -> DataFrame:
+    """(visitorid, itemid, rating, weight): the mean event score as of ``at_ms``, each event weighted by
+    1 / its age in days. ``weight`` adds up the weights, by which old pairs can be discounted. Events at
+    or after ``at_ms`` are left out."""
+    scored = (_rated(events.where(f"ts_ms < {at_ms}"))
+              .select("visitorid", "itemid", kind_weight("event", EVENT_SCORE_WEIGHTS, EVENT_SCORE_DEFAULT).alias("score"),
+                      F.expr(f"{MS_PER_DAY}D / ({at_ms} - ts_ms) AS weight")))
+    return scored.groupBy("visitorid", "itemid").agg(
+        F.expr("sum(weight * score) / sum(weight) AS rating"), F.expr("sum(weight) AS weight"))
+
+
+def split_ratings(events: DataFrame, at_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Rating triples of the events before ``at_ms``, and those of later events for pairs that have no earlier one."""
+    before = rating_triples(mean_ratings(events.where(f"ts_ms < {at_ms}")))
+    after = rating_triples(mean_ratings(events.where(f"ts_ms >= {at_ms}")))
+    return before, after.join(before, ["visitorid", "itemid"], "left_anti")
+
+
 def rating_triples(ratings: DataFrame) -> DataFrame:
     """Ratings with ids narrowed to INT for the factor model; overflow fails the job."""
     return ratings.select(narrow_to_int("visitorid", "visitorid").alias("visitorid"),
@@ -104,3 +123,12 @@ RATING_TRIPLES_SQL = f"""
 SELECT CAST(visitorid AS INTEGER) AS visitorid, CAST(itemid AS INTEGER) AS itemid, rating
 FROM ({MEAN_RATINGS_SQL})
 """
+
+
+def recency_ratings_sql(at_ms: int) -> str:
+    return f"""
+WITH s AS (SELECT visitorid, itemid, 86400000.0::DOUBLE / ({at_ms} - ts_ms) AS weight,
+                  CASE WHEN event = 'view' THEN 3 WHEN event = 'addtocart' THEN 7 ELSE 10 END AS score
+           FROM clickstream WHERE visitorid IS NOT NULL AND itemid IS NOT NULL AND ts_ms < {at_ms})
+SELECT visitorid, itemid, sum(weight * score) / sum(weight) AS rating, sum(weight) AS weight FROM s GROUP BY ALL
+"""

@@ -13,6 +13,10 @@ from shoplens.plans.delivery import log, report_row
 from shoplens.session import checkpoint_root, materialize, new_work_dir, path_exists
 from shoplens.sources.tables import load_clickstream
 
+# Default time of the recency-weighted ratings, 2015-10-01, and of the split into training and test, 2015-09-01 (UTC).
+RECENCY_MS = 1443657600000
+SPLIT_MS = 1441065600000
+
 
 def event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event scored by its kind: view 3, cart add 7, anything else 10."""
@@ -39,6 +43,11 @@ def unit_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.unit_rating_means(load_clickstream(spark, data_dir))
 
 
+def visitor_item_recency_ratings(spark: SparkSession, data_dir: str, at_ms: int = RECENCY_MS) -> DataFrame:
+    """Per visitor and item, the mean event score weighted by how recent each event is."""
+    return ratings.recency_ratings(load_clickstream(spark, data_dir), at_ms)
+
+
 def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean ratings with 32-bit ids."""
     return ratings.rating_triples(ratings.mean_ratings(load_clickstream(spark, data_dir)))
@@ -123,3 +132,23 @@ def train_rating_model(spark: SparkSession, data_dir: str, model_path: str | Non
     report_row("training error", summary)
     log.info("model saved to %s", model_path)
     return summary
+
+
+def evaluate_rating_model(spark: SparkSession, data_dir: str, split_ms: int = SPLIT_MS) -> DataFrame:
+    """The model's error on pairs that it hasn't seen: trained on the events before ``split_ms``, tested on later ones.
+
+    One row: train_pairs, test_pairs, scored_pairs (test pairs whose visitor and item both occur in
+    training), mse, and baseline_mse, the error of predicting the mean training rating for every pair.
+    Both errors are null where no pair is scored.
+    """
+    checkpoint_root(spark)
+    train, test = ratings.split_ratings(load_clickstream(spark, data_dir), split_ms)
+    train = materialize(train, "training_ratings")
+    test = materialize(test, "test_ratings")
+    pairs, mean = train.agg(F.expr("count(1)"), F.expr("avg(rating)")).first()
+    # Without training ratings there is no model, and nothing to score.
+    scored = (recommend.ratings_with_predictions(recommend.train_als(train), test) if pairs
+              else test.limit(0).withColumn("prediction", F.col("rating")))
+    return scored.agg(F.expr("count(1) AS scored_pairs"), F.expr("avg(power(rating - prediction, 2)) AS mse"),
+                      F.avg(F.pow(F.col("rating") - F.lit(mean), 2)).cast("double").alias("baseline_mse")).selectExpr(
+        f"{pairs}L AS train_pairs", f"{test.count()}L AS test_pairs", "scored_pairs", "mse", "baseline_mse")
