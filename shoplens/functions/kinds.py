@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The three event kinds of the log.
@@ -71,3 +71,13 @@ def kind_weight(event: Column | str, weights: Mapping[str, float | int],
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default))
+
+
+def with_curated_kind(events: DataFrame) -> DataFrame:
+    """The events with their kind freed of white space at its ends and of capitals, and ``reason``: what an event
+    lacks to be usable (``time``, ``visitor``, ``item``, or a known ``kind``), else null."""
+    kind = r"translate(btrim(event, ' \t\r\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    listed = ", ".join(f"'{k}'" for k in KNOWN_KINDS)
+    reason = f"""CASE WHEN ts_ms IS NULL THEN 'time' WHEN visitorid IS NULL THEN 'visitor' WHEN itemid IS NULL THEN 'item'
+                      WHEN coalesce({kind} IN ({listed}), false) THEN NULL ELSE 'kind' END"""
+    return events.withColumns({"reason": F.expr(reason), "event": F.expr(f"CASE WHEN {reason} IS NULL THEN {kind} ELSE event END")})

@@ -23,8 +23,10 @@ from shoplens.functions.kinds import (
     count_kind,
     kind_weight,
 )
+from shoplens.operators.funnel import action_counts
+from shoplens.plans.delivery import report_row
 from shoplens.session import new_work_dir
-from shoplens.sources.tables import CLICKSTREAM, EVENT_FEED, load_event_feed, table_path
+from shoplens.sources.tables import CLICKSTREAM, EVENT_FEED, load_clickstream, load_event_feed, table_path
 from shoplens.streaming import jobs
 from shoplens.streaming.feed import (
     DECODED,
@@ -117,12 +119,12 @@ def daily_count_delta(events: DataFrame) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str, name: str, work: str | None,
-            max_per_trigger: int | None, delta, keys, sums, maxima=()) -> DataFrame:
+            max_per_trigger: int | None, delta, keys, sums=(), maxima=()) -> DataFrame:
     work = work or new_work_dir(spark, name)
     table = posixpath.join(work, "table")
     stream = subscribe(spark, feed_transport(spark, data_dir), max_per_trigger=max_per_trigger,
                        decode=True)
-    jobs.merge_stream(stream, table, posixpath.join(work, "checkpoint"), delta)
+    jobs.merge_stream(stream, table, posixpath.join(work, "checkpoint"), delta, keys, sums, maxima)
     return jobs.read_merged_table(spark, table, keys, sums, maxima)
 
 
@@ -156,6 +158,62 @@ def stream_daily_event_counts(spark: SparkSession, data_dir: str, work: str | No
                    daily_count_delta, ("day", "event"), ("events",))
 
 
+def cart_delta(events: DataFrame) -> DataFrame:
+    """Per visitor and item the last cart add and the last purchase in a batch."""
+    return (events.where(f"event IN ('{ADD_TO_CART}', '{TRANSACTION}')").groupBy("visitorid", "itemid")
+            .agg(F.expr(f"max(CASE WHEN event = '{ADD_TO_CART}' THEN ts_ms END) AS cart_ms"),
+                 F.expr(f"max(CASE WHEN event = '{TRANSACTION}' THEN ts_ms END) AS bought_ms")))
+
+
+def abandoned_carts(pairs: DataFrame) -> DataFrame:
+    """The pairs whose last cart add no purchase has followed."""
+    return (pairs.where("cart_ms IS NOT NULL AND (bought_ms IS NULL OR bought_ms < cart_ms)")
+            .select("visitorid", "itemid", "cart_ms"))
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str, work: str | None = None,
+                           max_per_trigger: int | None = None) -> DataFrame:
+    """Items that a visitor put in the cart and hasn't bought since, with the time of the last cart add.
+
+    The table keeps the last cart add and the last purchase of every pair. A purchase at or after the
+    cart add takes the pair off the list, whichever of the two arrives first.
+    """
+    pairs = _merged(spark, data_dir, "stream_abandoned_carts", work, max_per_trigger, cart_delta,
+                    ("visitorid", "itemid"), maxima=("cart_ms", "bought_ms"))
+    return abandoned_carts(pairs)
+
+
+def stream_daily_top_items(spark: SparkSession, data_dir: str, work: str | None = None,
+                           max_per_trigger: int | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` items with the most different visitors of each day, ties by smaller item id.
+
+    The table keeps who saw which item on which day, so a late record still changes the ranking of its day.
+    """
+    seen = ("day", "itemid", "visitorid")
+    rows = _merged(spark, data_dir, "stream_daily_top_items", work, max_per_trigger,
+                   lambda events: events.select(utc_date("ts_ms").alias("day"), "itemid", "visitorid").distinct(), seen)
+    return (rows.groupBy("day", "itemid").agg(F.expr("count(1) AS visitors")).selectExpr(
+        "day", "CAST(row_number() OVER (PARTITION BY day ORDER BY visitors DESC, itemid) AS INT) AS rank", "itemid", "visitors")
+        .where(F.col("rank") <= k))
+
+
+def curate_event_log(spark: SparkSession, data_dir: str, work: str | None = None,
+                     max_per_trigger: int | None = None) -> DataFrame:
+    """The historical event log and the events of the topic as one clean log without repeats.
+
+    The result is the event log of the folder ``work``, which the batch jobs take as their data folder.
+    Rows and records that can't be used lie in ``quarantine`` there. A later run with the same folder
+    takes up new records only. Action counts of the finished log are reported.
+    """
+    work = work or new_work_dir(spark, "curate_event_log")
+    stream = subscribe(spark, feed_transport(spark, data_dir), max_per_trigger=max_per_trigger)
+    jobs.curate_events(load_clickstream(spark, data_dir), stream, table_path(work, CLICKSTREAM),
+                       posixpath.join(work, "quarantine"), posixpath.join(work, "checkpoint"))
+    curated = load_clickstream(spark, work)
+    report_row("curated events", action_counts(curated))
+    return curated
+
+
 TOPIC_LOG_SQL = 'SELECT topic, partition, "offset", key, value FROM event_feed'
 
 _DECODED = f"({DECODED_EVENTS_SQL})"
@@ -188,3 +246,24 @@ SELECT CAST(make_timestamp(CAST(floor(ts_ms / 1000) AS BIGINT) * 1000000) AS DAT
        CAST(count(*) AS BIGINT) AS events
 FROM {_DECODED} GROUP BY 1, 2
 """
+
+STREAM_ABANDONED_CARTS_SQL = f"""
+WITH e AS {_DECODED},
+c AS (SELECT visitorid, itemid, max(ts_ms) AS cart_ms FROM e WHERE event = 'addtocart' GROUP BY ALL)
+SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.event = 'transaction' AND e.visitorid = c.visitorid
+                                  AND e.itemid = c.itemid AND e.ts_ms >= c.cart_ms)
+"""
+
+STREAM_DAILY_TOP_ITEMS_SQL = f"""
+WITH v AS (SELECT CAST(make_timestamp(CAST(floor(ts_ms / 1000) AS BIGINT) * 1000000) AS DATE) AS day, itemid,
+                  count(DISTINCT visitorid) AS visitors FROM {_DECODED} GROUP BY 1, 2)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY visitors DESC, itemid) AS INTEGER) AS rank, itemid, visitors
+FROM v QUALIFY rank <= 10
+"""
+
+CURATED_EVENTS_SQL = f"""
+SELECT DISTINCT ts_ms, visitorid, lower(trim(event, E' \\t\\r\\n')) AS event, itemid, transactionid
+FROM (SELECT * FROM clickstream UNION ALL SELECT ts_ms, visitorid, event, itemid, transactionid FROM {_DECODED})
+WHERE ts_ms IS NOT NULL AND visitorid IS NOT NULL AND itemid IS NOT NULL
+  AND lower(trim(event, E' \\t\\r\\n')) IN ('view', 'addtocart', 'transaction')
+"""

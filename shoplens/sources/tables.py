@@ -11,10 +11,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shoplens.session import path_exists
 from shoplens.sources import schemas
 from shoplens.sources.files import read_events, union_properties
 
 CLICKSTREAM = "clickstream"
+ITEM_PROPERTIES = "item_properties"
 ITEM_PROPERTY_PARTS = ("item_properties_1", "item_properties_2")
 CATEGORY_TREE = "category_tree"
 EVENT_FEED = "event_feed"
@@ -47,8 +49,12 @@ def load_clickstream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_item_properties(spark: SparkSession, folder: str,
-                         parts: tuple[str, ...] = ITEM_PROPERTY_PARTS) -> DataFrame:
-    """The property history, both files read under one schema and concatenated."""
+                         parts: tuple[str, ...] | None = None) -> DataFrame:
+    """The property history under one schema: the one table ``item_properties`` where the folder
+    has it, else both of its parts concatenated."""
+    if parts is None:
+        whole = path_exists(spark, table_path(folder, ITEM_PROPERTIES))
+        parts = (ITEM_PROPERTIES,) if whole else ITEM_PROPERTY_PARTS
     return union_properties(*[read_table(spark, folder, p, schemas.ITEM_PROPERTIES) for p in parts])
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import path_exists
 from shoplens.sources.schemas import TOPIC_RECORDS
 from shoplens.streaming.feed import decode_events
 
@@ -45,7 +46,9 @@ def publish_lines(lines: DataFrame, transport: Transport, topic: str = DEFAULT_T
 
     Kafka: the batch sink sends with ``acks=all`` and no retries and flushes
     each task's producer before the task commits. Files: the records are
-    appended with the writing task as partition and increasing offsets.
+    appended with the writing task as partition, and offsets continue after the
+    highest one in the folder, so positions stay unique and rise from publish to
+    publish. Only one publisher at a time may write to a folder.
     """
     messages = lines.select(F.lit(None).cast("string").alias("key"), F.col("value").cast("string"))
     if transport.kind == KAFKA:
@@ -56,10 +59,15 @@ def publish_lines(lines: DataFrame, transport: Transport, topic: str = DEFAULT_T
             writer = writer.option(key, value)
         writer.save()
     elif transport.kind == FILES:
+        first = 0
+        if path_exists(lines.sparkSession, transport.location):
+            stored = lines.sparkSession.read.schema(TOPIC_RECORDS).parquet(transport.location)
+            first = stored.agg(F.expr("coalesce(max(offset) + 1, 0)")).first()[0]
         records = messages.select(
             F.lit(topic).alias("topic"),
             F.spark_partition_id().cast("int").alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            # The lower 33 bits count the rows of a task.
+            F.expr(f"{first}L + (monotonically_increasing_id() & {2 ** 33 - 1}L) AS offset"),
             "key", "value",
             F.current_timestamp().alias("broker_ts"))
         records.write.mode("append").options(**transport.options).parquet(transport.location)

@@ -14,7 +14,7 @@ from shoplens.sources.tables import load_clickstream, load_event_feed
 from shoplens.streaming import feed, jobs
 from shoplens.streaming.transport import FILES, Transport, publish_lines, read_topic, subscribe
 from shoplens.plans import streams
-from tests.helpers import multiset, rows
+from tests.helpers import events_df, multiset, rows
 
 # Made-up topic lines covering every decoding rule.
 LINES = [
@@ -118,6 +118,17 @@ def test_publish_then_read_back(spark, tmp_path):
                                                                      "timestamp,x")])
 
 
+def test_positions_stay_unique_and_rise_over_publishes(spark, tmp_path):
+    transport = Transport(FILES, str(tmp_path / "topic"))
+    last = -1
+    for n in range(3):
+        publish_lines(spark.range(20, numPartitions=3).selectExpr(f"concat('{n}-', id) AS value"), transport)
+        new = read_topic(spark, transport).where(f"value LIKE '{n}-%'")
+        assert new.agg(F.min("offset")).first()[0] > last
+        last = new.agg(F.max("offset")).first()[0]
+    assert read_topic(spark, transport).select("partition", "offset").distinct().count() == 60
+
+
 def test_late_records_update_their_own_day_across_restarts(spark, tmp_path):
     # Made-up topic lines: the second run brings a record for an earlier day.
     topic = str(tmp_path / "topic")
@@ -213,3 +224,66 @@ def test_merged_table_counts_once_after_a_batch_that_failed(spark, small_dir, tm
     got = rows(jobs.read_merged_table(spark, f"{work}/t", (), (
         "total_actions", "views", "add_to_cart", "transactions")))
     assert got == rows(streams.action_count_delta(feed.decode_events(stored)))
+
+
+def test_carts_leave_the_table_when_bought(spark, tmp_path):
+    # Made-up topic lines, a batch for each list; the table is compacted after every second one.
+    batches = [["10,1,addtocart,7,", "10,2,addtocart,7,", "30,3,transaction,7,5", "10,4,Addtocart,7,"],
+               ["10,1,transaction,7,1", "9,2,transaction,7,2", "30,3,addtocart,7,"],
+               ["20,1,addtocart,7,", "10,5,addtocart,7,", "nonsense"], ["20,5,transaction,7,3", "20,1,addtocart,7,"]]
+    topic, work, keys = str(tmp_path / "topic"), str(tmp_path / "work"), ("visitorid", "itemid")
+    calls, seen = [], []
+
+    def run(delta):
+        stream = subscribe(spark, Transport(FILES, topic), decode=True)
+        jobs.merge_stream(stream, f"{work}/t", f"{work}/ck", delta, keys, maxima=("cart_ms", "bought_ms"), compact_every=2)
+
+    def failing(batch):
+        # The batch that would be compacted stops after its rows and a half-written compaction.
+        streams.cart_delta(batch).write.parquet(f"{work}/t/batch_id=3")
+        streams.cart_delta(batch).write.parquet(f"{work}/t-compacted/batch_id=3")
+        calls.append(1)
+        raise RuntimeError("stopped midway")
+
+    for n, lines in enumerate(batches):
+        _append(records(spark, lines, partition=n), topic)
+        if n == 3:
+            with pytest.raises(StreamingQueryException):
+                run(failing)
+        run(streams.cart_delta)
+        pairs = jobs.read_merged_table(spark, f"{work}/t", keys, maxima=("cart_ms", "bought_ms"))
+        seen.append(sorted(rows(streams.abandoned_carts(pairs))))
+    assert calls == [1]
+    assert seen == [[(1, 7, 10), (2, 7, 10)], [(2, 7, 10)], [(1, 7, 20), (2, 7, 10), (5, 7, 10)], [(1, 7, 20), (2, 7, 10)]]
+    assert {r[0] for r in spark.read.parquet(f"{work}/t-compacted").select("batch_id").distinct().collect()} == {1, 3}
+
+
+def test_curated_log_is_the_same_after_failures_and_reruns(spark, tmp_path, monkeypatch):
+    # Made-up events and topic lines.
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    history = [(10, 1, " View\n", 7, None), (10, 1, "view", 7, None), (20, 1, "transaction", 7, 5), (None, 1, "view", 7, None),
+               (10, None, "view", 7, None), (10, 1, "view", None, None), (10, 1, "search", 7, None), (10, 1, None, 7, None)]
+    events_df(spark, history).write.parquet(f"{data}/clickstream.parquet")
+    topic = f"{data}/event_feed.parquet"
+    _append(records(spark, ["10,1,VIEW,7,", "20,1,transaction,7,5", "20,1,transaction,7,6", "x"]), topic)
+    _append(records(spark, ["20,1,transaction,7,6", "30,2,addtocart,7,NA", "30,2,wishlist,7,"], partition=1), topic)
+    want = [(10, 1, "view", 7, None), (20, 1, "transaction", 7, 5), (20, 1, "transaction", 7, 6), (30, 2, "addtocart", 7, None)]
+    whole, calls = jobs.quarantine_records, []
+
+    def failing(batch):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped midway")
+        return whole(batch)
+
+    monkeypatch.setattr(jobs, "quarantine_records", failing)
+    with pytest.raises(StreamingQueryException):
+        streams.curate_event_log(spark, data, work, max_per_trigger=1)
+    for _ in range(2):
+        assert multiset(rows(streams.curate_event_log(spark, data, work, max_per_trigger=1))) == multiset(want)
+    more = "40,3,view,7,"
+    _append(records(spark, [more, more, "10,1,view,7,"], partition=2), topic)
+    assert multiset(rows(streams.curate_event_log(spark, data, work))) == multiset(want + [(40, 3, "view", 7, None)])
+    reasons = spark.read.parquet(f"{work}/quarantine/events").groupBy("reason").count().collect()
+    assert sorted(map(tuple, reasons)) == [("item", 1), ("kind", 3), ("time", 1), ("visitor", 1)]
+    assert spark.read.parquet(f"{work}/quarantine/records").count() == 1
