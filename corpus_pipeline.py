@@ -35,8 +35,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data; the key is the setting ``spark.shoplens.pseudonymKey``."""
-    key = spark.conf.get("spark.shoplens.pseudonymKey", "corpus")
+    """All documents with pseudonyms for personal data. The key is the setting ``spark.shoplens.pseudonymKey``;
+    without it, a random key is used once and forgotten."""
+    key = spark.conf.get("spark.shoplens.pseudonymKey", None)
     hidden = pseudonyms.pseudonymise(docs, key).select(docs.columns)
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
