@@ -19,7 +19,7 @@ the share of label 1.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.examples import collect_features, fit_logistic, held_out, labelled_sample, logistic
 from shoplens.llm.words import pieces, split_words
+from shoplens.session import materialize
 from shoplens.sources.tables import table_path
 
 #: Most labelled rows that serve as examples.
@@ -76,21 +77,25 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(words.row, len(terms)), np.stack(terms, axis=1).ravel()
 
 
-def _codes(texts: pa.Array) -> list[np.ndarray]:
-    row, code = _terms(texts)
-    return np.split(code, np.cumsum(np.bincount(row, minlength=len(texts)))[:-1])
-
-
-def _telling(rows: list[np.ndarray], label: np.ndarray) -> np.ndarray:
-    """The sorted codes of words that are more frequent in toxic examples."""
-    distinct = [np.unique(r) for r in rows]
-    code, at = np.unique(np.concatenate(distinct), return_inverse=True)
-    toxic = np.bincount(at, np.repeat(label, [len(r) for r in distinct]), len(code))
-    total = np.bincount(at, minlength=len(code))
-    ones, zeros = label.sum(), len(label) - label.sum()
-    rate = total / len(label)
-    error = np.sqrt(rate * (1 - rate) * (1 / ones + 1 / zeros)) + 1e-12
-    return code[((toxic / ones - (total - toxic) / zeros) / error >= TELLING) & (total >= LEAST_EXAMPLES) & (code > 0)]
+def _telling(sample: DataFrame, ones: int, zeros: int) -> np.ndarray:
+    """The sorted codes of words that are more frequent in toxic examples, of which there are ``ones``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            row, code = _terms(piece["text"])
+            order = np.lexsort((row, code))
+            row, code = row[order], code[order]
+            new = np.append(True, (row[1:] != row[:-1]) | (code[1:] != code[:-1]))[:len(row)]
+            code, first, total = np.unique(code[new], return_index=True, return_counts=True)
+            toxic = np.add.reduceat(piece["label"].to_numpy()[row[new]], first) if len(first) else first
+            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(toxic, pa.int64()), pa.array(total)],
+                                             ["code", "toxic", "total"])
+
+    counts = sample.select("label", "text").mapInArrow(run, "code long, toxic long, total long").groupBy("code").agg(
+        F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    rate, both = f"(total / {ones + zeros})", f"(1 / {ones} + 1 / {zeros})"
+    telling = counts.where(f"code <> 0 AND total >= {LEAST_EXAMPLES} AND (toxic / {ones} - (total - toxic) / {zeros})"
+                           f" / (sqrt({rate} * (1 - {rate}) * {both}) + 1e-12) >= {TELLING}")
+    return np.sort(telling.select("code").toArrow()["code"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 def _known(code: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,15 +153,28 @@ def _vote(index: Index, ids: np.ndarray, cosine: np.ndarray) -> float:
     return float(cosine @ index.label[ids]) / NEIGHBOURS
 
 
+def _places(words: np.ndarray) -> Callable[[pa.Array], list[np.ndarray]]:
+    """A function from texts to where their words are in ``words``, one array a text."""
+    def find(texts: pa.Array) -> list[np.ndarray]:
+        row, code = _terms(texts)
+        own, at = _known(code, words)
+        return np.split(at.astype(np.int32), np.cumsum(np.bincount(row[own], minlength=len(texts)))[:-1])
+
+    return find
+
+
 def fit(docs: DataFrame, sample: DataFrame, share: float) -> Index:
-    rows, label, ids = collect_features(sample, _codes, np.uint64)
-    both = 0 < label.sum() < len(label)
-    words = _telling(rows, label) if both else np.zeros(0, np.uint64)
+    """The index over ``sample`` (``doc_id``, ``text``, ``label``). Words are counted by Spark, so that only the
+    telling ones of each example come to the driver, however long the texts are."""
+    sample = materialize(sample.select("doc_id", F.col("label").cast("int").alias("label"), "text"), "examples")
+    ones, zeros = sample.agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")).first()
+    both = ones > 0 and zeros > 0
+    words = _telling(sample, ones, zeros) if both else np.zeros(0, np.uint64)
+    rows, label, ids = collect_features(sample, _places(words), np.int32)
     counts = _frequencies(docs, words)
     idf = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1
     blocks = -(-len(rows) // BLOCK)
-    entries = [(w, k, x) for k, r in enumerate(rows) if len(at := _known(r, words)[1])
-               for w, x in zip(*_vector(at, idf))]
+    entries = [(w, k, x) for k, r in enumerate(rows) if len(r) for w, x in zip(*_vector(r, idf))]
     word, example, weight = (np.array(x) for x in zip(*entries)) if entries else (np.zeros(0, np.int64),) * 3
     place = word * blocks + example // BLOCK
     order = np.argsort(place * BLOCK + example % BLOCK)
@@ -172,9 +190,8 @@ def fit(docs: DataFrame, sample: DataFrame, share: float) -> Index:
         return index
     votes = np.zeros(len(rows))
     for k, r in enumerate(rows):
-        at = _known(r, words)[1]
-        if len(at):
-            votes[k] = _vote(index, *nearest(index, *_vector(at, idf), leave=k))
+        if len(r):
+            votes[k] = _vote(index, *nearest(index, *_vector(r, idf), leave=k))
     return index._replace(curve=fit_logistic(votes, label, share))
 
 
