@@ -39,7 +39,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -269,6 +269,42 @@ def _meet(limit: int):
     return run
 
 
+def signatures(row: np.ndarray, code: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each set the parity of its codes in each of some places, twice as many as codes (a power of two).
+
+    Two sets differ in at least as many codes as their signatures do in bits.
+    """
+    bits = 1 << np.maximum(np.ceil(np.log2(np.maximum(2 * size, 1))), 6).astype(np.int64)
+    end = np.cumsum(bits)
+    place = (end - bits)[row] + (code & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(place, minlength=end[-1] if len(end) else 0) & 1, bitorder="little").tobytes()
+    return [packed[b - n:b] for b, n in zip((end // 8).tolist(), (bits // 8).tolist())]
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in _texts(batches):
+        row, code, size = shingle_sets(split_words(piece["text"], fold_case=True), piece.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [piece["node"], piece["text"], pa.array(size), pa.array(signatures(row, code, size), pa.binary())],
+            ["node", "text", "size", "signature"])
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that can be similar by their signatures."""
+    for batch in batches:
+        stay = []
+        for n, m, x, y in zip(*(batch[c].to_pylist() for c in ("n", "m", "x", "y"))):
+            bits = 8 * min(len(x), len(y))
+            short = [int.from_bytes(z, "little") for z in (x, y)]
+            for k in (0, 1):  # a signature is folded to half its places by adding both halves
+                while short[k] >> bits:
+                    half = 1 << (short[k].bit_length() - 1).bit_length() - 1
+                    short[k] = short[k] >> half ^ short[k] & (1 << half) - 1
+            shared = (n + m - (short[0] ^ short[1]).bit_count()) // 2
+            stay.append(100 * shared >= 75 * (n + m - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(stay, pa.bool_()))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose whole texts are similar enough."""
     for piece in _texts(batches):
@@ -293,7 +329,10 @@ def _worth_reading(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``(a, b)`` of nodes that are similar."""
+    """Those of the pairs ``(a, b)`` of nodes that are similar. Signatures rule out most others before texts travel."""
+    signed = texts.select("node", "size", "signature")
+    pairs = materialize(pairs.select("a", "b").join(signed.toDF("a", "n", "x"), "a").join(signed.toDF("b", "m", "y"), "b")
+                        .mapInArrow(_possible, "a long, b long"), "possible")
     left, right = (_worth_reading(texts, pairs.selectExpr(f"{c} AS node"), "node") for c in ("a", "b"))
     return (pairs.join(right.selectExpr("node AS b", "text AS other"), "b")
             .join(left.selectExpr("node AS a", "text"), "a")
@@ -320,11 +359,8 @@ def _joined(groups: DataFrame | None, links: DataFrame) -> DataFrame:
     return materialize(moved.union(whole.join(groups, "node", "left_anti")), "groups")
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
-
-    ``component_id`` is the smallest id that links lead to, the document's own included.
-    """
+def _grouped_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, key, n, part`` of every row of ``docs``: a hash of its text, the size of its set, and its group."""
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -348,7 +384,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     read = nodes.join(first, "node")
     # Repeated rows of a document go by the columns of the join, so that texts are shuffled once.
     texts = materialize(_worth_reading(docs, read, "doc_id").join(read, ["doc_id", "key"])
-                        .dropDuplicates(["doc_id", "key"]).select("node", "text"), "texts")
+                        .dropDuplicates(["doc_id", "key"]).select("node", "text")
+                        .mapInArrow(_signed, "node long, text string, size long, signature binary"), "texts")
     sure = pairs.where("sure").select("a", "b")
     asked, groups = spark.createDataFrame([], "a long, b long"), None
     for _ in range(FIRST_ROUNDS):
@@ -376,8 +413,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     more = materialize(_similar(rest, texts), "similar")
     if not more.isEmpty():
         groups = _joined(groups, more)
-    # Nodes are codes of sets; a component is named by its smallest document.
-    ids = sets.join(groups, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("part"))
+    return sets.join(groups, "node", "left").select("doc_id", "key", "n", F.coalesce("component", "node").alias("part"))
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+
+    ``component_id`` is the smallest id that links lead to, the document's own included.
+    """
+    # Groups are named by codes of sets; a component is named by its smallest document.
+    ids = _grouped_rows(docs)
     rows = ids.where("n > 0 AND doc_id IS NOT NULL").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return ids.join(rows, "part", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
@@ -385,14 +430,20 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the smallest id stays, of rows that share it one.
+    """The rows of ``docs`` without near duplicates: of each group the row with the smallest id stays.
 
-    Rows without an id stay.
+    Rows that share an id are told apart by their texts, and of rows equal in both one stays. Rows without an id stay.
     """
-    extra = similar_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    kept = docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("_first", first).where("_first = 1 OR doc_id IS NULL").drop("_first")
+    rows = materialize(_grouped_rows(docs).where("doc_id IS NOT NULL"), "grouped_rows")
+    first = rows.where("n > 0").groupBy("part").agg(F.expr("min(struct(doc_id, key)) AS first"))
+    fate = (rows.groupBy("doc_id", "key", "part", "n").agg(F.expr("count(1) > 1 AS repeated")).join(first, "part", "left")
+            .selectExpr("doc_id AS _id", "key AS _text", "repeated AS _repeated", "n > 0 AND first <> struct(doc_id, key) AS _extra"))
+    fate = materialize(fate.where("_repeated OR _extra"), "duplicate_rows")
+    if fate.count() <= MOST_BROADCAST:
+        fate = F.broadcast(fate)
+    told = docs.join(fate, F.expr("CAST(doc_id AS BIGINT) = _id AND xxhash64(CAST(text AS STRING)) = _text"), "left")
+    return (told.where("_id IS NULL").select(docs.columns).union(
+        told.where("_repeated AND NOT _extra").dropDuplicates(["_id", "_text"]).select(docs.columns)))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.llm import chats, leaks, licences, mixture, pseudonyms, repeats, similar, vectors
@@ -96,6 +98,27 @@ def test_mixture_meets_its_targets(spark, docs):
     assert mixture.copies_taken(docs.limit(0)).count() == 0
 
 
+def test_only_copies_go_where_rows_share_an_id(spark):
+    a, b, c = ("one text that stands here only once", "this other text was copied by somebody else", "a third text of some words here")
+    docs = spark.createDataFrame([(7, a), (7, b), (5, b), (5, c), (8, c), (8, c), (9, None), (9, None), (None, a), (1, b + " indeed"),
+                                  (3, "short"), (3, "short"), (3, "text")], "doc_id long, text string")
+    got = sorted(map(str, map(tuple, similar.one_of_each_group(docs).collect())))
+    assert got == sorted(map(str, [(7, a), (1, b + " indeed"), (5, c), (9, None), (None, a), (3, "short"), (3, "text")]))
+
+
+def test_signatures_never_rule_out_similar_sets():
+    rng = random.Random(8)
+    for _ in range(300):
+        codes = rng.sample(range(1 << 40), rng.randrange(2, 400))
+        share = rng.randrange(1, len(codes))
+        sets = [sorted(codes), sorted(codes[:share] + [1 << 41 | k for k in range(rng.randrange(60))])]
+        row = np.repeat([0, 1], [len(x) for x in sets])
+        marks = similar.signatures(row, np.array(sets[0] + sets[1], np.uint64), np.array([len(x) for x in sets]))
+        batch = pa.RecordBatch.from_pylist([{"a": 1, "b": 2, "n": len(sets[0]), "m": len(sets[1]), "x": marks[0], "y": marks[1]}])
+        overlap, union = len(set(sets[0]) & set(sets[1])), len(set(sets[0]) | set(sets[1]))
+        assert next(similar._possible([batch])).num_rows >= (100 * overlap >= 75 * union)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "card 4041894974608795, not 4041894974608796; born 1984-02-29; ip 87.126.137.244; GB82 WEST 1234 5698 7654 32"
     docs = spark.createDataFrame([(1, text), (2, "4041 8949 7460 8795"), (3, None), (4, "Version 2.0 of 31/02/1984")],
