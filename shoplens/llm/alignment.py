@@ -195,6 +195,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     groups (an empty string without tokens). A link's count is how often it occurs in all rows."""
     rows = materialize(aligned.selectExpr(
         "monotonically_increasing_id() AS row", "doc_id", "n_a", "n_b", "a_last", "b_last",
+        "CAST(size(a_last) AS BIGINT) AS n_groups",
         "CASE WHEN groups = '' THEN '' ELSE sha2(groups, 256) END AS groups_sha256"), "aligned_tokens")
     links = rows.selectExpr("row", "b_last", "posexplode(a_last) AS (k, a)").selectExpr(
         "row", "shiftleft(CAST(a AS BIGINT), 32) + b_last[k] AS link")
@@ -204,8 +205,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     scored = links.join(F.broadcast(counts), "link").groupBy("row").agg(
         F.expr("count_if(best) AS n_best"), F.expr("sum(count) AS count_sum"))
     return rows.join(scored, "row", "left").selectExpr(
-        "doc_id", "n_a", "n_b", "CAST(size(a_last) AS BIGINT) AS n_groups", "CAST(size(a_last) AS BIGINT) AS n_links",
-        "coalesce(n_best, 0) AS n_best", "coalesce(count_sum, 0) AS count_sum", "groups_sha256")
+        "doc_id", "n_a", "n_b", "n_groups", "n_groups AS n_links", "coalesce(n_best, 0) AS n_best",
+        "coalesce(count_sum, 0) AS count_sum", "groups_sha256")
 
 
 def document_token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
