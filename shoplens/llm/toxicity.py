@@ -131,19 +131,23 @@ def _vector(at: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def nearest(index: Index, word: np.ndarray, weight: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """The examples with the highest cosines, and these."""
     bound = weight @ index.most[word]
+    order = np.argsort(-bound, kind="stable")
+    order = order[bound[order] > 0]
     ids, cosine = np.zeros(0, np.int64), np.zeros(0)
-    for block in np.argsort(-bound, kind="stable").tolist():
-        if bound[block] <= 0 or len(ids) == NEIGHBOURS and bound[block] < cosine[-1] - 1e-12:
-            break
-        score = np.zeros(BLOCK)
-        for w, x in zip(word.tolist(), weight.tolist()):
-            part = slice(index.begin[w, block], index.begin[w, block + 1])
-            score[index.example[part] - block * BLOCK] += x * index.weight[part]
+    done, step = 0, 2
+    while done < len(order) and not (len(ids) == NEIGHBOURS and bound[order[done]] < cosine[-1] - 1e-12):
+        # The next blocks are read together, ever more of them.
+        blocks = order[done:done + step]
+        done, step = done + step, 2 * step
+        begin = index.begin[word[:, None], blocks].ravel()
+        size = index.begin[word[:, None], blocks + 1].ravel() - begin
+        entry = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+        score = np.bincount(index.example[entry], np.repeat(np.repeat(weight, len(blocks)), size) * index.weight[entry],
+                            len(index.label))
         found = np.flatnonzero(score > 0)
-        ids = np.append(ids, found + block * BLOCK)
+        found = found[found != leave]
+        ids = np.append(ids, found)
         cosine = np.append(cosine, score[found])
-        if leave >= 0:
-            ids, cosine = ids[ids != leave], cosine[ids != leave]
         best = np.lexsort((ids, -cosine.round(12)))[:NEIGHBOURS]
         ids, cosine = ids[best], cosine[best]
     return ids, cosine

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
 import pytest
 
 from shoplens.llm import quality, toxicity
@@ -25,3 +27,25 @@ def test_without_labels_every_text_gets_the_same_score(spark):
     scores = {r.score for r in quality.quality_scores(docs, quality.fit(none, 0.0)).collect()}
     scores |= {r.score for r in toxicity.toxicity_scores(docs, toxicity.fit(docs, none, 0.0)).collect()}
     assert len(scores) <= 2 and all(0 <= s <= 1 for s in scores)
+
+
+def test_blocks_leave_out_no_neighbour(spark):
+    """The neighbours of each text against cosines with all examples. Texts are made up for the test."""
+    rng = random.Random(6)
+    rude = [f"rude{k}" for k in range(12)]
+    rows = [(k, " ".join(rng.choices(rude if k % 2 else rude[:3] + ["nice", "calm", "plain"], k=rng.randrange(1, 9))), k % 2)
+            for k in range(900)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    index = toxicity.fit(sample, sample, 0.5)
+    whole = np.zeros((len(index.label), len(index.words)))
+    for w in range(len(index.words)):
+        entries = slice(index.begin[w, 0], index.begin[w, -1])
+        whole[index.example[entries], w] = index.weight[entries]
+    assert len(index.words) > 5 and whole.any(axis=1).sum() > 400
+    for k in range(0, 900, 7):
+        word = np.flatnonzero(whole[k])
+        if len(word):
+            ids, cosine = toxicity.nearest(index, word, whole[k, word])
+            every = (whole @ whole[k]).round(12)
+            want = np.lexsort((np.arange(len(every)), -every))[:toxicity.NEIGHBOURS]
+            assert ids.tolist() == want[every[want] > 0].tolist() and np.allclose(cosine, every[ids])
