@@ -15,7 +15,7 @@ import logging
 import sys
 
 from shoplens.plans import activity, calendar, categories, enrichment, funnel, properties
-from shoplens.plans import recommendations, session_views, streams
+from shoplens.plans import purchases, recommendations, session_views, streams, visitors
 from shoplens.session import build_session
 from shoplens.sources.files import read_lines
 from shoplens.streaming import jobs
@@ -28,8 +28,8 @@ from shoplens.streaming.transport import (
     subscribe,
 )
 
-JOB_MODULES = (activity, calendar, categories, enrichment, funnel, properties, recommendations,
-               session_views, streams)
+JOB_MODULES = (activity, calendar, categories, enrichment, funnel, properties, purchases,
+               recommendations, session_views, streams, visitors)
 
 
 def _job(name: str):

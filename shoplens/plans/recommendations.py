@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import ratings, recommend
+from shoplens.operators import audience, ratings, recommend
 from shoplens.plans.delivery import log, report_row
 from shoplens.session import checkpoint_root, materialize, new_work_dir, path_exists
 from shoplens.sources.tables import load_clickstream
@@ -152,3 +152,32 @@ def evaluate_rating_model(spark: SparkSession, data_dir: str, split_ms: int = SP
     return scored.agg(F.expr("count(1) AS scored_pairs"), F.expr("avg(power(rating - prediction, 2)) AS mse"),
                       F.avg(F.pow(F.col("rating") - F.lit(mean), 2)).cast("double").alias("baseline_mse")).selectExpr(
         f"{pairs}L AS train_pairs", f"{test.count()}L AS test_pairs", "scored_pairs", "mse", "baseline_mse")
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str, split_ms: int = SPLIT_MS, k: int = 10) -> DataFrame:
+    """How many of the new items that visitors turned to after ``split_ms`` were among ``k`` recommended to them before.
+
+    One row: visitors and targets (later pairs of a known visitor and a known item that are new to each other),
+    model_hits, popular_hits (the same for the items that most visitors rated), and both as shares of the targets.
+    """
+    checkpoint_root(spark)
+    train, test = ratings.split_ratings(load_clickstream(spark, data_dir), split_ms)
+    train = materialize(train, "training_ratings")
+    targets = materialize(test.join(train, "visitorid", "left_semi").join(train, "itemid", "left_semi")
+                          .select("visitorid", "itemid"), "targets")
+    hits = targets.limit(0)
+    if not targets.isEmpty():
+        visitors = targets.select("visitorid").distinct()
+        hits = recommend.recommend_new_items(recommend.train_als(train), train, visitors, k)
+    marked = (targets.join(hits.withColumn("model", F.lit(1)), ["visitorid", "itemid"], "left")
+              .join(recommend.popular_new_items(train, targets, k).withColumn("popular", F.lit(1)),
+                    ["visitorid", "itemid"], "left"))
+    return marked.selectExpr(
+        "count(DISTINCT visitorid) AS visitors", "count(1) AS targets", "count(model) AS model_hits",
+        "count(popular) AS popular_hits").selectExpr("*", "try_divide(model_hits, targets) AS model_recall",
+                                                     "try_divide(popular_hits, targets) AS popular_recall")
+
+
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item the ten items whose visitors overlap most with its own."""
+    return audience.similar_items(load_clickstream(spark, data_dir))
