@@ -2,11 +2,12 @@
 
 Whole texts, comments and single sentences are compared with the texts, standard
 headers and short notices of well-known licences by the cosine of their TF-IDF
-vectors; the longest part that is close to one decides. An SPDX identifier counts
-as it stands. A file without a notice of its own inherits that of the nearest
-directory above it. A directory passes on what its licence files (``LICENSE``,
-``COPYING``, ``README`` and the like) say or, if it has none, what all notices in its
-files agree on.
+vectors; the longest part that is close to one decides. SPDX identifiers and the
+title lines of some licences count as they stand; several identifiers in one file
+all apply. A file without a notice of its own inherits that of the nearest
+directory above it that has a licence file (``LICENSE``, ``COPYING`` and the like) or,
+in its place, a ``README``, ``NOTICE`` or index page that names a licence. Notices in other
+files hold for these files only.
 
 All of it is column expressions and joins on paths. Each distinct part is
 compared once, however many files hold it. Terms are weighted by their rate in the
@@ -14,7 +15,8 @@ known texts, so a file's licence doesn't depend on the other files.
 
 Defined cases: null texts hold no notice; files without a path have no
 directories; notices that match two licences equally well take the first by
-name; conflicting notices in a directory are passed on to no one.
+name; a directory whose licence files disagree, or aren't recognised, passes on
+nothing, neither its own licences nor those of the directories above it.
 """
 
 from __future__ import annotations
@@ -37,15 +39,23 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC0-1.0": "Released into the public domain under CC0 1.0 Universal",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
+    "GPL-2.0": "Licensed under the GNU General Public License, version 2",
+    "GPL-3.0": "Licensed under the GNU General Public License, version 3",
+    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-#: The folder of licence texts (``<licence>.txt``) and standard headers (``<licence>.header.txt``). Those of AGPL-3.0,
-#: BSD-2-Clause, CC-BY-4.0 and CC-BY-NC-4.0 are reworded from their sister licences and serve for comparison only.
+#: The folder of licence texts (``<licence>.txt``) and standard headers (``<licence>.header.txt``).
 TEXTS = "licence_texts"
+#: Title lines of licences that differ from a sister licence in a few passages only.
+TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE",
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives 4.0 International",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike 4.0 International",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives 4.0 International",
+}
 _MENTION = r"(?i)licen[cs]e|public domain|SPDX-"
 #: Every licence text and standard header holds one of these.
 _LEGAL = _MENTION + "|warrant|redistribut|permission"
@@ -60,7 +70,8 @@ _NAME = r"[(]*[A-Za-z0-9.+-]*[A-Za-z0-9+][)]*"
 _SPDX = rf"SPDX-License-Identifier:[ \t]*({_NAME}(?: +(?:AND|OR|WITH) +{_NAME})*)"
 _TERMS = ("regexp_extract_all(regexp_replace(lower(sentence), '([0-9])[.]0(?![0-9.]*[0-9])', '$1'), "
           "'[a-z]+|[0-9]+(?:[.][0-9]+)*', 0)")
-_LICENCE_FILE = r"^(licen[cs]e|copying|notice|readme|index)([._-].*)?$"
+_LICENCE_FILE = r"^(un)?(licen[cs]es?|copying)([._-].*)?$"
+_ABOUT_FILE = r"^(notice|readme|index)([._-].*)?$"
 
 
 def _quoted(text: str) -> str:
@@ -72,7 +83,7 @@ def known_texts() -> list[tuple[str, str]]:
     texts = [(f.name.removesuffix(".txt").removesuffix(".header"), f.read_text("utf-8"))
              for f in resources(__package__).joinpath(TEXTS).iterdir() if f.name.endswith(".txt")]
     return sorted({*texts, *NOTICES.items(),
-                   *((licence, before + licence) for licence, _ in texts for before in ("", "Licensed under "))})
+                   *((licence, before + licence) for licence in {*dict(texts), *TITLES} for before in ("", "Licensed under "))})
 
 
 def _vectors(sentences: DataFrame, frequency: DataFrame, total: int) -> DataFrame:
@@ -112,7 +123,12 @@ def _parts() -> str:
     whole = f"if(text RLIKE {_quoted(_BODY)}, array(regexp_replace(text, '<[^>]*>', ' ')), array())"
     comments = f"filter(regexp_extract_all(text, {_quoted(_COMMENT)}, 0), s -> s RLIKE {_quoted(_LEGAL)})"
     comments = f"transform({comments}, s -> regexp_replace(s, {_quoted(_BEFORE)}, ''))"
-    return (f"array_distinct(concat({each(0, f'slice(regexp_extract_all(text, {_quoted(_SPDX)}, 1), 1, 1)')}, "
+    several = "concat_ws(' AND ', transform(s, x -> if(x LIKE '% OR %' AND x NOT LIKE '(%', concat('(', x, ')'), x)))"
+    named = (f"flatten(transform(array(array_distinct(regexp_extract_all(text, {_quoted(_SPDX)}, 1))), "
+             f"s -> if(size(s) > 1, array({several}), s)))")
+    titled = ", ".join(f"if(text RLIKE {_quoted(f'(?m)^[ *#/]*+(?:Creative Commons )?{title}[ ]*$')}, {_quoted(licence)}, NULL)"
+                       for licence, title in TITLES.items())
+    return (f"array_distinct(concat({each(0, named)}, {each(0, f'array_compact(array({titled}))')}, "
             f"{each(1, whole)}, {each(2, comments)}, {each(3, mentions(_LINES))}, {each(3, mentions(_SENTENCES))}))")
 
 
@@ -129,13 +145,15 @@ def file_licences(files: DataFrame) -> DataFrame:
         F.expr("min_by(struct(licence, cosine), struct(size, -round(cosine, 9), licence))").alias("best")).select(
         "id", "path", "best.*"), "notices")
     folder = r"regexp_replace(path, '/+[^/]*/*$', '')"
-    held = own.where("path LIKE '%/%'").selectExpr(
-        f"{folder} AS folder", "licence", f"lower(regexp_extract(path, '([^/]*)/*$', 1)) RLIKE '{_LICENCE_FILE}' AS named")
-    agreed = held.groupBy("folder").agg(
-        F.expr("max(licence) FILTER (WHERE named)").alias("a"), F.expr("min(licence) FILTER (WHERE named)").alias("b"),
+    name = "lower(regexp_extract(path, '([^/]*)/*$', 1))"
+    speak = (files.where(f"path LIKE '%/%' AND {name} RLIKE '{_LICENCE_FILE}'").select("id", "path").join(
+        own.selectExpr("id AS i", "path AS p", "licence"), F.expr("id <=> i AND path = p"), "left")
+        .selectExpr("path", "coalesce(licence, '') AS licence", "true AS own_file").union(
+            own.where(f"path LIKE '%/%' AND {name} RLIKE '{_ABOUT_FILE}'").selectExpr("path", "licence", "false")))
+    agreed = speak.groupBy(F.expr(folder).alias("folder")).agg(
+        F.expr("max(licence) FILTER (WHERE own_file)").alias("a"), F.expr("min(licence) FILTER (WHERE own_file)").alias("b"),
         F.max("licence").alias("c"), F.min("licence").alias("d")).selectExpr(
-        "folder", "CASE WHEN a IS NOT NULL THEN if(a = b, a, NULL) WHEN c = d THEN c END AS passed").where(
-        "passed IS NOT NULL")
+        "folder", "nullif(CASE WHEN a = b OR a IS NULL AND c = d THEN coalesce(a, c) END, '') AS passed")
     paths = files.select("path").where("path LIKE '%/%'").selectExpr(f"{folder} AS below").distinct()
     above = paths.selectExpr("below", "split(below, '/') AS parts").selectExpr(
         "below", "explode(transform(sequence(1, size(parts)), n -> array_join(slice(parts, 1, n), '/'))) AS folder")
@@ -145,7 +163,7 @@ def file_licences(files: DataFrame) -> DataFrame:
                                             F.expr("id <=> i AND path <=> p"), "left")
             .join(nearest, F.expr(f"{folder} = below AND path LIKE '%/%'"), "left")
             .selectExpr("id", "path", "coalesce(licence, near.passed) AS licence", "cosine",
-                        "if(licence IS NULL, near.folder, NULL) AS inherited_from"))
+                        "if(licence IS NULL AND near.passed IS NOT NULL, near.folder, NULL) AS inherited_from"))
 
 
 def page_licences(spark: SparkSession, data_dir: str) -> DataFrame:
