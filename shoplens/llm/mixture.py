@@ -6,7 +6,10 @@ others by their weights. A document is then expected ``target / source_size``
 times. The whole part of that number is certain: every document of the source
 is taken so many times. For the rest documents are ranked by Pareto order
 sampling, that is by their random odds divided by their odds of inclusion, and
-taken in this order until the source has reached its target.
+taken in this order until the source has reached its target. The odds of inclusion
+are those of the source times the document's own ``preference``: where few documents
+are taken, one with twice the preference is drawn about twice as often. By default
+very short documents are drawn less often, as they teach little.
 
 The order comes from a hash of the document, so reruns agree. The rank at which a
 source stops is found from sums over narrow ranges of ranks and then, inside one
@@ -35,10 +38,12 @@ RANGES = 4096
 
 #: Words of a text: the runs of characters other than ASCII white space.
 SIZE = r"CAST(coalesce(regexp_count(text, '[^\\x20\\x09-\\x0D]+'), 0) AS BIGINT)"
+#: How much a document is preferred to others of its source: half as much with 100 words as with very many.
+PREFERENCE = "size / (size + 100D)"
 #: A number in (0, 1) that stays with a document.
 CHANCE = "(shiftrightunsigned(xxhash64(doc_id, text, 'mixture'), 11) + 0.5D) / 9007199254740992D"
 #: Random odds over inclusion odds, brought back to the range from 0 to 1.
-RANK = "chance * (1 - part) / (chance * (1 - part) + (1 - chance) * part)"
+RANK = "chance * (1 - part) / (chance * (1 - part) + (1 - chance) * part * preference)"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -62,7 +67,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def mixture_cuts(docs: DataFrame, targets: DataFrame) -> DataFrame:
-    """``source, source_size, target, whole, part, cut`` from ``source, size, chance``: each document is taken ``whole``
+    """``source, source_size, target, whole, part, cut`` from ``source, size, preference, chance``: each document is taken ``whole``
     times, and once more if its rank is at most ``cut``."""
     plan = targets.selectExpr("source", "source_size", "target",
                               "CAST(if(source_size > 0, floor(target / source_size), 0) AS INT) AS whole",
@@ -89,26 +94,33 @@ def mixture_cuts(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def copies_taken(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-                 most_copies: int = MOST_COPIES) -> DataFrame:
-    """``doc_id, size, source_size, target, copies`` for every row of ``docs`` (``doc_id``, ``text``, ``source``)."""
-    sized = materialize(docs.selectExpr("doc_id", "source", f"{SIZE} AS size", f"{CHANCE} AS chance"), "sizes")
+                 most_copies: int = MOST_COPIES, preference: str = PREFERENCE) -> DataFrame:
+    """``doc_id, size, source_size, target, copies`` for every row of ``docs`` (``doc_id``, ``text``, ``source``).
+
+    ``preference`` is an expression of ``size``, ``source`` and ``doc_id`` that is above 0 for texts with words.
+    """
+    sized = materialize(docs.selectExpr("doc_id", "source", f"{SIZE} AS size", f"{CHANCE} AS chance").selectExpr(
+        "*", f"{preference} AS preference"), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     cuts = mixture_cuts(sized, source_targets(sizes, weights, share, most_copies))
     return sized.join(cuts.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).selectExpr(
-        "doc_id", "size", "source_size", "target", "chance",
+        "doc_id", "size", "source_size", "target",
         f"whole + if(part > 0 AND size > 0 AND {RANK} <= cut, 1, 0) AS copies")
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-          most_copies: int = MOST_COPIES) -> DataFrame:
+          most_copies: int = MOST_COPIES, preference: str = PREFERENCE) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text``, ``source`` and others), each as often as the mix takes it."""
-    sized = materialize(docs.selectExpr("source", f"{SIZE} AS size", f"{CHANCE} AS chance"), "sizes")
+    sized = docs.selectExpr("doc_id", "source", f"{SIZE} AS size", f"{CHANCE} AS chance").selectExpr(
+        "*", f"{preference} AS preference").drop("doc_id")
+    sized = materialize(sized, "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     cuts = mixture_cuts(sized, source_targets(sizes, weights, share, most_copies)).select(
         F.struct("source", "whole", "part", "cut").alias("_plan"))
-    rows = docs.select(F.struct("*").alias("_row"), F.expr(SIZE).alias("size"), F.expr(CHANCE).alias("chance"))
+    rows = docs.select(F.struct("*").alias("_row"), F.expr(SIZE).alias("size"), F.expr(CHANCE).alias("chance"),
+                       "doc_id", "source").selectExpr("_row", "size", "chance", f"{preference} AS preference")
     return rows.join(cuts, F.expr("_row.source <=> _plan.source")).selectExpr(
-        "_row", "size", "chance", "_plan.whole", "_plan.part", "_plan.cut").selectExpr(
+        "_row", "size", "chance", "preference", "_plan.whole", "_plan.part", "_plan.cut").selectExpr(
         "_row", f"explode(array_repeat(0, whole + if(part > 0 AND size > 0 AND {RANK} <= cut, 1, 0)))").select("_row.*")
 
 
