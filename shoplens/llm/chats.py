@@ -44,11 +44,10 @@ def final_messages(events: DataFrame) -> DataFrame:
         "conv_id", "log[0].seq AS seq", "log[0].role AS role",
         "aggregate(log, '', (t, e) -> if(e.kind = 'delta', concat(t, e.text), e.text)) AS text",
         "array_max(transform(filter(log, e -> e.kind = 'regenerate'), e -> e.seq)) AS again")
-    folded = messages.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("seq", "role", "text", "again"))).alias("log"))
     # A message goes if an earlier one was generated anew after it had come.
-    return folded.selectExpr("conv_id", """if(exists(log, m -> m.again IS NOT NULL),
-        filter(log, m -> NOT exists(log, n -> coalesce(n.seq < m.seq AND n.again > m.seq, false))), log) AS messages""")
+    stay = messages.selectExpr("*", "max(again) OVER (PARTITION BY conv_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING "
+                               "AND 1 PRECEDING) AS last").where("coalesce(last < seq, true)")
+    return stay.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("seq", "role", "text"))).alias("messages"))
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:
