@@ -170,11 +170,12 @@ def _join(cosine: float):
 def _near_of_one_length(rows: DataFrame, cosine: float) -> DataFrame:
     """``vec_id, n_links, component_id`` for vectors of the same length, none of them null or zero."""
     members = materialize(rows, "vectors")
-    distinct = materialize(members.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")),
-                           "vectors")
+    # Different vectors can share a vec_id, so each has a number of its own.
+    distinct = materialize(members.groupBy("embedding").agg(F.min("vec_id").alias("low"), F.count("*").alias("weight"))
+                           .withColumn("id", F.monotonically_increasing_id()), "vectors")
     count = distinct.count()
     wanted = min(MOST_PIVOTS, max(1, count // BLOCK_ROWS))
-    drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("embedding").toArrow()["embedding"]
+    drawn = distinct.orderBy(F.xxhash64("low"), "low").limit(wanted).select("embedding").toArrow()["embedding"]
     pivots = rows.sparkSession.sparkContext.broadcast(_unit(drawn.combine_chunks()))
     homes = distinct.select("embedding").mapInArrow(_homes(pivots), "home int, far double")
     blocks, reach = np.zeros(wanted, np.int64), np.full(wanted, -np.inf)
@@ -188,8 +189,9 @@ def _near_of_one_length(rows: DataFrame, cosine: float) -> DataFrame:
     links = met.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(met.where("a <> b").select("a", "b"))
     known = distinct.join(links, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").selectExpr(
-        "embedding", "links - 1 AS n_links", "coalesce(component, id) AS component_id")
-    return members.join(known, "embedding").select("vec_id", "n_links", "component_id")
+        "embedding", "low", "links - 1 AS n_links", "coalesce(component, id) AS part")
+    lowest = known.groupBy("part").agg(F.min("low").alias("component_id"))
+    return members.join(known.join(lowest, "part"), "embedding").select("vec_id", "n_links", "component_id")
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:

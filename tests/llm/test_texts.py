@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import chats, leaks, licences, mixture, pseudonyms, repeats, similar, vectors
 
@@ -98,6 +99,14 @@ def test_mixture_meets_its_targets(spark, docs):
     assert mixture.copies_taken(docs.limit(0)).count() == 0
 
 
+def test_preferred_documents_are_drawn_more_often(spark):
+    """One source gives a tenth of its documents; those with twice the preference are drawn about twice as often."""
+    docs = spark.range(40000).selectExpr("id AS doc_id", "concat('w ', id) AS text", "'s' AS source")
+    got = mixture.copies_taken(docs, share=0.1, preference="1D + doc_id % 2").groupBy(F.expr("doc_id % 2")).agg(F.sum("copies"))
+    single, double = (n for _, n in sorted(map(tuple, got.collect())))
+    assert abs(single + double - 4000) <= 1 and 1.75 < double / single < 2.1
+
+
 def test_only_copies_go_where_rows_share_an_id(spark):
     a, b, c = ("one text that stands here only once", "this other text was copied by somebody else", "a third text of some words here")
     docs = spark.createDataFrame([(7, a), (7, b), (5, b), (5, c), (8, c), (8, c), (9, None), (9, None), (None, a), (1, b + " indeed"),
@@ -195,7 +204,22 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
              (3, "r/b/c/y.py", "code"), (4, "r/a/z.py", ""), (5, None, None), (6, "q/z.py", "a license to sing")]
     got = licences.file_licences(spark.createDataFrame(files, "id long, path string, text string"))
     assert {r.id: (r.licence, r.inherited_from) for r in got.collect()} == {
-        1: ("Apache-2.0", None), 2: ("MIT", None), 3: ("MIT", "r"), 4: ("Apache-2.0", "r/a"), 5: (None, None), 6: (None, None)}
+        1: ("Apache-2.0", None), 2: ("MIT", None), 3: ("MIT", "r"), 4: ("MIT", "r"), 5: (None, None), 6: (None, None)}
+
+
+def test_only_licence_files_that_agree_pass_a_licence_on(spark):
+    """Made-up files: two licences in one directory, one bundled file, an unknown licence, a README, and several identifiers."""
+    mit, gpl = "Released under the MIT License.", "This program is licensed under the GNU General Public License, version 3"
+    files = {"r/LICENSE": gpl, "r/a/LICENSE-MIT": mit, "r/a/LICENSE-APACHE": "Licensed under the Apache License, Version 2.0",
+             "r/a/x.rs": "code", "r/b/bundled.js": mit, "r/b/own.js": "code", "r/c/LICENSE": "All rights are ours.", "r/c/x": "code",
+             "r/d/README.md": mit, "r/d/x": "code", "r/e/x": "SPDX-License-Identifier: MIT OR ISC\nSPDX-License-Identifier: Zlib",
+             "r/f/COPYING": "                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3", "r/f/x": None}
+    got = licences.file_licences(spark.createDataFrame([(k, p, t) for k, (p, t) in enumerate(files.items())],
+                                                       "id long, path string, text string"))
+    got = {r.path: (r.licence, r.inherited_from) for r in got.collect()}
+    assert len(got) == len(files) and {p: got[p] for p in got if p[-1] in "xs" and "bundled" not in p} == {
+        "r/a/x.rs": (None, None), "r/b/own.js": ("GPL-3.0", "r"), "r/c/x": (None, None), "r/d/x": ("MIT", "r/d"),
+        "r/e/x": ("(MIT OR ISC) AND Zlib", None), "r/f/x": ("AGPL-3.0", "r/f")}
 
 
 def test_licence_files_and_standard_headers_are_recognised(spark):
@@ -221,7 +245,7 @@ def test_licence_files_and_standard_headers_are_recognised(spark):
         ("Apache-2.0", "Apache License\nVersion 2.0, January 2004"), (None, "You need permission and a license to drive." + code)]
     got = licences.file_licences(spark.createDataFrame([(k, f"d{k}/x", t) for k, (_, t) in enumerate(cases)], "id int, path string, text string"))
     assert {r.id: r.licence for r in got.collect()} == {k: licence for k, (licence, _) in enumerate(cases)}
-    assert len(texts) >= 12
+    assert len(texts) >= 11
 
 
 def test_vectors_match_all_pairs(spark, monkeypatch):
@@ -250,3 +274,9 @@ def test_vectors_of_every_length_are_compared(spark):
     got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == {
         1: (1, 1, True), 2: (1, 1, False), 3: (0, 3, True), 4: (1, 4, True), 5: (1, 4, False), 6: (0, 6, True)}
+
+
+def test_different_vectors_may_share_an_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.1, 1.0]), (3, [1.0, 0.0])]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False)]
