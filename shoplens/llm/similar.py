@@ -4,16 +4,15 @@ A document's set holds its distinct runs of five words (of fewer words, the
 whole sequence). Two documents are linked when their sets share at least 75 % of
 their union. The join treats small and large sets differently:
 
-* light sets list all subsets of the fixed size that a partner of a given size
-  would have to share. Two light sets with a subset in common are linked, with
+* light sets list, for each pair of sizes, all subsets as large as the overlap that
+  these sizes need. Sets of the two sizes with a subset in common are linked, with
   nothing left to check.
 * heavy sets go into inverted lists, rarest n-grams first, and only as far as a
   partner must meet them (the first quarter). Documents in one list are
   candidates, whose whole texts are then compared.
 
 The size that parts them is the one with the lowest estimated cost for the sizes
-that the corpus has. With these costs it is three n-grams at most, where the only
-subset is the whole set: all links between different sets come from the lists.
+that the corpus has.
 
 A list isn't expanded into pairs. Each member is compared with the list's first;
 after the components of these links are known, only members of different
@@ -22,7 +21,7 @@ about one comparison a document, and no link between components is missed.
 Documents with equal sets are one node from the start.
 
 N-grams are told apart by 52-bit codes. Which of them are rare is read from
-counts of all n-grams in a table of fixed size; it decides the order only, never
+counts of all n-grams in a table of bounded size; it decides the order only, never
 the result.
 
 Defined cases: a null, empty or blank text has an empty set and no links; rows
@@ -50,9 +49,10 @@ from shoplens.sources.tables import table_path
 SHINGLE = 5
 #: Largest set size for which listing subsets is considered.
 MOST_LIGHT = 16
-COUNTERS = 1 << 20
-#: Places of the table that tells which documents are worth reading again.
-PLACES = 1 << 22
+#: Least and most counters of n-grams, four bytes each, and how many there are for each document in between.
+COUNTERS, COUNTERS_EACH = (1 << 20, 1 << 24), 16
+#: Least and most places of the table that tells which documents are worth reading again, and how many each one has.
+PLACES, PLACES_EACH = (1 << 22, 1 << 27), 16
 #: Rounds in which each set is compared with one other, before groups are compared in full.
 FIRST_ROUNDS = 3
 #: Most nodes whose components are sent to every task; above, they are joined by a shuffle.
@@ -61,6 +61,11 @@ _ROW_BITS, _CODE_BITS = 12, 52
 _FLUSH_ENTRIES = 3_000_000
 
 
+def _table_size(rows: int, each: int, bounds: tuple[int, int]) -> int:
+    """A power of two with ``each`` places for a row, within bounds."""
+    return min(max(1 << (rows * each).bit_length(), bounds[0]), bounds[1])
+
+
 def needed(a: int, b: int) -> int:
     """The overlap that sets of sizes ``a`` and ``b`` need: 100 * overlap >= 75 * union."""
     return -(-3 * (a + b) // 7)
@@ -99,38 +104,45 @@ def _prints(row: np.ndarray, code: np.ndarray, size: np.ndarray) -> np.ndarray:
     return mix(total[end] - total[end - size] + size.astype(np.uint64)).view(np.int64)
 
 
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profile(counters: int):
     """A row for each document with its set's size and code; at the end the counts of n-grams."""
-    counts = np.zeros(COUNTERS, np.uint32)
-    for piece in _texts(batches):
-        row, code, size = shingle_sets(split_words(piece["text"], fold_case=True), piece.num_rows)
-        counts += np.bincount((code % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        yield pa.RecordBatch.from_arrays(
-            [piece["doc_id"], piece["key"], pa.array(size), pa.array(_prints(row, code, size)),
-             pa.nulls(piece.num_rows, pa.binary())], ["doc_id", "key", "n", "node", "counts"])
-    if counts.any():
-        packed = zstandard.ZstdCompressor(level=1).compress(counts.tobytes())
-        yield pa.RecordBatch.from_arrays(4 * [pa.nulls(1, pa.int64())] + [pa.array([packed], pa.binary())],
-                                         ["doc_id", "key", "n", "node", "counts"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(counters, np.uint32)
+        for piece in _texts(batches):
+            row, code, size = shingle_sets(split_words(piece["text"], fold_case=True), piece.num_rows)
+            np.add.at(counts, (code % np.uint64(counters)).astype(np.int64), np.uint32(1))
+            yield pa.RecordBatch.from_arrays(
+                [piece["doc_id"], piece["key"], pa.array(size), pa.array(_prints(row, code, size)),
+                 pa.nulls(piece.num_rows, pa.binary())], ["doc_id", "key", "n", "node", "counts"])
+        if counts.any():
+            packed = zstandard.ZstdCompressor(level=1).compress(counts.tobytes())
+            yield pa.RecordBatch.from_arrays(4 * [pa.nulls(1, pa.int64())] + [pa.array([packed], pa.binary())],
+                                             ["doc_id", "key", "n", "node", "counts"])
+
+    return run
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.uint32)
+    total = None
     for batch in batches:
         for packed in batch["counts"].to_pylist():
-            total += np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint32)
-    packed = zstandard.ZstdCompressor(level=1).compress(total.tobytes())
-    yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["counts"])
+            counts = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint32)
+            total = counts.copy() if total is None else np.add(total, counts, out=total)
+    if total is not None:
+        packed = zstandard.ZstdCompressor(level=1).compress(total.tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["counts"])
 
 
 def _levels(profile: DataFrame) -> np.ndarray:
     """How common the n-grams of each counter are, on a scale of 256 steps."""
     counts = profile.where("counts IS NOT NULL").select("counts")
-    for tasks in (16, 1):  # a table of fixed size: a few steps of sums
+    for tasks in (16, 1):  # a table of bounded size: a few steps of sums
         counts = counts.repartition(tasks).mapInArrow(_add_counts, "counts binary")
-    packed = counts.first()["counts"]
-    total = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint32)
-    return np.minimum(8 * np.log2(total + 1.0), 255).astype(np.uint64)
+    found = counts.first()
+    if found is None:
+        return np.zeros(1, np.uint8)
+    total = np.frombuffer(zstandard.ZstdDecompressor().decompress(found["counts"]), np.uint32)
+    return np.minimum(8 * np.log2(total + 1.0), 255).astype(np.uint8)
 
 
 def light_limit(sizes: dict[int, int]) -> int:
@@ -145,17 +157,18 @@ def light_limit(sizes: dict[int, int]) -> int:
     return min(range(0, MOST_LIGHT + 1), key=cost)
 
 
-def _subsets(codes: list[int], limit: int) -> Iterator[int]:
+def _subsets(codes: list[int], limit: int) -> Iterator[tuple[int, int]]:
+    """Codes of the subsets, each with the smaller of the two sizes that it is meant for."""
     size = len(codes)
     for partner in _partners(size, limit):
         share = needed(size, partner)
         for subset in combinations(codes, share) if share <= size else ():
-            yield hash((subset, min(size, partner), max(size, partner)))
+            yield hash((subset, min(size, partner), max(size, partner))), min(size, partner)
 
 
 def _entries(buckets: int, limit: int, levels):
     """Rows of packed entries for each bucket: key, node, set size (negative: the key is a whole subset) and the
-    place of the n-gram in the set's order."""
+    place of the n-gram in the set's order (for a subset: the smaller of its two sizes)."""
     def flush(held: list) -> pa.RecordBatch:
         key, node, size, place = (np.concatenate(x) for x in zip(*held))
         bucket = (mix(key.copy()) % np.uint64(buckets)).astype(np.int32)
@@ -179,16 +192,15 @@ def _entries(buckets: int, limit: int, levels):
                     seen.add(x)
                     fresh[k] = True
             begin = np.cumsum(size) - size
-            keys, owners = [], []
+            keys, owners, smaller = [], [], []
             for k in np.flatnonzero(fresh & (size <= limit)).tolist():
-                subsets = list(_subsets(code[begin[k]:begin[k] + size[k]].tolist(), limit))
-                keys += subsets
-                owners += [k] * len(subsets)
+                for key, least in _subsets(code[begin[k]:begin[k] + size[k]].tolist(), limit):
+                    keys.append(key), owners.append(k), smaller.append(least)
             if keys:
                 held.append((np.array(keys, np.int64).view(np.uint64), node[owners], -size[owners].astype(np.int32),
-                             np.zeros(len(keys), np.int32)))
+                             np.array(smaller, np.int32)))
             # Rarest first; a list's key keeps 44 bits of the code, which can only add candidates.
-            common = level[(code % np.uint64(COUNTERS)).astype(np.int64)]
+            common = level[(code % np.uint64(len(level))).astype(np.int64)].astype(np.uint64)
             key = np.sort(row.astype(np.uint64) << np.uint64(52) | common << np.uint64(44) | code >> np.uint64(8))
             place = np.arange(len(key)) - begin[row]
             heavy = fresh & (size >= -(-3 * (limit + 1) // 4))
@@ -232,8 +244,9 @@ def _meet(limit: int):
             least = np.minimum.reduceat(np.abs(size), begin)[number]
             own = sure | (place <= size - -(-3 * (size + least) // 7))
             node, size, place, sure, number = node[own], size[own], place[own], sure[own], number[own]
-            # A list is headed by the set in which the n-gram comes first: most of the others can match it.
-            order = np.lexsort((node, place, number))
+            # A list is headed by the set in which the n-gram comes first: most of the others can match it. That of a
+            # subset is headed by a set of the smaller size, to which all others are similar.
+            order = np.lexsort((node, np.where(sure, -size, place), number))
             node, size, place, sure, number = node[order], size[order], place[order], sure[order], number[order]
             new_list = np.ones(len(number), bool)
             new_list[1:] = np.diff(number) != 0
@@ -244,7 +257,7 @@ def _meet(limit: int):
         # Lists with the same members ask the same questions: the one with the rarest n-gram stays.
         total = np.zeros(len(node) + 1, np.uint64)
         np.cumsum(mix(node.view(np.uint64).copy()), out=total[1:])
-        name = mix(total[begin + count] - total[begin] + sure[begin].astype(np.uint64)).view(np.int64)
+        name = mix(total[begin + count] - total[begin] + np.where(sure, place + 1, 0)[begin].astype(np.uint64)).view(np.int64)
         stay = np.zeros(len(begin), bool)
         stay[np.unique(name, return_index=True)[1]] = True
         stay &= count > 1
@@ -252,7 +265,7 @@ def _meet(limit: int):
             stay &= sure[begin] | (np.maximum.reduceat(size, begin) > limit) if len(begin) else True
         star = stay[number] & ~new_list
         share = -(-3 * (size + size[first]) // 7)
-        near = sure | ((place <= size - share) & (place[first] <= size[first] - share))
+        near = np.where(sure, place == -size[first], (place <= size - share) & (place[first] <= size[first] - share))
         pair = np.flatnonzero(star & near)
         longer = np.flatnonzero((stay & (count > 2) & ~sure[begin])[number])
         pairs = np.unique(np.stack([node[first[pair]], node[pair], sure[pair]]), axis=1) if len(pair) else \
@@ -317,9 +330,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array((100 * overlap >= 75 * union) & (overlap > 0)))
 
 
-def _worth_reading(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows with these ids and a few others, told by a bit table of fixed size without a shuffle."""
-    place = F.expr(f"pmod(xxhash64({column}), {PLACES})")
+def _worth_reading(rows: DataFrame, ids: DataFrame, column: str, count: int) -> DataFrame:
+    """The rows with these ids and a few others, told by a bit table of bounded size without a shuffle.
+
+    With more documents (``count``) than half its places the table would tell little; all rows are returned then.
+    """
+    places = _table_size(count, PLACES_EACH, PLACES)
+    if 2 * count > places:
+        return rows
+    place = F.expr(f"pmod(xxhash64({column}), {places})")
     bits = ids.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
     return (rows.withColumn("part", F.bitmap_bucket_number(place)).withColumn("at", F.bitmap_bit_position(place))
@@ -333,7 +352,8 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     signed = texts.select("node", "size", "signature")
     pairs = materialize(pairs.select("a", "b").join(signed.toDF("a", "n", "x"), "a").join(signed.toDF("b", "m", "y"), "b")
                         .mapInArrow(_possible, "a long, b long"), "possible")
-    left, right = (_worth_reading(texts, pairs.selectExpr(f"{c} AS node"), "node") for c in ("a", "b"))
+    count = texts.count()
+    left, right = (_worth_reading(texts, pairs.selectExpr(f"{c} AS node"), "node", count) for c in ("a", "b"))
     return (pairs.join(right.selectExpr("node AS b", "text AS other"), "b")
             .join(left.selectExpr("node AS a", "text"), "a")
             .select("a", "b", "text", "other").mapInArrow(_compare, "a long, b long"))
@@ -365,8 +385,10 @@ def _grouped_rows(docs: DataFrame) -> DataFrame:
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("key", F.xxhash64("text"))  # tells rows apart that share an id
+    count = docs.count()
+    counters = _table_size(count, COUNTERS_EACH, COUNTERS)
     profile = materialize(
-        docs.mapInArrow(_profile, "doc_id long, key long, n long, node long, counts binary"), "profile")
+        docs.mapInArrow(_profile(counters), "doc_id long, key long, n long, node long, counts binary"), "profile")
     levels = spark.sparkContext.broadcast(_levels(profile))
     sets = profile.where("counts IS NULL").select("doc_id", "key", "n", "node")
     first = (sets.where("n > 0 AND doc_id IS NOT NULL").groupBy("node")
@@ -383,7 +405,7 @@ def _grouped_rows(docs: DataFrame) -> DataFrame:
     nodes = met.selectExpr("a AS node").union(met.select("b")).union(lists.select("node")).distinct()
     read = nodes.join(first, "node")
     # Repeated rows of a document go by the columns of the join, so that texts are shuffled once.
-    texts = materialize(_worth_reading(docs, read, "doc_id").join(read, ["doc_id", "key"])
+    texts = materialize(_worth_reading(docs, read, "doc_id", count).join(read, ["doc_id", "key"])
                         .dropDuplicates(["doc_id", "key"]).select("node", "text")
                         .mapInArrow(_signed, "node long, text string, size long, signature binary"), "texts")
     sure = pairs.where("sure").select("a", "b")

@@ -75,6 +75,28 @@ def test_similar_groups_match_all_pairs(docs, rows):
     assert {r.doc_id for r in similar.one_of_each_group(docs).collect()} == set(group.values())
 
 
+@pytest.mark.parametrize("limit", [0, 5, 8, 12])
+def test_small_sets_are_linked_by_their_subsets(spark, monkeypatch, limit):
+    """Sets of 4 to 10 n-grams that differ at their ends, with the boundary at several sizes: all pairs, none besides."""
+    monkeypatch.setattr(similar, "light_limit", lambda sizes: limit)
+    rng = random.Random(limit)
+    rows = []
+    for base in range(40):
+        words = [f"w{base}x{k}" for k in range(16)]
+        for _ in range(5):
+            begin = rng.randrange(3)
+            rows.append((len(rows), " ".join(words[begin:begin + rng.randrange(8, 15)])))
+    sets = {doc: {tuple(text.split()[k:k + 5]) for k in range(len(text.split()) - 4)} for doc, text in rows}
+    group = {doc: doc for doc in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if v == high else v for k, v in group.items()}
+    got = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == group and 60 < len(set(group.values())) < 160
+
+
 def test_leaks_are_found_at_their_place(spark):
     item = "what is the name of the river that runs past the old mill"
     bench = spark.createDataFrame([(1, item), (2, "short one"), (2, "short one"), (3, None)], "item_id long, text string")
