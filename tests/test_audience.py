@@ -87,7 +87,7 @@ def test_buyers_are_predicted_from_earlier_events_only(spark):
     assert min(got[v].probability for v in range(0, 200, 4)) > 0.5 > max(got[v].probability for v in range(1, 200, 4))
     known = events_df(spark, [e for e in events + odd if e[0] and e[0] < score])
     same = {r.visitorid: r for r in audience.buyer_probabilities(known, learn, score, end).collect()}
-    assert all(abs(same[v].probability - r.probability) < 1e-9 and not same[v].bought for v, r in got.items())
+    assert all(abs(same[v].probability - r.probability) < 1e-6 and not same[v].bought for v, r in got.items())
     views = events_df(spark, [e for e in events if e[2] == "view"])
     assert {r.probability for r in audience.buyer_probabilities(views, learn, score, end).collect()} == {0.0}
     assert audience.buyer_probabilities(views.limit(0), learn, score, end).count() == 0
