@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from shoplens.operators import audience, recommend
 from shoplens.plans import recommendations
@@ -91,3 +93,13 @@ def test_buyers_are_predicted_from_earlier_events_only(spark):
     views = events_df(spark, [e for e in events if e[2] == "view"])
     assert {r.probability for r in audience.buyer_probabilities(views, learn, score, end).collect()} == {0.0}
     assert audience.buyer_probabilities(views.limit(0), learn, score, end).count() == 0
+
+
+def test_buyers_are_predicted_after_an_observed_query(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.expr("count(1) AS n")).collect()
+    assert seen.get == {"n": 3}
+    events = [(SUNDAY - DAY, v, "addtocart" if v % 2 else "view", 1, None) for v in range(20)]
+    events += [(SUNDAY + DAY, v, "transaction", 1, v) for v in range(1, 20, 2)]
+    got = audience.buyer_probabilities(events_df(spark, events), SUNDAY, SUNDAY + 2 * DAY, SUNDAY + 3 * DAY).collect()
+    assert len(got) == 20 and all(0 <= r.probability <= 1 for r in got)
