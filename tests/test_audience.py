@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Observation
@@ -58,6 +59,21 @@ def test_lists_hold_the_best_items_that_are_new_to_the_visitor(spark):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_new_items_are_found_in_several_rounds(spark, monkeypatch):
+    """Visitors who rated most of the longest items are served by later rounds."""
+    monkeypatch.setattr(recommend, "ROUND_ITEMS", 40)
+    rng = random.Random(8)
+    users, items = ({n: [rng.choice((-2.0, -1.0, 0.5, 1.0, 3.0)) for _ in range(3)] for n in range(size)} for size in (30, 150))
+    model = SimpleNamespace(**{name: spark.createDataFrame(list(side.items()), "id int, features array<float>")
+                               for name, side in (("userFactors", users), ("itemFactors", items))})
+    rated = {v: set(rng.sample(range(150), rng.choice((1, 60, 140, 148)))) for v in users}
+    train = spark.createDataFrame([(v, i) for v, x in rated.items() for i in x], "visitorid int, itemid int")
+    got = recommend.recommend_new_items(model, train, train.select("visitorid").distinct(), 6).collect()
+    want = {(v, i) for v, x in rated.items() for i in sorted(
+        set(items) - x, key=lambda i: (-sum(a * b for a, b in zip(users[v], items[i])), i))[:6]}
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
 def test_recommendations_are_judged_by_later_events(spark, tmp_path):
     def log(name, events):
         events_df(spark, events).write.parquet(f"{tmp_path / name}/clickstream.parquet")
