@@ -11,6 +11,8 @@ from shoplens.operators.funnel import kind_counts
 
 # A visit ends after this much time without an event: 30 minutes.
 VISIT_GAP_MS = 1_800_000
+#: About as many events go to one task when the events of a visitor and item are brought together.
+TASK_EVENTS = 250_000
 
 
 def visit_sessions(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
@@ -55,11 +57,14 @@ def conversion_paths(events: DataFrame) -> DataFrame:
     purchase came at or after the first cart add, and the time from the first view to the first
     purchase at or after it.
 
-    Only the first view and the first cart add of a pair matter, so the pair's repeated events
-    fall away before the shuffle and only its purchases stay one by one.
+    Few events repeat a pair, so adding them up before the shuffle would fill the memory of a task for
+    little gain. Pairs are dealt over the more tasks the more events there are. There, only the first
+    view and the first cart add of a pair matter, and only its purchases stay one by one.
     """
     known = ", ".join(f"'{k}'" for k in KNOWN_KINDS)
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // TASK_EVENTS))
     steps = (events.where(f"ts_ms IS NOT NULL AND visitorid IS NOT NULL AND itemid IS NOT NULL AND event IN ({known})")
+             .select("visitorid", "itemid", "event", "ts_ms").repartition(tasks, "visitorid", "itemid")
              .groupBy("visitorid", "itemid", "event", F.expr(f"CASE WHEN event = '{TRANSACTION}' THEN ts_ms END AS bought_ms"))
              .agg(F.expr("min(ts_ms) AS ts_ms")))
     # The default frame holds all rows up to the same time, so a view counts for a purchase in the same millisecond.

@@ -57,6 +57,13 @@ def test_conversion_paths(spark):
         (4, 1, None, 1, None, False, None)]
 
 
+def test_more_events_make_more_tasks_of_conversion_paths(spark, monkeypatch):
+    monkeypatch.setattr(visits, "TASK_EVENTS", 10)
+    events = events_df(spark, [(SUNDAY + v, v % 50, "view", v, None) for v in range(1000)])
+    paths = visits.conversion_paths(events)
+    assert paths.rdd.getNumPartitions() == 100 and paths.count() == 1000
+
+
 def test_retention(spark):
     day = 24 * HOUR
     events = events_df(spark, [(SUNDAY, 1, "view", 1, None), (SUNDAY + 70 * day, 1, None, None, None),
