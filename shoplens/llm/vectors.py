@@ -2,16 +2,16 @@
 
 On the unit sphere a cosine of at least ``c`` is a distance of at most
 ``r = sqrt(2 - 2c)``. Pivots drawn from the vectors part them into cells: a
-vector's home is its nearest pivot. By the triangle inequality a partner of a
-vector can live in another cell only if the vector is at most ``r`` beyond the
-reach of that cell's members, and at most ``r`` from the border between the two
-pivots; the vector visits these cells. Each pair of cells is compared in one of
-them. Cells are cut into blocks of bounded size and join independently; visitors
-stream past the block.
+vector's home is its nearest pivot. Cells are cut into blocks of bounded size,
+and the blocks are stored once. Every two blocks meet in one task, which reads
+them from storage, so the vectors are shuffled once however many blocks there are.
+By the triangle inequality a vector has no partner in another block if it is
+more than ``r`` beyond the reach of that block's members, or more than ``r`` from
+the border between the two pivots; these vectors are left out of the comparison.
 
-Equal vectors are joined once, with their number as weight. Within a block only
-links between parts that aren't connected yet are passed on, so a group of
-copies costs about one link a vector, while all links are counted.
+Equal vectors in a block are compared once, with their number as weight. A task
+counts all links, but passes on only one link for each vector, which tells the
+vectors that are connected.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite
 components link with nothing; vectors of different lengths don't link with each other, and each
@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from shoplens.llm.components import connected_components
 from shoplens.session import materialize
@@ -37,161 +38,174 @@ BLOCK_ROWS, MOST_PIVOTS = 4096, 1024
 _STEP = 1024
 
 
-def _unit(column: pa.Array) -> np.ndarray:
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
-    flat = flat / np.abs(flat).max(axis=1, keepdims=True)  # keeps very large and small numbers in range
-    return flat / np.sqrt((flat * flat).sum(axis=1, keepdims=True))
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # keeps very large and small numbers in range
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+
+
+def _distance(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
 def _homes(pivots):
-    """Home pivot of each vector and its distance to it."""
+    """Adds the home pivot of each vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = _unit(batch["embedding"]) @ pivots.value.T
-                home = near.argmax(axis=1)
-                far = np.sqrt(np.maximum(2 - 2 * near[np.arange(len(home)), home], 0))
-                yield pa.RecordBatch.from_arrays([pa.array(home.astype(np.int32)), pa.array(far)], ["home", "far"])
+            home = [(_unit(_matrix(part["embedding"])) @ pivots.value.T).argmax(axis=1)
+                    for part in (batch.slice(k, _STEP) for k in range(0, batch.num_rows, _STEP))]
+            if home:
+                yield batch.append_column("home", pa.array(np.concatenate(home).astype(np.int32)))
 
     return run
 
 
-def _visits(pivots, first_block: np.ndarray, blocks: np.ndarray, reach: np.ndarray, radius: float):
-    """Each vector in the block where it lives and in those that it has to visit."""
-    gaps = np.sqrt(np.maximum(2 - 2 * pivots.value @ pivots.value.T, 0))
-    total = int(blocks.sum())
-    owner = np.repeat(np.arange(len(blocks)), blocks)
-
+def _cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Runs of rows with the same home, cut after ``size`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        home = batch["home"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(home)) + 1).tolist(), len(home)]
+        for begin, end in zip(cuts, cuts[1:]):
+            while begin < end:
+                rows = sum(part.num_rows for part in held)
+                if held and (rows == size or held[0]["home"][0].as_py() != home[begin]):
+                    yield pa.Table.from_batches(held).combine_chunks()
+                    held, rows = [], 0
+                held.append(batch.slice(begin, min(end - begin, size - rows)))
+                begin += held[-1].num_rows
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _blocks(pivots, size: int):
+    """Blocks of different vectors: their home, reach and components, how often each occurs, and the rows they stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in (batch.slice(k, _STEP) for k in range(0, batch.num_rows, _STEP)):
-                unit, ids = _unit(piece["embedding"]), piece["id"].to_numpy()
-                near = unit @ pivots.value.T
-                home = near.argmax(axis=1)
-                far = np.sqrt(np.maximum(2 - 2 * near, 0))
-                slack = 1e-9
-                visit = (near[np.arange(len(home)), home][:, None] - near <= radius * gaps[home] + slack) & (
-                    far <= reach + radius + slack)
-                own = first_block[home] + ids % blocks[home]
-                row, block = np.nonzero(visit[:, owner])
-                # Of two blocks the later one is visited if their numbers differ by an odd number, else the earlier.
-                step = block - own[row]
-                go = (step != 0) & ((step > 0) == (step % 2 == 1))
-                row, block = np.append(np.arange(len(home)), row[go]), np.append(own, block[go])
-                data = [unit[k].tobytes() for k in range(len(unit))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block.astype(np.int32)), pa.array(np.arange(len(row)) >= len(home)),
-                     pa.array(ids[row]), piece["weight"].take(pa.array(row)),
-                     pa.array(data, pa.binary()).take(pa.array(row))], ["block", "visitor", "id", "weight", "unit"])
-
-    run.total = total
+        for cell in _cells(batches, size):
+            vectors = _matrix(cell["embedding"].combine_chunks())
+            first = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))  # equal vectors follow each other
+            place = np.cumsum(first) - 1
+            vectors, home = vectors[first], cell["home"][0].as_py()
+            reach = _distance(_unit(vectors) @ pivots.value[home]).max()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([home], pa.int32()), pa.array([reach]), pa.array([vectors.tobytes()], pa.binary()),
+                 pa.array([np.bincount(place)], pa.list_(pa.int64())),
+                 pa.array([cell["vec_id"].to_numpy()], pa.list_(pa.int64())), pa.array([place], pa.list_(pa.int64()))],
+                ["home", "reach", "vectors", "weights", "vec_ids", "places"])
+
     return run
 
 
-class _Block:
-    """The vectors that live in one block, what they are linked to, and which of them are connected."""
-
-    def __init__(self, cosine: float) -> None:
-        self.cosine, self.ids, self.weight, self.unit = cosine, [], [], []
-
-    def close(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        self.ids, self.weight, self.unit = map(np.concatenate, (self.ids, self.weight, self.unit))
-        self.part, self.links = np.arange(len(self.ids)), np.zeros(len(self.ids), np.int64)
-        at, step = 0, 1
-        while at < len(self.ids):  # small steps first: they connect large groups at once
-            yield from self.meet(self.ids[at:at + step], self.weight[at:at + step], self.unit[at:at + step], True)
-            at, step = at + step, min(2 * step, _STEP)
-
-    def meet(self, ids: np.ndarray, weight: np.ndarray, unit: np.ndarray, own: bool = False):
-        near = unit @ self.unit.T >= self.cosine
-        if own:
-            near |= ids[:, None] == self.ids  # a vector is always like itself
-        row, col = np.nonzero(near)
-        if not len(row):
-            return
-        counts = np.bincount(row, self.weight[col], len(ids)).astype(np.int64)
-        if not own:
-            self.links += np.bincount(col, weight[row], len(self.ids)).astype(np.int64)
-        pair = np.unique(row * len(self.ids) + self.part[col])
-        row, part = np.divmod(pair, len(self.ids))
-        many = np.flatnonzero(np.diff(row) == 0)
-        for k in many.tolist():  # parts that one vector connects become one
-            a, b = self.part[part[k]], self.part[part[k + 1]]
-            if a != b:
-                self.part[self.part == max(a, b)] = min(a, b)
-        yield ids, counts, np.stack([ids[row], self.ids[part]])
-
-
-def _join(cosine: float):
-    def rows(ids, counts, pairs) -> pa.RecordBatch:
-        some = counts > 0
-        pairs = pairs[:, pairs[0] != pairs[1]]
-        a, b = np.append(ids[some], pairs[0]), np.append(ids[some], pairs[1])
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.append(
-            counts[some], np.zeros(pairs.shape[1], np.int64)))], ["a", "b", "links"])
+class _Met:
+    """The vectors that a task has compared: how many others each is linked to, and which are connected."""
+
+    def __init__(self) -> None:
+        self.start: dict[int, int] = {}
+        self.ids, self.links, self.part = (np.zeros(0, np.int64) for _ in range(3))
+
+    def places(self, block: int, size: int) -> np.ndarray:
+        begin = self.start.setdefault(block, len(self.ids))
+        if begin == len(self.ids):
+            self.ids = np.append(self.ids, block + np.arange(size))
+            self.links = np.append(self.links, np.zeros(size, np.int64))
+            self.part = np.append(self.part, np.arange(begin, begin + size))
+        return np.arange(begin, begin + size)
+
+    def connect(self, a: np.ndarray, b: np.ndarray) -> None:
+        while True:
+            a, b = self.part[a], self.part[b]
+            apart = a != b
+            if not apart.any():
+                return
+            a, b = a[apart], b[apart]
+            np.minimum.at(self.part, np.maximum(a, b), np.minimum(a, b))
+            while (self.part[self.part] != self.part).any():
+                self.part = self.part[self.part]
+
+
+def _join(pivots, cosine: float, dtype: type):
+    """Compares the two blocks ``a`` and ``b`` of each row; gives ``a, b, links`` for each vector with links."""
+    radius = float(_distance(np.array(cosine))) + 1e-7  # distances near 0 are rounded that much
+
+    def near(rows: np.ndarray, home: int, other: int, reach: float) -> np.ndarray:
+        """Those of ``rows`` that can have a partner in a block around the pivot ``other``."""
+        own, far = rows @ pivots.value[home], rows @ pivots.value[other]
+        gap = _distance(pivots.value[home] @ pivots.value[other])
+        return np.flatnonzero((_distance(far) <= reach + radius) & (own - far <= radius * gap + 1e-7))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.zeros((2, 0), np.int64)
-        number, block, open_ = None, None, False
+        met = _Met()
         for batch in batches:
-            blocks, visitor = batch["block"].to_numpy(), batch["visitor"].to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((np.diff(blocks) != 0) | (np.diff(visitor.astype(int)) != 0)) + 1
-            for begin, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(blocks)]):
-                part = batch.slice(begin, end - begin)
-                if not part.num_rows:
-                    continue
-                ids, weight = part["id"].to_numpy(), part["weight"].to_numpy()
-                unit = np.frombuffer(b"".join(part["unit"].to_pylist()), np.float64).reshape(len(ids), -1)
-                if blocks[begin] != number:
-                    if block and open_:
-                        yield from (rows(*x) for x in block.close())
-                    if block:
-                        yield rows(block.ids, block.links, none)
-                    number, block, open_ = blocks[begin], _Block(cosine), not visitor[begin]
-                    if visitor[begin]:  # nobody lives here
-                        block = None
-                if block and not visitor[begin]:
-                    block.ids.append(ids), block.weight.append(weight), block.unit.append(unit)
-                elif block:
-                    if open_:
-                        yield from (rows(*x) for x in block.close())
-                        open_ = False
-                    for k in range(0, len(ids), _STEP):
-                        yield from (rows(*x) for x in block.meet(ids[k:k + _STEP], weight[k:k + _STEP],
-                                                                 unit[k:k + _STEP]))
-        if block:
-            if open_:
-                yield from (rows(*x) for x in block.close())
-            yield rows(block.ids, block.links, none)
+            for k in range(batch.num_rows):
+                a, b = batch["a"][k].as_py(), batch["b"][k].as_py()
+                sides = []
+                for side, other in ((a, b), (b, a)):
+                    weight = np.array(side["weights"], np.int64)
+                    unit = _unit(np.frombuffer(side["vectors"], dtype).reshape(len(weight), -1))
+                    kept = near(unit, side["home"], other["home"], other["reach"])
+                    sides.append((met.places(side["id"], len(weight))[kept], weight[kept], unit[kept]))
+                (at, weight, unit), (to, weights, units) = sides
+                # Single precision finds the candidates; where it can't tell, double precision decides.
+                slack = (unit.shape[1] + 8) * 2.0 ** -23
+                narrow, narrows = unit.astype(np.float32), units.astype(np.float32)
+                for begin in range(0, len(at), _STEP):
+                    cosines = narrow[begin:begin + _STEP] @ narrows.T
+                    row, col = np.divmod(np.flatnonzero(cosines >= np.float32(cosine - slack)), max(len(to), 1))
+                    value = cosines[row, col]
+                    row += begin
+                    unsure = np.flatnonzero(value <= cosine + slack)
+                    linked = np.ones(len(row), bool)
+                    for some in np.array_split(unsure, len(unsure) // (1 << 16) + 1):
+                        linked[some] = (unit[row[some]] * units[col[some]]).sum(axis=1) >= cosine
+                    linked &= at[row] != to[col]
+                    row, col = row[linked], col[linked]
+                    if len(row):
+                        met.links[at] += np.bincount(row, weights[col], len(at)).astype(np.int64)
+                        if a["id"] != b["id"]:
+                            met.links[to] += np.bincount(col, weight[row], len(to)).astype(np.int64)
+                        met.connect(at[row], to[col])
+        some = np.flatnonzero(met.links)
+        for begin in range(0, len(some), 1 << 16):
+            part = some[begin:begin + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(met.ids[part]), pa.array(met.ids[met.part[part]]),
+                                              pa.array(met.links[part])], ["a", "b", "links"])
 
     return run
 
 
 def _near_of_one_length(rows: DataFrame, cosine: float) -> DataFrame:
     """``vec_id, n_links, component_id`` for vectors of the same length, none of them null or zero."""
-    members = materialize(rows, "vectors")
-    # Different vectors can share a vec_id, so each has a number of its own.
-    distinct = materialize(members.groupBy("embedding").agg(F.min("vec_id").alias("low"), F.count("*").alias("weight"))
-                           .withColumn("id", F.monotonically_increasing_id()), "vectors")
-    count = distinct.count()
-    wanted = min(MOST_PIVOTS, max(1, count // BLOCK_ROWS))
-    drawn = distinct.orderBy(F.xxhash64("low"), "low").limit(wanted).select("embedding").toArrow()["embedding"]
-    pivots = rows.sparkSession.sparkContext.broadcast(_unit(drawn.combine_chunks()))
-    homes = distinct.select("embedding").mapInArrow(_homes(pivots), "home int, far double")
-    blocks, reach = np.zeros(wanted, np.int64), np.full(wanted, -np.inf)
-    for home, n, far in homes.groupBy("home").agg(F.count("*"), F.max("far")).collect():
-        blocks[home], reach[home] = -(-n // BLOCK_ROWS), far
-    spread = _visits(pivots, np.cumsum(blocks) - blocks, blocks, reach, float(np.sqrt(2 - 2 * cosine)))
-    met = materialize(
-        distinct.mapInArrow(spread, "block int, visitor boolean, id long, weight long, unit binary")
-        .repartition(max(spread.total, 1), "block").sortWithinPartitions("block", "visitor")
-        .mapInArrow(_join(cosine), "a long, b long, links long"), "vectors")
-    links = met.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
-    groups = connected_components(met.where("a <> b").select("a", "b"))
-    known = distinct.join(links, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").selectExpr(
-        "embedding", "low", "links - 1 AS n_links", "coalesce(component, id) AS part")
-    lowest = known.groupBy("part").agg(F.min("low").alias("component_id"))
-    return members.join(known.join(lowest, "part"), "embedding").select("vec_id", "n_links", "component_id")
+    context, kind = rows.sparkSession.sparkContext, rows.schema["embedding"].dataType
+    wanted = min(MOST_PIVOTS, max(1, rows.count() // BLOCK_ROWS))
+    drawn = rows.orderBy(F.xxhash64("vec_id"), F.xxhash64("embedding")).limit(wanted).select("embedding").toArrow()
+    pivots = context.broadcast(np.unique(_unit(_matrix(drawn["embedding"].combine_chunks())), axis=0))
+    # Equal vectors come together, and a large group of them is still cut by vec_id.
+    order = ["home", F.xxhash64("embedding"), "vec_id"]
+    blocks = materialize(
+        rows.mapInArrow(_homes(pivots), f"vec_id long, embedding {kind.simpleString()}, home int")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(_blocks(pivots, BLOCK_ROWS), "home int, reach double, vectors binary, weights array<long>, "
+                                                 "vec_ids array<long>, places array<long>")
+        .withColumn("number", F.monotonically_increasing_id()), "vector_blocks")
+    block = blocks.selectExpr(f"struct(number * {BLOCK_ROWS} AS id, home, reach, vectors, weights) AS a", "number AS n")
+    # Of two blocks the later one comes first if their numbers differ by an odd number, else the earlier.
+    pairs = block.join(block.toDF("b", "m").hint("shuffle_replicate_nl"),
+                       F.expr("n = m OR (n > m) = (abs(n - m) % 2 = 1)"))
+    dtype = np.float32 if kind == ArrayType(FloatType(), kind.containsNull) else np.float64
+    met = materialize(pairs.select("a", "b").mapInArrow(_join(pivots, cosine, dtype), "a long, b long, links long"), "vector_links")
+
+    links = met.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+    groups = connected_components(met.where("a <> b").select("a", "b")).toDF("id", "component")
+    members = blocks.selectExpr("number", "weights", "explode(arrays_zip(vec_ids, places)) AS row").selectExpr(
+        "row.vec_ids AS vec_id", f"number * {BLOCK_ROWS} + row.places AS id", "weights[row.places] AS weight")
+    known = members.join(links, "id", "left").join(groups, "id", "left").selectExpr(
+        "vec_id", "coalesce(links, 0L) + weight - 1 AS n_links", "coalesce(component, id) AS part")
+    lowest = known.where("n_links > 0").groupBy("part").agg(F.min("vec_id").alias("low"))
+    return known.join(lowest, "part", "left").selectExpr("vec_id", "n_links", "coalesce(low, vec_id) AS component_id")
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -200,7 +214,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``n_links`` counts the other vectors with a cosine of at least ``cosine``;
     ``component_id`` is the smallest id that links lead to; that vector is kept.
     """
-    rows = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
+    kind = vectors.schema["embedding"].dataType
+    number = "FLOAT" if isinstance(kind, ArrayType) and kind.elementType == FloatType() else "DOUBLE"
+    rows = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", f"CAST(embedding AS ARRAY<{number}>) AS embedding")
     fit = ("embedding IS NOT NULL AND vec_id IS NOT NULL AND exists(embedding, x -> x <> 0D) AND "
            "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))")
     lengths = [n for n, count in rows.where(fit).groupBy(F.size("embedding")).count().collect() if count > 1]

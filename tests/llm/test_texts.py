@@ -291,6 +291,18 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
 
 
+def test_vectors_are_stored_once_however_many_blocks_there_are(spark, monkeypatch):
+    stored, write = {}, vectors.materialize
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(vectors, "materialize", lambda df, name: stored.setdefault(name, write(df, name)))
+    rng = random.Random(2)
+    rows = [(k, [rng.gauss(0, 1) for _ in range(12)]) for k in range(200)]
+    got = vectors.near_vectors(spark.createDataFrame(rows + [(k + 500, x) for k, x in rows[:50]], "vec_id long, embedding array<float>"))
+    assert {r[0]: r[2] for r in got.collect()} == {k: k % 500 for k in [*range(200), *range(500, 550)]}
+    blocks = stored["vector_blocks"]
+    assert blocks.count() > 25 and sorted(r[0] for r in blocks.selectExpr("explode(vec_ids)").collect()) == [*range(200), *range(500, 550)]
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.1, 0.0]), (6, [1.0])]
     got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
