@@ -35,6 +35,20 @@ def test_similar_items_match_all_pairs(spark, most_items):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_items_are_compared_without_a_row_for_each_pair(spark, monkeypatch):
+    """Every item shares visitors with all others, but a block passes on only the best of them."""
+    monkeypatch.setattr(audience, "_LISTS", 3)
+    seen = {v: [i for i in range(60) if (v * i) % 7 != 1] for v in range(20)}
+    got = audience.similar_items(events_df(spark, [(SUNDAY, v, "view", i, None) for v, x in seen.items() for i in x]), k=3).collect()
+    audiences = {i: {v for v, x in seen.items() if i in x} for i in range(60)}
+    want = {(a, n, b) for a, x in audiences.items() for n, (_, b) in enumerate(
+        sorted((-len(x & y) / len(x | y), b) for b, y in audiences.items() if b != a)[:3], 1)}
+    assert {tuple(r)[:3] for r in got} == want
+    rows = [(0, None, None, seen[v]) for v in seen] + [(0, i, len(x), []) for i, x in audiences.items()]
+    block = spark.createDataFrame(rows, "block int, itemid long, visitors long, list array<long>").coalesce(1)
+    assert block.mapInArrow(audience._most_similar(3, 2, 1), "a long, b long, n long, m long, shared long").count() == 3 * 60
+
+
 def test_lists_hold_the_best_items_that_are_new_to_the_visitor(spark):
     rng = random.Random(6)
     rated = {v: rng.sample(range(60), n) for v, n in enumerate([1, 3, 8, 9, 20, 40, 57] * 3)}
